@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.core import ColumnOrName, column, using
+from staylens.functions.core import ColumnOrName, column, quoted, using
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -14,21 +14,24 @@ WHITE_SPACE = (
 )
 
 PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-WORD = r"[\p{L}\p{N}_]{2,}"
+WORD = r"[\w\p{L}\p{N}]{2,}+"
 # An emoji that was decoded with the wrong character set, after lower-casing.
 GARBLED_EMOJI = r"ðÿ\P{IsWhite_Space}*"
-# Every run outside a-z and 0-9, except a lone space, which needs no replacing.
-SEPARATOR = r"[^a-z0-9]{2,}|[^a-z0-9 ]"
+# Every run outside the ASCII letters and digits, except a lone space, which needs no replacing.
+SEPARATOR = r"\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 
 
-def trimmed(text: ColumnOrName) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def trimmed(name: str) -> Column:
+    """A column's text without Unicode white space at either end."""
+    text = f"string({quoted(name)})"
+    # Trimming a set of characters is slow, and nearly every value has visible ASCII at both ends.
+    tidy = f"{text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"if({tidy}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
-def folded(text: ColumnOrName) -> Column:
-    """The text trimmed and lower-cased, the form in which values are compared."""
-    return F.lower(trimmed(text))
+def folded(name: str) -> Column:
+    """A column's text trimmed and lower-cased, the form in which values are compared."""
+    return F.lower(trimmed(name))
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -36,7 +39,7 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def client_key(address: ColumnOrName = "client_email") -> Column:
+def client_key(address: str = "client_email") -> Column:
     """The folded address that identifies a client; null when there is none."""
     return F.nullif(folded(address), F.lit(""))
 
@@ -46,9 +49,9 @@ def is_plain_decimal(text: ColumnOrName) -> Column:
     return column(text).rlike(PLAIN_DECIMAL)
 
 
-def decimal_text(text: ColumnOrName) -> Column:
+def decimal_text(name: str) -> Column:
     """The trimmed text if it is a plain decimal, else null; so '1e3' and 'inf' are no numbers."""
-    return F.when(is_plain_decimal(trimmed(text)), trimmed(text))
+    return F.when(is_plain_decimal(trimmed(name)), trimmed(name))
 
 
 def caption(label: ColumnOrName) -> Column:
@@ -62,9 +65,9 @@ def caption(label: ColumnOrName) -> Column:
     return F.array_join(F.transform(runs, capitalised), "")
 
 
-def comment_text(comment: ColumnOrName = "comments") -> Column:
+def comment_text(comment: str = "comments") -> Column:
     """A comment as it is counted and quoted: folded, and empty for null."""
-    return folded(or_empty(comment))
+    return or_empty(folded(comment))
 
 
 def clean_comment(comment: ColumnOrName = "comments") -> Column:
@@ -73,9 +76,9 @@ def clean_comment(comment: ColumnOrName = "comments") -> Column:
     return F.trim(F.regexp_replace(readable, SEPARATOR, " "))
 
 
-def is_quotable(comment: ColumnOrName = "comments") -> Column:
+def is_quotable(comment: str = "comments") -> Column:
     """Whether a comment says enough to be shown: five characters and two inner spaces."""
-    text = trimmed(or_empty(comment))
+    text = or_empty(trimmed(comment))
     return (F.length(text) >= 5) & text.rlike(" [^ ]*+ ")
 
 
@@ -86,10 +89,11 @@ def words(text: ColumnOrName) -> Column:
 
 def ngrams(tokens: Column, n: int) -> Column:
     """Every ``n`` consecutive tokens, joined by spaces."""
-    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (n - 1), F.lit(0)))
-    return F.transform(
-        starts, lambda first, at: F.concat_ws(" ", first, *[tokens[at + i] for i in range(1, n)])
-    )
+    grams = tokens
+    for shift in range(1, n):
+        later = F.slice(tokens, shift + 1, F.size(tokens))
+        grams = F.zip_with(grams, later, lambda start, token: F.concat(start, F.lit(" "), token))
+    return F.array_compact(grams)
 
 
 def terms(comment: ColumnOrName = "comments") -> Column:

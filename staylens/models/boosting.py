@@ -20,8 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.models import trees
@@ -67,8 +67,8 @@ class BoostedTrees:
             examples.repartition(count, "row_id")
             .sortWithinPartitions("row_id")
             .select(entries("features").alias("entries"), "label", "weight")
-            .select("entries.*", "label", "weight")
-            .rdd.mapPartitions(partial(_build_block, classes=classes))
+            .mapInArrow(partial(_build_block, classes=classes), "block binary")
+            .rdd.map(lambda row: cloudpickle.loads(row.block))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         fitted, values = [], ()
@@ -116,14 +116,13 @@ def _proposals(blocks: RDD, settled: np.ndarray, stages: int, scan: int) -> tree
     return trees.Shapes(*map(np.array, zip(*by_stage, strict=True)))
 
 
-def _build_block(rows: Iterator[Row], classes: int) -> Iterator[_Block]:
-    indices, values, labels, weights = zip(*rows, strict=True)
-    owners = np.repeat(np.arange(len(labels)), list(map(len, indices)))
-    vectors = SparseRows(len(labels), owners, np.concatenate(indices), np.concatenate(values))
-    inputs = trees.signed_parts(vectors)
-    truth = np.arange(classes)[:, None] == np.array(labels)
-    candidates = trees.split_candidates(inputs)
-    yield _Block(inputs, candidates, truth, np.array(weights), np.zeros(truth.shape))
+def _build_block(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    rows = pa.concat_batches(list(batches))
+    inputs = trees.signed_parts(SparseRows.from_arrow(rows["entries"]))
+    truth = np.arange(classes)[:, None] == rows["label"].to_numpy()
+    weights, scores = rows["weight"].to_numpy(), np.zeros(truth.shape)
+    block = _Block(inputs, trees.split_candidates(inputs), truth, weights, scores)
+    yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
 
 def _propose(block: _Block, settled: np.ndarray, stages: int) -> list[trees.Shapes]:
@@ -131,7 +130,7 @@ def _propose(block: _Block, settled: np.ndarray, stages: int) -> list[trees.Shap
     scores, proposed = _advanced(block.scores, block.leaves, settled), []
     for _ in range(stages):
         derivatives = _derivatives(block, scores)
-        grown = [trees.grow(block.candidates, *of_class) for of_class in derivatives.swapaxes(0, 1)]
+        grown = [trees.grow(block.candidates, of_class) for of_class in derivatives.swapaxes(0, 1)]
         shapes, leaves = zip(*grown, strict=True)
         proposed.append(trees.Shapes(*map(np.array, zip(*shapes, strict=True))))
         scores = _advanced(scores, [leaves], [_newton_step(_leaf_sums(leaves, derivatives))])

@@ -1,5 +1,6 @@
 """Sparse ML vectors times small dense matrices, one Arrow batch at a time."""
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FAN_IN = 8
+
 
 def entries(vector: str) -> Column:
     """A vector column, sparse or dense, as a struct of ``indices`` and ``values``."""
@@ -32,6 +35,37 @@ class SparseRows(NamedTuple):
         columns = indices.flatten().to_numpy().astype(np.intp)
         return cls(len(vectors), rows, columns, values.flatten().to_numpy())
 
+    @classmethod
+    def from_dense(cls, matrix: np.ndarray) -> "SparseRows":
+        """The non-zero entries of a matrix."""
+        rows, columns = np.nonzero(matrix)
+        return cls(len(matrix), rows, columns, matrix[rows, columns])
+
+    def to_arrow(self, width: int) -> pa.StructArray:
+        """The batch as sparse ML vectors of the given length."""
+        offsets = np.searchsorted(self.rows, np.arange(self.height + 1)).astype(np.int32)
+        parts = [
+            np.zeros(self.height, np.int8),
+            np.full(self.height, width, np.int32),
+            pa.ListArray.from_arrays(offsets, self.columns.astype(np.int32)),
+            pa.ListArray.from_arrays(offsets, self.values),
+        ]
+        return pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"])
+
+    def narrowed(self, wanted: np.ndarray) -> "SparseRows":
+        """Only the columns for which ``wanted`` is true, numbered without gaps."""
+        kept = wanted[self.columns]
+        columns = np.cumsum(wanted)[self.columns[kept]] - 1
+        return SparseRows(self.height, self.rows[kept], columns, self.values[kept])
+
+    def beside(self, other: "SparseRows", width: int) -> "SparseRows":
+        """Each row, which is ``width`` long, followed by the same row of the other batch."""
+        rows = np.concatenate([self.rows, other.rows])
+        columns = np.concatenate([self.columns, other.columns + width])
+        order = np.argsort(rows, kind="stable")
+        values = np.concatenate([self.values, other.values])
+        return SparseRows(self.height, rows[order], columns[order], values[order])
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. A row's result does not depend on its batch."""
         sums = [
@@ -77,23 +111,24 @@ def sum_matrices(
 ) -> np.ndarray:
     """Add up a matrix of fixed shape over all batches of a frame.
 
-    Each task sends on one partial sum, and those are added row by row in a shuffle, so only the
-    final matrix is fetched however many tasks there are.
+    Each task sends on one partial sum, and those are added up in a tree, so only a few matrices
+    are fetched however many tasks there are.
     """
-    height, width = shape
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = sum(map(of_batch, batches), np.zeros(shape))
-        used = np.flatnonzero(matrix.any(axis=1))
-        yield pa.record_batch({"line": used, "cells": to_arrays(matrix[used])})
-
-    sums = ", ".join(f"sum(cells[{place}])" for place in range(width))
-    lines = (
-        frame.mapInArrow(partial_sum, "line bigint, cells array<double>")
-        .groupBy("line")
-        .agg(F.expr(f"array({sums}) AS cells"))
-        .toArrow()
-    )
-    matrix = np.zeros((height, width))
-    matrix[lines["line"].to_numpy()] = to_matrix(lines["cells"].combine_chunks(), width)
-    return matrix
+
+    def summed(parts: DataFrame, of_part: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrix = sum(map(of_part, batches), np.zeros(shape))
+            yield pa.record_batch({"matrix": [matrix.tobytes()]})
+
+        return parts.mapInArrow(add, "matrix binary")
+
+    def of_sums(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+        matrices = (np.frombuffer(cell.as_buffer()).reshape(shape) for cell in batch["matrix"])
+        return sum(matrices, np.zeros(shape))
+
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    sums = summed(frame.coalesce(tasks), of_batch)
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        sums = summed(sums.repartition(tasks), of_sums)
+    return of_sums(sums.toArrow())

@@ -31,12 +31,18 @@ class Shapes(NamedTuple):
 
 
 class Candidates(NamedTuple):
-    """A block's entries by ``rows`` and ``bins``, and the split that starts at each bin."""
+    """The splits that a block can choose from: one at the lower edge of each bin of a feature."""
 
-    rows: np.ndarray
-    bins: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
+    # Per bin, the number of the first bin of the next feature.
+    feature_ends: np.ndarray
+    # The bins of all entries, row after row, and where each row's entries begin.
+    bins: np.ndarray
+    row_starts: np.ndarray
+    # The rows of all entries, bin after bin, and where each bin's entries begin.
+    rows: np.ndarray
+    bin_starts: np.ndarray
 
 
 def signed_parts(vectors: SparseRows) -> SparseRows:
@@ -62,39 +68,46 @@ def split_candidates(block: SparseRows) -> Candidates:
     # A feature's first split only asks whether the row has the feature at all.
     thresholds = np.where(new_feature, np.finfo(np.float32).tiny, values)[opens]
     bins = np.cumsum(opens, dtype=np.int32) - 1
-    return Candidates(block.rows[order], bins, features[opens], thresholds)
-
-
-def grow(candidates: Candidates, slopes: np.ndarray, curvatures: np.ndarray) -> tuple[Shapes, np.ndarray]:
-    """Grow one tree level by level on the loss's derivatives. Returns it and each row's leaf."""
+    rows, features = block.rows[order], features[opens]
+    by_row = np.argsort(rows, kind="stable")
+    return Candidates(
+        features,
+        thresholds,
+        np.searchsorted(features, features, side="right"),
+        bins[by_row],
+        np.searchsorted(rows[by_row], np.arange(block.height + 1)),
+        rows,
+        np.append(np.flatnonzero(opens), len(rows)),
+    )
+
+
+def grow(candidates: Candidates, derivatives: np.ndarray) -> tuple[Shapes, np.ndarray]:
+    """Grow one tree level by level on each row's slope and curvature of the loss.
+
+    Returns the tree and each row's leaf.
+    """
     shape = Shapes(np.zeros(SLOTS - 1, np.int32), np.full(SLOTS - 1, np.inf, np.float32))
-    node = np.zeros(len(slopes), np.intp)
-    rows, width = candidates.rows.astype(np.intp), len(candidates.features)
-    if not width:
+    node = np.zeros(derivatives.shape[1], np.intp)
+    if not len(candidates.features):
         return shape, node
-    feature_end = np.searchsorted(candidates.features, candidates.features, side="right")
-    bin_start = np.searchsorted(candidates.bins, np.arange(width + 1, dtype=np.int32))
-    derivatives = [(slopes, slopes[rows]), (curvatures, curvatures[rows])]
     splits_left = MAX_LEAVES - 1
+    right = _right_sums(candidates, derivatives, np.arange(len(node)), node, 1)
 
     for nodes in 2 ** np.arange(DEPTH):
-        cells = (node * width)[rows] + candidates.bins
-        sums = []
-        for of_row, of_entry in derivatives:
-            histogram = np.bincount(cells, of_entry, nodes * width).reshape(nodes, width)
-            running = histogram.cumsum(axis=1)
-            right = running[:, feature_end - 1] - running + histogram
-            sums += [np.bincount(node, of_row, nodes)[:, None], right]
-        gains = _gains(*sums)
+        if nodes > 1:
+            right = _sums_of_children(candidates, derivatives, node, right)
+        totals = np.array([np.bincount(node, of_row, nodes) for of_row in derivatives])
+        gains = _gains(totals[..., None], right)
         best, gain = gains.argmax(axis=1), gains.max(axis=1)
         chosen = [n for n in np.argsort(-gain, kind="stable")[:splits_left] if gain[n] > 0]
         splits_left -= len(chosen)
 
         child = 2 * node
-        for n in chosen:
-            shape.features[nodes - 1 + n] = candidates.features[best[n]]
-            shape.thresholds[nodes - 1 + n] = candidates.thresholds[best[n]]
-            reaching = rows[bin_start[best[n]] : bin_start[feature_end[best[n]]]]
+        for n, split in zip(chosen, best[chosen], strict=True):
+            shape.features[nodes - 1 + n] = candidates.features[split]
+            shape.thresholds[nodes - 1 + n] = candidates.thresholds[split]
+            start, stop = candidates.bin_starts[[split, candidates.feature_ends[split]]]
+            reaching = candidates.rows[start:stop]
             child[reaching[node[reaching] == n]] += 1
         node = child
     return shape, node
@@ -124,9 +137,41 @@ def find_leaves(block: SparseRows, shapes: Shapes) -> np.ndarray:
     return leaves
 
 
-def _gains(slope, right_slope, curvature, right_curvature) -> np.ndarray:
+def _right_sums(
+    candidates: Candidates, derivatives: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int
+) -> np.ndarray:
+    """By (derivative, group, split), the sum over those of some rows that the split sends right."""
+    width = len(candidates.features)
+    starts = candidates.row_starts[rows]
+    lengths = candidates.row_starts[rows + 1] - starts
+    places = np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
+    cells = candidates.bins[places] + np.repeat(groups * width, lengths)
+    binned = [np.bincount(cells, np.repeat(d[rows], lengths), count * width) for d in derivatives]
+    histogram = np.reshape(binned, (2, count, width))
+    running = histogram.cumsum(axis=-1)
+    return running.take(candidates.feature_ends - 1, axis=-1) - running + histogram
+
+
+def _sums_of_children(
+    candidates: Candidates, derivatives: np.ndarray, node: np.ndarray, of_parents: np.ndarray
+) -> np.ndarray:
+    """``_right_sums`` per node. Only the smaller of two siblings is summed; the other is the rest."""
+    parents = of_parents.shape[1]
+    sizes = np.bincount(node, minlength=2 * parents).reshape(parents, 2)
+    smaller = 2 * np.arange(parents) + sizes.argmin(axis=1)
+    rows = np.flatnonzero(smaller[node // 2] == node)
+    sums = np.empty((2, 2 * parents, of_parents.shape[2]))
+    sums[:, smaller] = of_smaller = _right_sums(candidates, derivatives, rows, node[rows] // 2, parents)
+    sums[:, smaller ^ 1] = of_parents - of_smaller
+    return sums
+
+
+def _gains(whole: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The second-order drop in loss for each (node, split), or 0 where a side is too light."""
-    left_slope, left_curvature = slope - right_slope, curvature - right_curvature
-    apart = left_slope**2 / (left_curvature + L2) + right_slope**2 / (right_curvature + L2)
-    allowed = np.minimum(left_curvature, right_curvature) >= MIN_LEAF_CURVATURE
-    return (apart - slope**2 / (curvature + L2)) * allowed
+
+    def drop(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        return slope**2 / (curvature + L2)
+
+    left = whole - right
+    allowed = np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE
+    return (drop(*left) + drop(*right) - drop(*whole)) * allowed

@@ -20,7 +20,7 @@ RULED_FIELDS = ("arrival_date_month", "is_canceled", "country", *CODED_FIELDS)
 
 def normalise(frame: DataFrame) -> DataFrame:
     """Fold all text and make all numbers absolute and finite, without repairing any spelling."""
-    text = {name: folded(quoted(name)) for name in text_columns(frame)}
+    text = {name: folded(name) for name in text_columns(frame)}
     numbers = {name: magnitude(name) for name in number_columns(frame)}
     return frame.withColumns(text | numbers)
 
@@ -47,7 +47,7 @@ def is_complete(frame: DataFrame) -> Column:
     for name in fractional:
         complete &= F.isnotnull(magnitude(name))
     if text:
-        spellings = F.array(*[folded(quoted(name)) for name in text])
+        spellings = F.array(*[folded(name) for name in text])
         complete &= ~F.arrays_overlap(spellings, F.lit(list(BLANK_SPELLINGS)))
     return complete
 

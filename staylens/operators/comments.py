@@ -10,6 +10,7 @@ from staylens.functions.numbers import total
 from staylens.functions.ratings import has_level, valid_rating
 from staylens.operators.columns import by_field
 from staylens.operators.ranking import ranked_list, top_rows
+from staylens.operators.sizing import spread
 from staylens.schema import CATEGORIES
 from staylens.sources.rules import TagRules
 
@@ -134,7 +135,8 @@ def key_phrases(documents: DataFrame, group: str, stop_words: Collection[str]) -
     Phrases in at least two documents are shortlisted by frequency. Only then are the empty ones
     dropped: a single word repeated, or anything with a generic word.
     """
-    counts = count_items(documents, text.phrases("comment_text", stop_words), [group])
+    phrases = text.phrases("comment_text", stop_words)
+    counts = count_items(spread(documents, "comment_text"), phrases, [group])
     recurring = counts.toDF(group, "phrase", "phrase_count", "document_count").where(
         "document_count >= 2"
     )

@@ -25,7 +25,8 @@ def keep_first(
     """
     columns = list(columns or frame.columns)
     carried = [quoted(name) for name in columns if name not in keys]
-    groups = frame.groupBy(*map(quoted, keys)).agg(
+    # Spark sorts for this aggregate, and a leading hash settles nearly every comparison at once.
+    groups = frame.groupBy(F.xxhash64(*map(quoted, keys)), *map(quoted, keys)).agg(
         F.min_by(F.struct(*carried), order).alias("_first"), F.count("*").alias("copies")
     )
     picked = [quoted(name) if name in keys else f"_first.{quoted(name)}" for name in columns]

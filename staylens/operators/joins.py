@@ -2,7 +2,7 @@
 
 A tour operator's address, the missing address and stock remarks are all such keys. Adaptive
 execution splits skewed partitions for some plans only, and never for a full outer join, so hot
-keys are salted here. In all these joins a null key matches a null key.
+keys are salted here.
 """
 
 from collections.abc import Mapping, Sequence
@@ -32,37 +32,36 @@ def balanced_join(
     how: str,
     left_id: str,
     right_id: str | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """An 'inner', 'left' or 'full' join of frames that share only the key columns.
 
-    A right side that passes the size check is broadcast. Otherwise the larger side of each hot
-    key is dealt into slices by its id column and the smaller side is copied to every slice.
-    Leave out ``right_id`` if the right side has one row per key.
+    A right side that passes the size check is broadcast. Otherwise a scan of the key columns
+    looks for hot keys. The larger side of each is dealt into slices by its id column, and the
+    smaller side is copied to every slice. Leave out ``right_id`` if the right has one row per key.
     """
     twins = {key: f"_right_{key}" for key in keys}
-    same_key = [F.equal_null(key, twin) for key, twin in twins.items()]
+    equal = F.equal_null if match_nulls else lambda a, b: F.col(a) == F.col(b)
+    same_key = [equal(key, twin) for key, twin in twins.items()]
     if how != "full" and can_broadcast(right):
-        small = F.broadcast(right.withColumnsRenamed(twins))
-        return left.join(small, same_key, how).drop(*twins.values())
-
-    hot = _hot_keys(left, right if right_id else None, keys)
-    split_left = F.col("_split_left")
-    joined = _sliced(left, hot, keys, left_id, split_left, "_left").join(
-        _sliced(right, hot, keys, right_id or keys[0], ~split_left, "_right").withColumnsRenamed(
-            twins
-        ),
-        [*same_key, F.col("_left_slice") == F.col("_right_slice")],
-        how,
-    )
-    # A copy without a partner in its slice has met one in another slice.
-    stray = F.expr(
-        "(_left_copy AND _right_slice IS NULL) OR (_right_copy AND _left_slice IS NULL)"
-    )
-    return (
-        joined.where(~stray)
-        .withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-        .drop("_left_slice", "_left_copy", "_right_slice", "_right_copy", *twins.values())
-    )
+        joined = left.join(F.broadcast(right.withColumnsRenamed(twins)), same_key, how)
+    elif (hot := _hot_keys(left, right if right_id else None, keys)) is None:
+        joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    else:
+        split_left = F.col("_split_left")
+        left = _sliced(left, hot, keys, left_id, split_left, "_left")
+        right = _sliced(right, hot, keys, right_id or keys[0], ~split_left, "_right")
+        same_slice = F.col("_left_slice") == F.col("_right_slice")
+        # A copy without a partner in its own slice has met one in another slice.
+        stray = "(_left_copy AND _right_slice IS NULL) OR (_right_copy AND _left_slice IS NULL)"
+        joined = (
+            left.join(right.withColumnsRenamed(twins), [*same_key, same_slice], how)
+            .where(f"NOT ({stray})")
+            .drop("_left_slice", "_left_copy", "_right_slice", "_right_copy")
+        )
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())
 
 
 def merge_tables(
@@ -70,7 +69,7 @@ def merge_tables(
 ) -> DataFrame:
     """Full-outer-merge named tables in order. Other shared columns get the suffixes _x and _y.
 
-    Repeated keys multiply; ``merge_fanout`` says beforehand by how much. ``row_keys`` names the
+    Null matches null and repeated keys multiply; ``merge_fanout`` says beforehand by how much. ``row_keys`` names the
     column that tells each table's rows apart.
     """
     for name, table in tables.items():
@@ -89,6 +88,7 @@ def merge_tables(
             "full",
             "_id",
             "_next_id",
+            match_nulls=True,
         )
         merged = merged.withColumn("_id", F.xxhash64("_id", "_next_id")).drop("_next_id")
     return merged.drop("_id")
@@ -122,10 +122,10 @@ def _key_counts(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -
     return counts.selectExpr("*", "greatest(left_rows, 1) * greatest(right_rows, 1) AS joined_rows")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The keys with the most joined rows, how many slices each needs and which side to split."""
+def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many joined rows, if any: their slices and which side to split."""
     most_slices = 4 * task_count(left.sparkSession)
-    return (
+    found = (
         _key_counts(left, right, keys)
         .where(F.col("joined_rows") > ROWS_PER_SLICE)
         .orderBy(F.desc("joined_rows"), *keys)
@@ -135,7 +135,9 @@ def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) ->
             F.expr(f"least(ceil(joined_rows / {ROWS_PER_SLICE}), {most_slices}) AS _slices"),
             F.expr("left_rows >= right_rows AS _split_left"),
         )
+        .toArrow()
     )
+    return left.sparkSession.createDataFrame(found) if len(found) else None
 
 
 def _sliced(

@@ -17,7 +17,7 @@ SCORES = ("precision_score", "recall_score", "f1")
 F1_WEIGHT, AUC_WEIGHT = 0.6, 0.4
 
 PROBABILITY_DECIMALS = 12
-DECIMALS_PER_MERGE = 4
+LEVELS_PER_BLOCK = 10**6
 SKETCH_QUANTILES = 400
 
 
@@ -86,16 +86,16 @@ def roc_areas(cases: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of each model, for each rating against the rest.
 
     The area is the share of (positive, negative) pairs that are in the right order. Instead of
-    ranking all cases in one task, equal probabilities are counted together, and neighbouring
-    ranges are then merged four decimals at a time, so no window exceeds about 10,000 rows.
+    ranking all cases in one task, probabilities that agree to twelve decimals are counted
+    together and then merged in two steps, first those that share six decimals. So however many
+    cases there are and however they cluster, no window exceeds about a million short rows.
     """
     groups = ["model_name", "rating"]
     level = F.rint(F.col("probability") * 10.0**PROBABILITY_DECIMALS).cast("bigint")
     ranges = _tied(_one_against_rest(cases, ["model_name"]).withColumn("level", level), groups)
-    for _ in range(PROBABILITY_DECIMALS // DECIMALS_PER_MERGE - 1):
-        coarser = ranges.withColumn("block", F.expr(f"level div {10**DECIMALS_PER_MERGE}"))
-        ranges = _merge_ranges(coarser, [*groups, "block"]).withColumnRenamed("block", "level")
-    return _merge_ranges(ranges, groups).selectExpr(
+    in_blocks = ranges.withColumn("block", F.expr(f"level div {LEVELS_PER_BLOCK}"))
+    blocks = _merge_ranges(in_blocks, [*groups, "block"]).withColumnRenamed("block", "level")
+    return _merge_ranges(blocks, groups).selectExpr(
         *groups, "positives", "negatives", "try_divide(wins, double(positives) * negatives) AS roc_auc"
     )
 

@@ -236,7 +236,8 @@ def cancellation_rates(bookings: DataFrame, rules: CategoryRules) -> DataFrame:
         )
     )
     order = [F.desc_nulls_last("cancellation_rate"), F.asc_nulls_last("field_value")]
-    return number_rows(rates, order, "rate_rank", per=["field_name"])
+    ranked = number_rows(rates, order, "rate_rank", per=["field_name"])
+    return ranked.withColumn("rate_rank", F.col("rate_rank").cast("int"))
 
 
 def status_counts(bookings: DataFrame, rules: CategoryRules) -> DataFrame:

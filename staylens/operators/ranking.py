@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.core import ColumnOrName, translate
+from staylens.functions.core import ColumnOrName, quoted, translate
 from staylens.operators.sizing import fits_one_task
 from staylens.sources.store import stage
 
@@ -34,15 +34,16 @@ def ranked_list(value: str, rank: str) -> Column:
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[ColumnOrName], rank: str, per: Sequence[str]
+    frame: DataFrame, order: Sequence[ColumnOrName], rank: str, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Number all rows of each group from 1; the group columns must not be null.
+    """Number all rows from 1, overall or ``per`` group; the group columns must not be null.
 
     A large frame is sorted across the cluster, and each task's run of rows is shifted by the
     lengths of the runs before it.
     """
     if fits_one_task(frame):
-        return frame.withColumn(rank, F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+        position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        return frame.withColumn(rank, position.cast("bigint"))
     placed = stage(
         frame.orderBy(*per, *order).withColumns(
             {"_run": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
@@ -53,8 +54,8 @@ def number_rows(
     )
     rows_so_far = F.sum("_length").over(Window.partitionBy(*per).orderBy("_run"))
     shifts = runs.select(*per, "_run", (rows_so_far - F.col("_last")).alias("_shift"))
-    number = (F.col("_place") + F.col("_shift")).cast("int")
-    return placed.join(shifts, [*per, "_run"]).select(*frame.columns, number.alias(rank))
+    number = F.col("_place") + F.col("_shift")
+    return placed.join(shifts, [*per, "_run"]).select(*map(quoted, frame.columns), number.alias(rank))
 
 
 class _Search(NamedTuple):

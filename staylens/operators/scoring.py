@@ -23,7 +23,7 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
     blanks = F.lit(list(FORM_BLANKS))
 
     def given(name: str) -> Column:
-        value = trimmed(or_empty(name))
+        value = or_empty(trimmed(name))
         return F.when(F.array_contains(blanks, F.lower(value)), NOT_GIVEN).otherwise(value)
 
     is_text = isinstance(requests.schema["is_canceled"].dataType, StringType)
@@ -31,7 +31,7 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
     settled = (outcome("reservation_status") == "canceled").cast("double")
     return requests.withColumns(
         {
-            "client_email": folded(or_empty("client_email")),
+            "client_email": or_empty(folded("client_email")),
             **{name: given(name) for name in CATEGORIES},
             "reservation_status": standard_status(F.lower(given("reservation_status"))),
             "comments": or_empty("comments"),

@@ -1,9 +1,11 @@
 """Choosing a physical strategy from the size that Spark estimates for a frame."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ONE_TASK_BYTES = 64 * 2**20
-WORTH_SPREADING_BYTES = 2**20
+WORTH_SPREADING_BYTES = 256 * 2**10
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -23,13 +25,15 @@ def fits_one_task(frame: DataFrame) -> bool:
 
 
 def spread(frame: DataFrame, row_key: str = "row_id") -> DataFrame:
-    """Give every core a share of a mid-sized table before costly work on each row.
+    """Give every core a share of rows that come from mid-sized tables, before costly work.
 
-    A table of a few row groups is scanned by as many tasks. Large tables have enough splits of
-    their own and are returned as they are, so this never adds a shuffle at scale.
+    Spark sizes tasks by bytes, so a few megabytes get one or two however much work they cause.
+    Large tables have enough tasks and are returned as they are: this adds no shuffle at scale.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
-    if WORTH_SPREADING_BYTES < size < cores * ONE_TASK_BYTES // 4:
-        return frame.repartition(cores, row_key)
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = max(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+    if WORTH_SPREADING_BYTES < size < cores * SMALLEST_SPLIT_BYTES:
+        # Spark would drop a shuffle on the bare key right after an aggregation by that key.
+        return frame.repartition(cores, F.xxhash64(row_key))
     return frame

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import cleaning, coding, dedup
-from staylens.schema import CODED_FIELDS, STAY_KEY
+from staylens.schema import STAY_KEY
 from staylens.sources.store import Store
 from staylens.sources.tables import Tables
 
@@ -90,23 +90,23 @@ def repair_category_codes(
 ) -> DataFrame:
     """Force unknown codes into each field's range, and show how many rows go to which label.
 
-    Every booking's repaired codes are saved as ``repaired_codes``.
+    The bookings are saved with their repaired codes as ``repaired_bookings``.
     """
-    tables = Tables(spark, data_dir)
-    encoded = coding.encode(tables.bookings, tables.rules).select("row_id", *coding.CODE_COLUMNS)
-    Store.open(spark, work_dir).write("repaired_codes", coding.repair_codes(encoded, tables.rules))
+    tables, store = Tables(spark, data_dir), Store.open(spark, work_dir)
+    encoded = coding.encode(tables.bookings, tables.rules)
+    store.write("repaired_bookings", coding.repair_codes(encoded, tables.rules))
     return coding.code_repairs(encoded, tables.rules)
 
 
 def learn_label_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Number the labels that really occur, so that values without a rule get a code as well.
 
-    Saves the codes as ``label_codes`` and every booking's codes as ``learned_codes``.
+    Saves the codes as ``label_codes`` and the bookings coded with them as ``coded_bookings``.
     """
     tables, store = Tables(spark, data_dir), Store.open(spark, work_dir)
-    labelled = coding.with_labels(tables.bookings, tables.rules).select("row_id", *CODED_FIELDS)
+    labelled = coding.with_labels(tables.bookings, tables.rules)
     codes = store.write("label_codes", coding.learn_codes(labelled))
-    store.write("learned_codes", coding.apply_codes(labelled, codes))
+    store.write("coded_bookings", coding.apply_codes(labelled, codes))
     return codes
 
 

@@ -58,14 +58,13 @@ def impute_numeric_chained(
 ) -> DataFrame:
     """Estimate every missing number from the row's other numbers; one result row per filled cell.
 
-    Saves the regressions as ``imputer`` and all measures, gaps filled, as ``completed_measures``.
+    Saves the regressions as ``imputer`` and the bookings, gaps filled, as ``completed_bookings``.
     """
-    measures = Tables(spark, data_dir).bookings.select("row_id", *MEASURES)
-    store = Store.open(spark, work_dir)
-    imputer = ChainedImputer.fit(measures)
+    bookings, store = spread(Tables(spark, data_dir).bookings), Store.open(spark, work_dir)
+    imputer = ChainedImputer.fit(bookings)
     imputer.save(store)
-    completed = store.write("completed_measures", imputer.transform(with_gap_names(measures)))
-    store.report("measures_with_gaps", profiling.remaining_gaps(completed))
+    completed = store.write("completed_bookings", imputer.transform(with_gap_names(bookings)))
+    store.report("measures_with_gaps", profiling.remaining_gaps(completed.select(*MEASURES)))
     return imputer.filled_cells(completed, "row_id")
 
 

@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# The JVM never compiles a longer method than this to machine code. Spark's default lets the code
+# for a wide projection exceed it, which then runs several times slower.
+METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -30,6 +33,14 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``METHOD_LIMIT`` to a session whose owner has not chosen a value."""
+    setting, value = METHOD_LIMIT
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+    return spark
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,7 +53,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Model fits and small writes leave most cores idle between their stages, so overlapping them
     shortens a job. The actions inherit the caller's job group and are cancelled with it.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from staylens.session import tune
 from staylens.sources.rules import CategoryRules, TagRules
 
 MAX_RULE_ROWS = 20_000
@@ -21,7 +22,7 @@ class Tables:
     """Lazy access to the tables that the jobs read."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.data_dir = str(data_dir).rstrip("/")
 
     def read(self, name: str) -> DataFrame:

@@ -1,10 +1,90 @@
-"""Running SQL in DuckDB and comparing results regardless of row order."""
+"""Building small tables, running SQL in DuckDB and comparing results regardless of row order."""
 
 import math
+import shutil
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from staylens.schema import BOOKING_TYPES
+
+RULE_TABLES = ("category_rules", "tag_keywords", "stop_words")
+DATA_TABLES = (
+    "bookings",
+    "incoming_bookings",
+    "guest_profiles",
+    "db_files",
+    "source_files",
+    "training_runs",
+    "score_requests",
+    "model_scores",
+    "comment_vectors",
+)
+
+
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    """A table's rows, read without Spark."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def write_tables(folder: Path, sample_dir: str, tables: dict[str, list[dict] | None]) -> str:
+    """Copy the sample's tables, replacing some by rows of the same schema or, for None, by nothing."""
+    for name in (*RULE_TABLES, *DATA_TABLES):
+        source, target = f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet"
+        if name not in tables:
+            shutil.copyfile(source, target)
+        elif tables[name] is not None:
+            pq.write_table(pa.Table.from_pylist(tables[name], pq.read_schema(source)), target)
+    return str(folder)
+
+
+def frame(spark: SparkSession, schema: str, rows: list[tuple | dict]) -> DataFrame:
+    """A small DataFrame. Rows given as dictionaries may leave columns out."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    names = arrow_schema.names
+    records = [r if isinstance(r, dict) else dict(zip(names, r, strict=True)) for r in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def numbered(rows: list[dict], start: int = 1) -> list[dict]:
+    """Booking rows with a ``row_id`` and a ``source_db`` wherever they have none."""
+    return [{"row_id": n, "source_db": "a.db"} | row for n, row in enumerate(rows, start)]
+
+
+def bookings(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Raw bookings in which every column that is not given is null."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in BOOKING_TYPES.items())
+    return frame(spark, schema, numbered(rows))
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """A result's rows as sorted tuples, or as sorted values if one column is named."""
+    rows = (result.select(*columns) if columns else result).collect()
+    ordered = sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
+    return [row[0] for row in ordered] if len(columns) == 1 else ordered
+
+
+def by_key(result: DataFrame, key: str = "row_id") -> dict:
+    """A result's rows under their key, which must be unique."""
+    rows = result.collect()
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} repeats"
+    return keyed
+
+
+def f1_gain(pairs: list[tuple]) -> float:
+    """How far the weighted F1 of (true, predicted) pairs beats always saying the commonest label."""
+    true, said = Counter(t for t, _ in pairs), Counter(p for _, p in pairs)
+    right = Counter(t for t, p in pairs if t == p)
+    weighted = sum(n * 2 * right[label] / (n + said[label]) for label, n in true.items())
+    most = max(true.values())
+    return (weighted - most * 2 * most / (most + len(pairs))) / len(pairs)
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
