@@ -5,7 +5,9 @@ execution splits skewed partitions for some plans only, and never for a full out
 keys are salted here.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +50,11 @@ def balanced_join(
     elif (hot := _hot_keys(left, right if right_id else None, keys)) is None:
         joined = left.join(right.withColumnsRenamed(twins), same_key, how)
     else:
+        # Rows whose key cannot match need no partners copied to them, so both sides are split.
+        hopeless = F.lit(False) if match_nulls else reduce(operator.or_, map(F.isnull, keys))
         split_left = F.col("_split_left")
-        left = _sliced(left, hot, keys, left_id, split_left, "_left")
-        right = _sliced(right, hot, keys, right_id or keys[0], ~split_left, "_right")
+        left = _sliced(left, hot, keys, left_id, split_left | hopeless, "_left")
+        right = _sliced(right, hot, keys, right_id or keys[0], ~split_left | hopeless, "_right")
         same_slice = F.col("_left_slice") == F.col("_right_slice")
         # A copy without a partner in its own slice has met one in another slice.
         stray = "(_left_copy AND _right_slice IS NULL) OR (_right_copy AND _left_slice IS NULL)"
@@ -144,19 +148,12 @@ def _sliced(
     frame: DataFrame, hot: DataFrame, keys: Sequence[str], row_key: str, split: Column, side: str
 ) -> DataFrame:
     """Put each row in its slice, or in all of them where the other side is the one split."""
-    slices = F.col("_slices")
-    targets = (
-        F.when(split, F.array(F.pmod(F.xxhash64(row_key), slices)))
-        .when(~split, F.sequence(F.lit(0), slices - 1))
-        .otherwise(F.array(F.lit(0)))
-    )
+    slices, copied = F.coalesce("_slices", F.lit(1)), F.coalesce(~split, F.lit(False))
+    own_slice = F.array(F.pmod(F.xxhash64(row_key), slices))
+    targets = F.when(copied, F.sequence(F.lit(0), slices - 1)).otherwise(own_slice)
     is_hot = [F.equal_null(key, f"_hot_{key}") for key in keys]
     return (
         frame.join(F.broadcast(hot), is_hot, "left")
-        .select(
-            "*",
-            F.coalesce(~split, F.lit(False)).alias(f"{side}_copy"),
-            F.explode(targets).alias(f"{side}_slice"),
-        )
+        .select("*", copied.alias(f"{side}_copy"), F.explode(targets).alias(f"{side}_slice"))
         .drop(*hot.columns)
     )
