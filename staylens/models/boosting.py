@@ -26,16 +26,15 @@ from pyspark.sql import functions as F
 
 from staylens.models import trees
 from staylens.models.sparse import SparseRows, entries, to_arrays
+from staylens.operators.sizing import tasks_for
 from staylens.sources.store import Store
 
 STAGES = 300
 LEARNING_RATE = 0.05
 STAGES_PER_SCAN = 16
 
-MAX_BLOCK_ROWS = 40_000
-# Fewer rows than that are still cut into up to eight blocks, so that proposals run side by side.
-MIN_BLOCK_ROWS = 1_000
-PREFERRED_BLOCKS = 8
+BLOCK_ROWS = 20_000
+ROWS_PER_TASK = (1_000, 1_000_000)
 
 
 class _Block(NamedTuple):
@@ -62,18 +61,18 @@ class BoostedTrees:
     @classmethod
     def fit(cls, examples: DataFrame, classes: int, rows: int, stages: int = STAGES) -> "BoostedTrees":
         """Minimise the weighted softmax loss on ``row_id``, ``features``, ``label`` and ``weight``."""
-        count = max(math.ceil(rows / MAX_BLOCK_ROWS), min(rows // MIN_BLOCK_ROWS, PREFERRED_BLOCKS))
+        count = tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK)
         blocks = (
             examples.repartition(count, "row_id")
-            .sortWithinPartitions("row_id")
+            .sortWithinPartitions(F.xxhash64("row_id"))
             .select(entries("features").alias("entries"), "label", "weight")
-            .mapInArrow(partial(_build_block, classes=classes), "block binary")
+            .mapInArrow(partial(_build_blocks, classes=classes), "block binary")
             .rdd.map(lambda row: cloudpickle.loads(row.block))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         fitted, values = [], ()
         for scan, done in enumerate(range(0, stages, STAGES_PER_SCAN)):
-            shapes = _proposals(blocks, values, min(STAGES_PER_SCAN, stages - done), scan)
+            shapes = _proposals(blocks, values, min(STAGES_PER_SCAN, stages - done), scan, rows)
             measured = blocks.map(partial(_measure, settled=values, shapes=shapes))
             measured.persist(StorageLevel.MEMORY_AND_DISK)
             sums = measured.map(lambda block: block.sums)
@@ -106,23 +105,32 @@ class BoostedTrees:
         return cls(**store.read_arrays("trees"))
 
 
-def _proposals(blocks: RDD, settled: np.ndarray, stages: int, scan: int) -> trees.Shapes:
+def _proposals(blocks: RDD, settled: np.ndarray, stages: int, scan: int, rows: int) -> trees.Shapes:
     """Have the blocks whose turn it is propose shapes, and interleave their stages."""
     count = blocks.getNumPartitions()
     turns = [(scan * STAGES_PER_SCAN + offset) % count for offset in range(min(stages, count))]
-    each = partial(_propose, settled=settled, stages=math.ceil(stages / len(turns)))
-    proposed = blocks.context.runJob(blocks, partial(map, each), turns)
+    place = scan % max(rows // count // BLOCK_ROWS, 1)
+
+    def propose(of_partition: Iterator[_Block]) -> list[list[trees.Shapes]]:
+        # Reading the partition to its end lets Spark reuse the Python worker.
+        _, block = min(enumerate(of_partition), key=lambda numbered: abs(numbered[0] - place))
+        return [_propose(block, settled, math.ceil(stages / len(turns)))]
+
+    proposed = blocks.context.runJob(blocks, propose, turns)
     by_stage = [stage for together in zip(*proposed, strict=True) for stage in together][:stages]
     return trees.Shapes(*map(np.array, zip(*by_stage, strict=True)))
 
 
-def _build_block(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
-    rows = pa.concat_batches(list(batches))
-    inputs = trees.signed_parts(SparseRows.from_arrow(rows["entries"]))
-    truth = np.arange(classes)[:, None] == rows["label"].to_numpy()
-    weights, scores = rows["weight"].to_numpy(), np.zeros(truth.shape)
-    block = _Block(inputs, trees.split_candidates(inputs), truth, weights, scores)
-    yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
+def _build_blocks(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    """Gather a task's batches into blocks of about ``BLOCK_ROWS`` rows."""
+    for rows in batches:
+        while len(rows) < BLOCK_ROWS and (more := next(batches, None)):
+            rows = pa.concat_batches([rows, more])
+        inputs = trees.signed_parts(SparseRows.from_arrow(rows["entries"]))
+        truth = np.arange(classes)[:, None] == rows["label"].to_numpy()
+        weights, scores = rows["weight"].to_numpy(), np.zeros(truth.shape)
+        block = _Block(inputs, trees.split_candidates(inputs), truth, weights, scores)
+        yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
 
 def _propose(block: _Block, settled: np.ndarray, stages: int) -> list[trees.Shapes]:

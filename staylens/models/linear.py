@@ -1,6 +1,5 @@
 """The two linear learners, fitted and applied by MLlib."""
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,13 +13,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.session import concurrently, task_count
+from staylens.operators.sizing import tasks_for
+from staylens.session import concurrently
 from staylens.sources import files
 from staylens.sources.store import Store
 
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-3
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = (25_000, 2_000_000)
 
 
 @dataclass
@@ -109,8 +109,7 @@ def _settings(rows: int) -> dict:
 
 def _sized(examples: DataFrame, rows: float) -> DataFrame:
     """Every task returns a whole gradient in every iteration, so each should have enough rows."""
-    tasks = min(math.ceil(rows / ROWS_PER_TASK), task_count(examples.sparkSession))
-    return examples.coalesce(tasks)
+    return examples.coalesce(tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK))
 
 
 def _with_margins(

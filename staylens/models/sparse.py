@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import task_count
+
 FAN_IN = 8
 
 
@@ -126,7 +128,7 @@ def sum_matrices(
         matrices = (np.frombuffer(cell.as_buffer()).reshape(shape) for cell in batch["matrix"])
         return sum(matrices, np.zeros(shape))
 
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(frame.rdd.getNumPartitions(), 1), task_count(frame.sparkSession))
     sums = summed(frame.coalesce(tasks), of_batch)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)

@@ -27,6 +27,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_key: str = "row_id")
     return balanced_join(rows, table, [key], "left", row_key)
 
 
+def keep_matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], row_key: str = "row_id"
+) -> DataFrame:
+    """The rows whose key occurs among the others, however often on either side."""
+    wanted = others.select(*keys)
+    if can_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(*rows.columns)
+    return balanced_join(rows, wanted.distinct(), keys, "inner", row_key)
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

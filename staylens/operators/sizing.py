@@ -1,6 +1,8 @@
 """Choosing a physical strategy from the size that Spark estimates for a frame."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ONE_TASK_BYTES = 64 * 2**20
@@ -37,3 +39,8 @@ def spread(frame: DataFrame, row_key: str = "row_id") -> DataFrame:
         # Spark would drop a shuffle on the bare key right after an aggregation by that key.
         return frame.repartition(cores, F.xxhash64(row_key))
     return frame
+
+
+def tasks_for(spark: SparkSession, rows: float, fewest: int, most: int) -> int:
+    """Enough tasks to keep the cluster busy, with between ``fewest`` and ``most`` rows in each."""
+    return max(min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism), math.ceil(rows / most))

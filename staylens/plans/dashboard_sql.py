@@ -4,6 +4,7 @@ from staylens.plans import shared_sql as sql
 
 _ROWS = sql.displayed("bookings")
 _BY_HOTEL_FILTER = f"(SELECT *, unnest(['All', hotel]) AS hotel_filter FROM {_ROWS})"
+_ALWAYS_WITH_ALL = "shown FULL JOIN (SELECT 'All' AS hotel_filter) USING (hotel_filter)"
 
 DASHBOARD_LABELS = f"""
 SELECT row_id, {", ".join(sql.CODED)},
@@ -12,11 +13,12 @@ SELECT row_id, {", ".join(sql.CODED)},
 FROM {_ROWS}"""
 
 DASHBOARD_KPIS = f"""
-SELECT service_filter, hotel_filter, count(*) FILTER (passes) AS total,
+WITH shown AS MATERIALIZED {_BY_HOTEL_FILTER}
+SELECT service_filter, hotel_filter, count(row_id) FILTER (passes) AS total,
     if(total = 0, 0, avg(rating)) AS avg_rating, {sql.LEVEL_COUNTS}
-FROM (SELECT service_filter, hotel_filter, {sql.PASSES_SERVICE} AS passes,
+FROM (SELECT service_filter, hotel_filter, row_id, {sql.PASSES_SERVICE} AS passes,
           if(passes, rating, NULL) AS rating
-      FROM {_BY_HOTEL_FILTER}, {sql.SERVICE_FILTERS})
+      FROM {_ALWAYS_WITH_ALL}, {sql.SERVICE_FILTERS})
 GROUP BY service_filter, hotel_filter"""
 
 TARGET_DISTRIBUTIONS = f"""
@@ -25,7 +27,7 @@ SELECT *, 100 * row_count / nullif(sum(row_count) OVER (PARTITION BY hotel_filte
     AS share_pct
 FROM (SELECT hotel_filter, 'rating' AS target_name, mark::VARCHAR AS target_value,
           count(*) FILTER (rating = mark) AS row_count
-      FROM shown, range(7) scale(mark) GROUP BY ALL
+      FROM {_ALWAYS_WITH_ALL}, range(7) scale(mark) GROUP BY ALL
       UNION ALL
       SELECT hotel_filter, 'status', reservation_status, count(*) FROM shown GROUP BY ALL)"""
 

@@ -9,7 +9,7 @@ from staylens.functions.numbers import total
 from staylens.operators import ingestion, manifests
 from staylens.operators.columns import stack
 from staylens.operators.dedup import distinct_stays, keep_first
-from staylens.operators.joins import merge_fanout, merge_tables
+from staylens.operators.joins import keep_matching, merge_fanout, merge_tables
 from staylens.schema import STAY_KEY
 from staylens.sources import sqlite_files
 from staylens.sources.keyed_table import KeyedTable
@@ -224,7 +224,8 @@ def record_runs(runs: DataFrame, store: Store) -> DataFrame:
     run_log = KeyedTable(store.child("run_log"), ["run_id"])
     metadata = KeyedTable(store.child("run_metadata"), ["db_file"])
     run_log.upsert(runs)
-    metadata.upsert(manifests.current_metadata(run_log.read().join(runs, "db_file", "left_semi")))
+    of_same_files = keep_matching(run_log.read(), runs, ["db_file"], "run_id")
+    metadata.upsert(manifests.current_metadata(of_same_files))
     return metadata.read()
 
 

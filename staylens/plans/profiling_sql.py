@@ -2,6 +2,9 @@
 
 from staylens.plans import shared_sql as sql
 
+_NAMES = f"(SELECT unnest({sql.TEXT + sql.NUMBERS}) AS column_name)"
+_ROWS = "nullif(count(row_id), 0)"
+
 
 def _cells(table: str) -> str:
     """One row per normalised cell of the 33 data columns."""
@@ -46,10 +49,10 @@ _ATTRIBUTE_VALUES = f"""(
 MISSING_VALUE_REPORT = f"""
 SELECT column_name, count(*) FILTER (gap) AS null_count,
     count(*) FILTER (text_value = 'none') AS none_count, null_count + none_count AS missing_count,
-    100 * null_count / count(*) AS null_pct, 100 * none_count / count(*) AS none_pct,
-    100 * missing_count / count(*) AS missing_pct,
+    100 * null_count / {_ROWS} AS null_pct, 100 * none_count / {_ROWS} AS none_pct,
+    100 * missing_count / {_ROWS} AS missing_pct,
     row_number() OVER (ORDER BY null_count DESC, column_name)::INT AS null_rank
-FROM ({_cells("bookings")}) GROUP BY column_name"""
+FROM {_NAMES} LEFT JOIN ({_cells("bookings")}) USING (column_name) GROUP BY column_name"""
 
 INCOMPLETE_ROW_SUMMARY = f"""
 SELECT count(*) AS total_rows, count(*) FILTER (has_null) AS null_rows,
@@ -115,10 +118,10 @@ WITH stays AS MATERIALIZED {sql.survivors("bookings")},
 cells AS MATERIALIZED ({_cells("stays")}), {_TESTS}
 SELECT column_name, count(*) FILTER (gap) AS null_count,
     count(*) FILTER (text_value = 'none') AS none_count,
-    100 * (null_count + none_count) / count(*) AS missing_pct,
+    100 * (null_count + none_count) / {_ROWS} AS missing_pct,
     count(DISTINCT text_value) + count(DISTINCT number_value) AS distinct_values,
     (SELECT count(*) FROM tests WHERE missing_column = column_name AND p < 0.05)::INT
         AS non_random_count,
     (SELECT count(*) FROM tests WHERE missing_column = column_name AND p >= 0.05)::INT
         AS random_count
-FROM cells GROUP BY column_name"""
+FROM {_NAMES} LEFT JOIN cells USING (column_name) GROUP BY column_name"""

@@ -16,6 +16,7 @@ from staylens.operators.dedup import delivered_once
 from staylens.operators.joins import balanced_join
 from staylens.operators.sizing import spread
 from staylens.schema import CATEGORIES, STATUS_CHANCES, STATUSES
+from staylens.session import concurrently
 from staylens.sources.store import stage
 from staylens.sources.tables import Tables
 
@@ -125,6 +126,9 @@ def _scores_of(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def _with_feedback(tables: Tables, with_phrases: bool) -> DataFrame:
-    index = FeedbackIndex.fit(spread(tables.bookings), tables.rules)
-    requests = stage(_prepared(tables).select("request_id", "example_rating", *CATEGORIES))
+    index, requests = concurrently(
+        tables.spark,
+        lambda: FeedbackIndex.fit(spread(tables.bookings), tables.rules),
+        lambda: stage(_prepared(tables).select("request_id", "example_rating", *CATEGORIES)),
+    )
     return index.similar(requests, "example_rating", tables.stop_words if with_phrases else None)

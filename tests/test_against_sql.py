@@ -38,3 +38,23 @@ def test_job_matches_its_sql(spark, awkward_dir, name):
 def test_job_matches_its_sql_on_the_paths_for_large_data(spark, awkward_dir, name):
     result = JOBS[name](spark, awkward_dir)
     assert_same_rows(result.toArrow(), run_sql(statement_of(name), awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "missing_value_report",
+        "incomplete_row_summary",
+        "data_quality_report",
+        "density_curves",
+        "dashboard_kpis",
+        "target_distributions",
+        "comment_funnel",
+        "list_form_options",
+        "request_client_risk",
+        "stream_cluster_cache",
+    ],
+)
+def test_job_matches_its_sql_without_any_history(spark, make_dir, name):
+    data_dir = make_dir(bookings=[])
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), run_sql(statement_of(name), data_dir))
