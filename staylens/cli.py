@@ -73,7 +73,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staylens", description="Hotel booking analytics on Spark")
+    parser = argparse.ArgumentParser(
+        prog="staylens", description="Hotel booking analytics on Spark"
+    )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         about = inspect.getdoc(job).replace("``", "'")

@@ -59,8 +59,10 @@ class BoostedTrees:
     values: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: int, rows: int, stages: int = STAGES) -> "BoostedTrees":
-        """Minimise the weighted softmax loss on ``row_id``, ``features``, ``label`` and ``weight``."""
+    def fit(
+        cls, examples: DataFrame, classes: int, rows: int, stages: int = STAGES
+    ) -> "BoostedTrees":
+        """Minimise the softmax loss on ``row_id``, ``features``, ``label`` and ``weight``."""
         count = tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK)
         blocks = (
             examples.repartition(count, "row_id")

@@ -75,7 +75,9 @@ class Classifier:
         chances = softmax("_scores")
         if self.seen != self.labels:
             places = [self.seen.index(label) if label in self.seen else -1 for label in self.labels]
-            chances = using(chances, lambda c: F.array(*[F.zeroifnull(F.get(c, p)) for p in places]))
+            chances = using(
+                chances, lambda c: F.array(*[F.zeroifnull(F.get(c, p)) for p in places])
+            )
         scored = self.learner.with_scores(rows, self.features, "_scores")
         return scored.withColumn(output, chances).drop("_scores")
 

@@ -76,7 +76,8 @@ class ClientHistory:
         claims = requests.withColumnsRenamed(
             {"client_bad_rate": "_claimed_rate", "is_top_bad_client": "_claimed_flag"}
         )
-        claimed = clamp(F.coalesce(finite("_claimed_rate"), F.lit(self.median_bad_rate())), 0.0, 1.0)
+        typical = F.lit(self.median_bad_rate())
+        claimed = clamp(F.coalesce(finite("_claimed_rate"), typical), 0.0, 1.0)
         on_record = F.greatest("client_bad_rate", F.col("is_top_bad_client").cast("double"))
         rate = F.greatest(claimed, F.when(on_record >= OVERRULING_RATE, on_record))
         flagged = F.coalesce((F.col("_claimed_flag") >= 1) | (on_record == 1), F.lit(False))

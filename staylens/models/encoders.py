@@ -22,6 +22,7 @@ from staylens.models.topics import leading_directions
 from staylens.sources import files
 from staylens.sources.store import stage
 
+MODEL_FILES = ("model.onnx", "tokenizer.json")
 WINDOW_TOKENS = 256
 WINDOWS_PER_CALL = 32
 
@@ -44,9 +45,8 @@ class PretrainedEncoder:
     def transform(self, texts: DataFrame) -> DataFrame:
         """Average the token vectors of each whole text, reading a long one in several windows."""
         spark = texts.sparkSession
-        exported = spark.sparkContext.broadcast(
-            [files.read_bytes(spark, f"{self.folder}/{n}") for n in ("model.onnx", "tokenizer.json")]
-        )
+        parts = [files.read_bytes(spark, f"{self.folder}/{name}") for name in MODEL_FILES]
+        exported = spark.sparkContext.broadcast(parts)
 
         @F.arrow_udf("array<float>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -98,7 +98,9 @@ class DistilledEncoder:
         def encoded(vectors: pa.Array) -> pa.Array:
             return _embeddings(SparseRows.from_arrow(vectors).times(term_vectors) + prior)
 
-        weighted = self.weights.transform(texts.withColumn("comments", F.col("comment_clean")), "_vector")
+        weighted = self.weights.transform(
+            texts.withColumn("comments", F.col("comment_clean")), "_vector"
+        )
         return weighted.select(*texts.columns, encoded(entries("_vector")).alias("embedding"))
 
 
@@ -133,6 +135,7 @@ def _token_sums(session, tokenizer, texts: list[str]) -> np.ndarray:
         padded = np.zeros_like(mask)
         padded[mask == 1] = np.concatenate(ids)
         offered = {"input_ids": padded, "attention_mask": mask, "token_type_ids": 0 * mask}
-        tokens = session.run(None, {needed.name: offered[needed.name] for needed in session.get_inputs()})[0]
+        inputs = {needed.name: offered[needed.name] for needed in session.get_inputs()}
+        tokens = session.run(None, inputs)[0]
         np.add.at(sums, list(rows), (tokens * mask[..., None]).sum(axis=1))
     return sums

@@ -79,7 +79,9 @@ class ChainedImputer:
         names = constant(self.columns, "array<string>")
         values = F.map_from_arrays(names, F.array(*self.columns).cast("array<double>"))
         cells = completed.withColumn("column_name", F.explode(F.array_intersect("gaps", names)))
-        return cells.select(row_key, "column_name", values[F.col("column_name")].alias("filled_value"))
+        return cells.select(
+            row_key, "column_name", values[F.col("column_name")].alias("filled_value")
+        )
 
     def save(self, store: Store) -> None:
         """Write the regressions."""

@@ -75,7 +75,8 @@ class OneAgainstRestSvm:
         margins = [f"_margins{label}" for label in range(len(self.models))]
         for model, name in zip(self.models, margins, strict=True):
             rows = _with_margins(model, rows, features, name)
-        return rows.withColumn(output, F.array(*[F.get(name, 1) for name in margins])).drop(*margins)
+        for_own_class = F.array(*[F.get(name, 1) for name in margins])
+        return rows.withColumn(output, for_own_class).drop(*margins)
 
     def save(self, store: Store) -> None:
         """Write the models in MLlib's format."""

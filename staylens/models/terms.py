@@ -63,13 +63,15 @@ class VocabularyWeights:
     @classmethod
     def fit(cls, rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> "VocabularyWeights":
         """Learn the vocabulary, with every row as one document."""
-        found = sorted(vocabulary(rows, min_documents=min_documents).select("term", "idf").collect())
+        learned = vocabulary(rows, min_documents=min_documents)
+        idf = dict(sorted(learned.select("term", "idf").collect()))
         # Vectors cannot be empty, so without any term there is one slot that nothing fills.
-        return cls(*map(list, zip(*found or [("", 1.0)], strict=True)))
+        return cls(list(idf), list(idf.values())) if idf else cls([""], [1.0])
 
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
         """Add each comment's weighted vector."""
-        return _weighted(self._counter.transform(with_terms(rows)), self.idf, output).drop("_counts")
+        counted = self._counter.transform(with_terms(rows))
+        return _weighted(counted, self.idf, output).drop("_counts")
 
     def term_rows(self, rows: DataFrame, *kept: str) -> DataFrame:
         """One row per comment and known term in it, with ``occurrences`` and ``weight``."""
@@ -137,6 +139,8 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def _weighted(counted: DataFrame, idf: list[float] | np.ndarray, output: str) -> DataFrame:
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_scaled")
+    scaling = ElementwiseProduct(
+        scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_scaled"
+    )
     to_unit_length = Normalizer(inputCol="_scaled", outputCol=output)
     return to_unit_length.transform(scaling.transform(counted)).drop("_scaled")

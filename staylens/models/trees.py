@@ -138,7 +138,11 @@ def find_leaves(block: SparseRows, shapes: Shapes) -> np.ndarray:
 
 
 def _right_sums(
-    candidates: Candidates, derivatives: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int
+    candidates: Candidates,
+    derivatives: np.ndarray,
+    rows: np.ndarray,
+    groups: np.ndarray,
+    count: int,
 ) -> np.ndarray:
     """By (derivative, group, split), the sum over those of some rows that the split sends right."""
     width = len(candidates.features)
@@ -155,13 +159,14 @@ def _right_sums(
 def _sums_of_children(
     candidates: Candidates, derivatives: np.ndarray, node: np.ndarray, of_parents: np.ndarray
 ) -> np.ndarray:
-    """``_right_sums`` per node. Only the smaller of two siblings is summed; the other is the rest."""
+    """``_right_sums`` per node. Of two siblings the smaller is summed; the other is the rest."""
     parents = of_parents.shape[1]
     sizes = np.bincount(node, minlength=2 * parents).reshape(parents, 2)
     smaller = 2 * np.arange(parents) + sizes.argmin(axis=1)
     rows = np.flatnonzero(smaller[node // 2] == node)
+    of_smaller = _right_sums(candidates, derivatives, rows, node[rows] // 2, parents)
     sums = np.empty((2, 2 * parents, of_parents.shape[2]))
-    sums[:, smaller] = of_smaller = _right_sums(candidates, derivatives, rows, node[rows] // 2, parents)
+    sums[:, smaller] = of_smaller
     sums[:, smaller ^ 1] = of_parents - of_smaller
     return sums
 

@@ -100,6 +100,9 @@ def form_options(bookings: DataFrame, rules: CategoryRules) -> DataFrame:
         in_use.withColumn("is_fallback", F.lit(False))
         .unionByName(fallbacks)
         .select(
-            "field_name", value.alias("option_value"), caption(value).alias("caption"), "is_fallback"
+            "field_name",
+            value.alias("option_value"),
+            caption(value).alias("caption"),
+            "is_fallback",
         )
     )

@@ -75,7 +75,9 @@ def unmapped_spellings(history: DataFrame, incoming: DataFrame, rules: CategoryR
         (F.col("origin") == "history").alias("in_history"),
     )
     known = {field: [rule.spelling for rule in rules.of(field)] for field in RULED_FIELDS}
-    covered = F.array_contains(translate("field_name", known, "array<string>"), F.col("field_value"))
+    covered = F.array_contains(
+        translate("field_name", known, "array<string>"), F.col("field_value")
+    )
     return (
         spellings.where(~covered)
         .groupBy("field_name", F.col("field_value").alias("spelling"))

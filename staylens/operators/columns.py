@@ -35,7 +35,7 @@ def drop_stale_columns(frame: DataFrame) -> DataFrame:
 
 
 def stack(tag: str = "origin", /, **tables: DataFrame) -> DataFrame:
-    """Stack tables by column name, with nulls for absent columns and each table's name in ``tag``."""
+    """Stack tables by column name, absent columns as null, with each table's name in ``tag``."""
     tagged = [frame.select(F.lit(name).alias(tag), "*") for name, frame in tables.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 

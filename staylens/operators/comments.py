@@ -73,7 +73,9 @@ def top_complaints(bookings: DataFrame, k: int = TOP_COMPLAINTS) -> DataFrame:
 
 def top_comments_per_rating(bookings: DataFrame, k: int = TOP_COMMENTS) -> DataFrame:
     """The most frequent comments of each rating; unrated bookings form a group of their own."""
-    rows = bookings.select(valid_rating().alias("rating"), text.comment_text().alias("comment_text"))
+    rows = bookings.select(
+        valid_rating().alias("rating"), text.comment_text().alias("comment_text")
+    )
     return most_frequent(rows, "comment_text", k, per=["rating"])
 
 

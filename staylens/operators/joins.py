@@ -83,8 +83,8 @@ def merge_tables(
 ) -> DataFrame:
     """Full-outer-merge named tables in order. Other shared columns get the suffixes _x and _y.
 
-    Null matches null and repeated keys multiply; ``merge_fanout`` says beforehand by how much. ``row_keys`` names the
-    column that tells each table's rows apart.
+    Null matches null and repeated keys multiply; ``merge_fanout`` says beforehand by how much.
+    ``row_keys`` names the column that tells each table's rows apart.
     """
     for name, table in tables.items():
         require_columns(table, keys, name)
@@ -94,7 +94,7 @@ def merge_tables(
         if merged is None:
             merged = table.withColumnRenamed("_next_id", "_id")
             continue
-        shared = [column for column in merged.columns if column in table.columns and column not in keys]
+        shared = set(merged.columns) & set(table.columns) - set(keys)
         merged = balanced_join(
             merged.withColumnsRenamed({column: f"{column}_x" for column in shared}),
             table.withColumnsRenamed({column: f"{column}_y" for column in shared}),

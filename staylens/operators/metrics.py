@@ -24,18 +24,15 @@ SKETCH_QUANTILES = 400
 def confusion_counts(cases: DataFrame) -> DataFrame:
     """Each model's full seven by seven table of true against predicted ratings."""
     ratings = constant(RATINGS, "array<int>")
-    size = len(RATINGS)
+    cell = F.array("true_rating", "predicted_rating")
     return (
-        cases.groupBy("model_name", F.expr(f"label * {size} + predicted AS cell"))
+        cases.groupBy("model_name", F.array("label", "predicted").alias("cell"))
         .count()
         .groupBy("model_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("counts"))
         .withColumn("true_rating", F.explode(ratings))
         .withColumn("predicted_rating", F.explode(ratings))
-        .withColumn(
-            "case_count",
-            F.zeroifnull(F.try_element_at("counts", F.expr(f"true_rating * {size} + predicted_rating"))),
-        )
+        .withColumn("case_count", F.zeroifnull(F.try_element_at("counts", cell)))
         .drop("counts")
     )
 
@@ -96,7 +93,10 @@ def roc_areas(cases: DataFrame) -> DataFrame:
     in_blocks = ranges.withColumn("block", F.expr(f"level div {LEVELS_PER_BLOCK}"))
     blocks = _merge_ranges(in_blocks, [*groups, "block"]).withColumnRenamed("block", "level")
     return _merge_ranges(blocks, groups).selectExpr(
-        *groups, "positives", "negatives", "try_divide(wins, double(positives) * negatives) AS roc_auc"
+        *groups,
+        "positives",
+        "negatives",
+        "try_divide(wins, double(positives) * negatives) AS roc_auc",
     )
 
 
@@ -124,7 +124,9 @@ def sketched_roc_areas(cases: DataFrame, per: Sequence[str]) -> DataFrame:
         .agg(
             F.expr("max(if(positive, cases, 0)) AS positives"),
             F.expr("max(if(positive, 0, cases)) AS negatives"),
-            F.expr("try_divide(avg(if(positive, beaten, NULL)), count_if(NOT positive)) AS approx_auc"),
+            F.expr(
+                "try_divide(avg(if(positive, beaten, NULL)), count_if(NOT positive)) AS approx_auc"
+            ),
         )
     )
 
@@ -138,13 +140,14 @@ def rank_models(cases: DataFrame) -> DataFrame:
     f1 = class_scores(cases).selectExpr("model_name", "support", "f1")
     areas = roc_areas(cases).select("model_name", "positives", "roc_auc")
     mean_area = F.try_divide(F.sum(F.col("roc_auc") * F.col("positives")), F.sum("positives"))
+    all_occur = F.count("roc_auc") == len(RATINGS)
     scores = (
         f1.unionByName(areas, allowMissingColumns=True)
         .groupBy("model_name")
         .agg(
             F.sum("support").alias("case_count"),
             F.expr("sum(f1 * support) / sum(support) AS weighted_f1"),
-            F.when(F.count("roc_auc") == len(RATINGS), mean_area).otherwise(0.0).alias("weighted_auc"),
+            F.when(all_occur, mean_area).otherwise(0.0).alias("weighted_auc"),
         )
         .withColumn(
             "final_score", F1_WEIGHT * F.col("weighted_f1") + AUC_WEIGHT * F.col("weighted_auc")
@@ -157,7 +160,9 @@ def rank_models(cases: DataFrame) -> DataFrame:
 
 
 def _one_against_rest(cases: DataFrame, per: Sequence[str]) -> DataFrame:
-    each = cases.select(*per, "label", F.posexplode_outer("probabilities").alias("rating", "probability"))
+    each = cases.select(
+        *per, "label", F.posexplode_outer("probabilities").alias("rating", "probability")
+    )
     return each.withColumn("positive", F.col("label") == F.col("rating"))
 
 

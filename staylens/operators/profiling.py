@@ -89,7 +89,7 @@ def with_share(counts: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def sketch_columns(frame: DataFrame) -> DataFrame:
-    """Counts, ranges and approximate distinct counts and medians, in one scan with no data shuffle."""
+    """Counts, ranges and approximate distinct counts and medians; only sketches are shuffled."""
     numbers = set(number_columns(frame))
 
     def figures(name: str) -> dict[str, str]:
@@ -135,13 +135,14 @@ def missingness_tests(frame: DataFrame) -> DataFrame:
         f"named_struct('gaps', double(sum({flag})), 'squares', sum({flag} / n * {flag}))"
         for flag in flags
     )
+    per_gappy_column = F.map_from_arrays(constant(gappy, "array<string>"), F.expr(f"array({sums})"))
     pairs = (
         per_value.groupBy("compare_column")
         .agg(
             F.expr("count(*) - 1 AS dof"),
             F.expr("double(sum(n)) AS total"),
             F.expr("double(min(n)) * max(n) AS size_product"),
-            F.map_from_arrays(constant(gappy, "array<string>"), F.expr(f"array({sums})")).alias("sums"),
+            per_gappy_column.alias("sums"),
         )
         .selectExpr("*", "explode(sums) AS (missing_column, pair)")
         .where("dof > 0 AND pair.gaps > 0 AND pair.gaps < total")

@@ -55,7 +55,9 @@ def number_rows(
     rows_so_far = F.sum("_length").over(Window.partitionBy(*per).orderBy("_run"))
     shifts = runs.select(*per, "_run", (rows_so_far - F.col("_last")).alias("_shift"))
     number = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, [*per, "_run"]).select(*map(quoted, frame.columns), number.alias(rank))
+    return placed.join(shifts, [*per, "_run"]).select(
+        *map(quoted, frame.columns), number.alias(rank)
+    )
 
 
 class _Search(NamedTuple):
@@ -99,9 +101,10 @@ def order_statistics(
 
 
 def _histograms(frame: DataFrame) -> dict[object, list[Row]]:
-    cells = frame.groupBy(
-        "search", F.expr(f"floor((value - low) / (high - low) * {HISTOGRAM_BINS}) AS bin")
-    ).agg(F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high"))
+    position = F.expr(f"floor((value - low) / (high - low) * {HISTOGRAM_BINS})")
+    cells = frame.groupBy("search", position).agg(
+        F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
     histograms = defaultdict(list)
     for cell in sorted(cells.collect()):
         histograms[cell.search].append(cell)

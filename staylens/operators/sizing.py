@@ -43,4 +43,5 @@ def spread(frame: DataFrame, row_key: str = "row_id") -> DataFrame:
 
 def tasks_for(spark: SparkSession, rows: float, fewest: int, most: int) -> int:
     """Enough tasks to keep the cluster busy, with between ``fewest`` and ``most`` rows in each."""
-    return max(min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism), math.ceil(rows / most))
+    one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))
+    return max(one_per_core, math.ceil(rows / most))

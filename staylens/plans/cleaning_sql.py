@@ -61,7 +61,8 @@ SELECT field_name, code_before, code_after,
     row_count, 100 * row_count / (SELECT count(*) FROM bookings) AS share_pct
 FROM repaired"""
 
-_LABELS = f"SELECT '@' AS field_name, coalesce({sql.label('@')}, 'missing') AS field_value FROM bookings"
+_LABELS = f"""
+SELECT '@' AS field_name, coalesce({sql.label("@")}, 'missing') AS field_value FROM bookings"""
 
 LEARN_LABEL_CODES = f"""
 SELECT field_name, field_value,

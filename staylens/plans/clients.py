@@ -23,7 +23,7 @@ def top_bad_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each new booking its client's segment, bad rate, worst-ten flag and score from history."""
+    """Give each new booking its client's past segment, bad rate, worst-ten flag and score."""
     tables = Tables(spark, data_dir)
     history = ClientHistory.fit(tables.bookings)
     return history.attach(delivered_once(tables.incoming)).select(

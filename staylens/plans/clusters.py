@@ -21,7 +21,7 @@ from staylens.sources.tables import Tables
 def cluster_top_complaints(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Group the twenty most frequent complaints into at most ten clusters, saved as ``clusters``."""
+    """Group the twenty commonest complaints into at most ten clusters, saved as ``clusters``."""
     tables = Tables(spark, data_dir)
     clusters = ComplaintClusters.fit(tables.bookings, _vectors(tables))
     clusters.save(Store.open(spark, work_dir))
@@ -61,11 +61,16 @@ def analyze_bad_reviews(
     reviews = bad.where("comment_clean != ''")
     texts = _counted_texts(reviews)
     store.report_figures(
-        "bad_reviews", badly_rated=bad.count(), after_cleaning=reviews.count(), distinct_texts=texts.count()
+        "bad_reviews",
+        badly_rated=bad.count(),
+        after_cleaning=reviews.count(),
+        distinct_texts=texts.count(),
     )
 
     clustered = stage(cluster_texts(stage(texts.join(_vectors(tables), "comment_clean"))))
-    samples = describe_clusters(clustered).selectExpr("cluster_id", "typical_comments AS sample_comments")
+    samples = describe_clusters(clustered).selectExpr(
+        "cluster_id", "typical_comments AS sample_comments"
+    )
     rows = lookup(reviews, clustered.select("comment_clean", "cluster_id"), "comment_clean")
     rows = lookup(rows, stage(samples), "cluster_id").fillna({"cluster_id": NO_CLUSTER})
     return comments.with_tags(rows, tables.tag_rules).select(

@@ -56,7 +56,8 @@ def fitted(history: str) -> str:
         SELECT comment_clean, u.unit, c.cluster_id, list_dot_product(u.unit, centroid) AS similarity
         FROM units u LEFT JOIN members m USING (comment_clean), {_centroids("members")} c
         QUALIFY row_number() OVER (PARTITION BY comment_clean
-            ORDER BY c.cluster_id IS DISTINCT FROM m.cluster_id, similarity DESC, c.cluster_id) = 1)"""
+            ORDER BY c.cluster_id IS DISTINCT FROM m.cluster_id,
+                similarity DESC, c.cluster_id) = 1)"""
 
 
 CLUSTER_TOP_COMPLAINTS = f"""

@@ -101,12 +101,15 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None =
             "final_rating AS rating",
         )
     )
-    total, *after_filling = dashboard.service_figures()
     is_current = F.equal_null("source_db", F.lit(current.file_name if current else None))
     per_file = ["source_db"]
     outputs = {
         "figures": rows.groupBy("source_db", "hotel").agg(
-            is_current.alias("is_current"), total, *level_counts("given_rating", "given_"), *after_filling
+            is_current.alias("is_current"),
+            F.count("*").alias("total"),
+            *level_counts("given_rating", prefix="given_"),
+            *level_counts("rating"),
+            F.avg("rating").alias("avg_rating"),
         ),
         "breakdowns": dashboard.category_breakdowns(rows, per_file),
         "top_clients": dashboard.busiest_clients(rows, per_file),

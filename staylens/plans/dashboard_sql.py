@@ -56,4 +56,5 @@ JOIN (SELECT row_id, unnest(business_categories) AS business_category FROM {sql.
     USING (row_id), {sql.SERVICE_FILTERS}
 WHERE {sql.PASSES_SERVICE} GROUP BY ALL"""
 
-TAG_REACH = f"SELECT * EXCLUDE (hotel_filter) FROM ({TAG_REACH_BY_HOTEL}) WHERE hotel_filter = 'All'"
+TAG_REACH = f"""
+SELECT * EXCLUDE (hotel_filter) FROM ({TAG_REACH_BY_HOTEL}) WHERE hotel_filter = 'All'"""

@@ -45,7 +45,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one line for each scored booking: the verdict, the guest's words and the risk figures."""
+    """Write one line per scored booking: the verdict, the guest's words and the risk figures."""
     scored = _scored_bookings(Tables(spark, data_dir), "comments")
     return scoring.with_booking_narrative(scored).select(
         "score_id", "row_id", "predicted_rating", "sla_risk", "risk_score", "narrative"

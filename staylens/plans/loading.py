@@ -96,7 +96,7 @@ def load_training_bookings(
     """Load the training folder's bookings with their guest profiles, one row per stay.
 
     The result is saved with the name and time of the folder's newest file and is read back for as
-    long as those are unchanged. Naming one file loads just that one and leaves the saved table alone.
+    long as those are unchanged. Naming one file loads just that one, bypassing the saved table.
     """
     tables, store = Tables(spark, data_dir), Store.open(spark, work_dir)
     files = manifests.databases(tables.listing, manifests.TRAINING_FOLDER)

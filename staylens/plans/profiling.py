@@ -34,17 +34,17 @@ def column_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile all columns in one cheap scan: exact counts and ranges, sketched distincts and medians."""
+    """Profile all columns in one scan: counts, ranges, estimated distinct counts and medians."""
     return profiling.sketch_columns(normalise(spread(Tables(spark, data_dir).bookings)))
 
 
 def missingness_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each column's gaps depend on each text column, which would bias dropping rows."""
+    """Test whether each column's gaps depend on each text column, or are missing at random."""
     return profiling.missingness_tests(normalise(spread(Tables(spark, data_dir).bookings)))
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 40-bin histograms and smoothed curves of lead time, week, waiting days and daily rate."""
+    """Give histograms and smoothed curves of lead time, week, waiting days and daily rate."""
     numbers = normalise(Tables(spark, data_dir).bookings.select(*CURVE_COLUMNS))
     return profiling.density_curves(numbers, CURVE_COLUMNS)
 

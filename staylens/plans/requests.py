@@ -74,7 +74,9 @@ def request_status_probabilities(spark: SparkSession, data_dir: str) -> DataFram
     or from 'none' of these, in which case all three are 0.
     """
     tables = Tables(spark, data_dir)
-    stated = _prepared(tables).select("request_id", scoring.declared_request_status().alias("known"))
+    stated = _prepared(tables).select(
+        "request_id", scoring.declared_request_status().alias("known")
+    )
     known, usable = F.col("known"), all_finite("status_scores", len(STATUSES))
     basis = first_match([(known.isNotNull(), "declared"), (usable, "model")], "none")
     return (

@@ -144,5 +144,6 @@ SELECT request_id, least(len(similar_comments), 5)::INT AS example_count,
         summary,
         if(example_count = 0, 'No historical patterns found; using operational signals.',
            'Examples of similar feedback:' || array_to_string(
-               [chr(10) || i || '. ' || similar_comments[i] FOR i IN range(1, 6)], ''))) AS narrative
+               [chr(10) || i || '. ' || similar_comments[i] FOR i IN range(1, 6)], '')))
+        AS narrative
 FROM summaries"""

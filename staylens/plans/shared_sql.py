@@ -50,7 +50,8 @@ def trim(text: str) -> str:
 
 def lower(text: str) -> str:
     """Lower case by the full Unicode rules, two of which DuckDB leaves out."""
-    return rf"lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+    dotted = f"replace({text}, 'İ', 'i' || chr(775))"
+    return rf"lower(regexp_replace({dotted}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
 
 
 def fold(text: str) -> str:
@@ -96,7 +97,8 @@ def softmax(scores: str) -> str:
 
 def usable(values: str, length: int) -> str:
     """Whether a list holds exactly so many values, all finite."""
-    return f"coalesce(len({values}) = {length} AND len([v FOR v IN {values} IF isfinite(v)]) = {length}, false)"
+    finite = f"[v FOR v IN {values} IF isfinite(v)]"
+    return f"coalesce(len({values}) = {length} AND len({finite}) = {length}, false)"
 
 
 def survivors(table: str, per: str = STAY) -> str:

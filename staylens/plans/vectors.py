@@ -25,7 +25,7 @@ SUPPLIED = "supplied"
 
 
 def comment_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the 5,000 most used words and word pairs that at least three comments share, with idf."""
+    """Learn the 5,000 most used words and word pairs found in three or more comments, with idf."""
     return vocabulary(spread(Tables(spark, data_dir).bookings))
 
 
@@ -75,7 +75,8 @@ def embed_comments(
     tables, store = Tables(spark, data_dir), Store.open(spark, work_dir)
     table = KeyedTable(store.child("sentence_vectors"), ["comment_clean"])
     if not table.exists:
-        table.upsert(text_vectors(tables.read("comment_vectors")).withColumn("encoder", F.lit(SUPPLIED)))
+        supplied = text_vectors(tables.read("comment_vectors"))
+        table.upsert(supplied.withColumn("encoder", F.lit(SUPPLIED)))
     stored = table.read()
     if model_dir:
         encoder = PretrainedEncoder(model_dir)

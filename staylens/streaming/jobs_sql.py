@@ -23,8 +23,8 @@ STREAM_CLIENT_HISTORY = f"""
 SELECT client_email, history_count, coalesce(arrived, 0) AS incoming_count, rated_count,
     avg_rating, client_bad_rate, {sql.RISK_SEGMENT} AS risk_segment
 FROM {sql.clients(_BOTH)}
-LEFT JOIN (SELECT {sql.CLIENT} AS client_email, count(*) AS arrived FROM {sql.INCOMING} GROUP BY ALL)
-    USING (client_email)"""
+LEFT JOIN (SELECT {sql.CLIENT} AS client_email, count(*) AS arrived
+           FROM {sql.INCOMING} GROUP BY ALL) USING (client_email)"""
 
 STREAM_CLUSTER_CACHE = f"""
 WITH {fitted("bookings")}

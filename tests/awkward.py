@@ -61,7 +61,12 @@ def tables(sample_dir: str) -> dict[str, list[dict]]:
     history = read_rows(sample_dir, "bookings")
     odd = _bookings(history[0])
     midnight = datetime(2026, 2, 1, tzinfo=UTC)
-    times = [None, midnight, midnight - timedelta(microseconds=1), datetime(1969, 12, 31, tzinfo=UTC)]
+    times = [
+        None,
+        midnight,
+        midnight - timedelta(microseconds=1),
+        datetime(1969, 12, 31, tzinfo=UTC),
+    ]
     arriving = [
         row | {"recorded_at": times[n % len(times)], "adults": n % 3} for n, row in enumerate(odd)
     ]
@@ -79,18 +84,25 @@ def tables(sample_dir: str) -> dict[str, list[dict]]:
 
 def _bookings(usual: dict) -> list[dict]:
     usual = {name: value for name, value in usual.items() if name != "row_id"}
-    rows = [usual | {"comments": text, "rating": -1, "lead_time": n} for n, text in enumerate(COMMENTS)]
+    rows = [
+        usual | {"comments": text, "rating": -1, "lead_time": n} for n, text in enumerate(COMMENTS)
+    ]
     rows += [usual] * 40 + [{}, {}]
     rows += [usual | {"adr": adr, "babies": 9} for adr in (math.nan, math.nan, -math.inf, -0.0)]
     rows += [
-        usual | dict.fromkeys(MEASURES, -edge) for edge in (0, 1, 2, 3, 7, 10, 14, 15, 30, 100, 1000)
+        usual | dict.fromkeys(MEASURES, -edge) for edge in (
+            0, 1, 2, 3, 7, 10, 14, 15, 30, 100, 1000
+        )
     ]
     rows += [
         usual | {"client_email": address, "rating": rating, "hotel": " CITY HOTEL\t"}
         for address in (" Twin@Example.TEST ", "twin@example.test", "", " ", None)
         for rating in (2, 3, -7, -(2**31))
     ]
-    rows += [usual | {"hotel": text, "meal": text, "is_canceled": text} for text in ("12.5", "a_b c", " ")]
+    rows += [
+        usual | {"hotel": text, "meal": text, "is_canceled": text}
+        for text in ("12.5", "a_b c", " ")
+    ]
     return numbered(rows, FIRST_ID)
 
 
@@ -118,7 +130,8 @@ def _requests() -> list[dict]:
     rows += [{"reservation_status": s, "is_canceled": "1"} for s in (" No Show", "NULL", "held")]
     rows += [
         {"client_email": "TWIN@example.test ", "client_bad_rate": rate, "is_top_bad_client": flag}
-        for rate, flag in [(math.nan, 5), (math.inf, -1), (0.6, 0), (0.8, None), (7.0, 0), (-1.0, 1)]
+        for rate in (math.nan, math.inf, 0.6, 0.8, 7.0, -1.0)
+        for flag in (5, -1, None)
     ]
     rows += [
         {"example_rating": rating, "hotel": hotel, "guest_group": "Unknown"}

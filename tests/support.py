@@ -34,7 +34,7 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def write_tables(folder: Path, sample_dir: str, tables: dict[str, list[dict] | None]) -> str:
-    """Copy the sample's tables, replacing some by rows of the same schema or, for None, by nothing."""
+    """Copy the sample's tables, replacing some by the given rows and leaving outany set to None."""
     for name in (*RULE_TABLES, *DATA_TABLES):
         source, target = f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet"
         if name not in tables:
@@ -79,7 +79,7 @@ def by_key(result: DataFrame, key: str = "row_id") -> dict:
 
 
 def f1_gain(pairs: list[tuple]) -> float:
-    """How far the weighted F1 of (true, predicted) pairs beats always saying the commonest label."""
+    """How far the weighted F1 of (true, predicted) pairs beats that of the commonest label."""
     true, said = Counter(t for t, _ in pairs), Counter(p for _, p in pairs)
     right = Counter(t for t, p in pairs if t == p)
     weighted = sum(n * 2 * right[label] / (n + said[label]) for label, n in true.items())

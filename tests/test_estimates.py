@@ -42,7 +42,9 @@ def test_tag_reach(spark, medium_dir):
     exact = sql_rows(TAG_REACH_BY_HOTEL, medium_dir)
     estimated = values(dashboard.approx_tag_reach(spark, medium_dir))
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
-    assert [row[-1] for row in estimated] == pytest.approx([row[-1] for row in exact], rel=0.03, abs=1)
+    assert [row[-1] for row in estimated] == pytest.approx(
+        [row[-1] for row in exact], rel=0.03, abs=1
+    )
 
 
 def test_roc_area_per_hotel(spark, medium_dir):
@@ -57,7 +59,9 @@ def test_roc_areas_match_counting_all_pairs_however_close_the_probabilities(spar
     generator = np.random.default_rng(3)
     labels = generator.integers(0, 2, 1500)
     levels = generator.integers(0, 60, 1500) + 25 * (labels == 0)
-    rows = [("m", label, 0, [0.5 + step * level]) for label, level in zip(labels, levels, strict=True)]
+    rows = [
+        ("m", label, 0, [0.5 + step * level]) for label, level in zip(labels, levels, strict=True)
+    ]
     cases = frame(spark, CASES, rows)
     differences = (levels[labels == 0, None] - levels[labels == 1]) * step
     expected = (np.sign(differences).mean() + 1) / 2
@@ -68,6 +72,12 @@ def test_roc_areas_match_counting_all_pairs_however_close_the_probabilities(spar
 
 def test_a_model_gets_no_roc_credit_unless_all_ratings_occur_and_ties_go_by_name(spark):
     perfect = [(rating, rating, np.eye(7)[rating].tolist()) for rating in range(7)]
-    rows = [(name, *case) for name in "ba" for case in perfect] + [("A", *case) for case in perfect[1:]]
+    rows = [(name, *case) for name in "ba" for case in perfect] + [
+        ("A", *case) for case in perfect[1:]
+    ]
     ranking = metrics.rank_models(frame(spark, CASES, rows))
-    assert values(ranking, "model_rank", "model_name", "final_score") == [(1, "a", 1.0), (2, "b", 1.0), (3, "A", 0.6)]
+    assert values(ranking, "model_rank", "model_name", "final_score") == [
+        (1, "a", 1.0),
+        (2, "b", 1.0),
+        (3, "A", 0.6),
+    ]

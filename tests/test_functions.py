@@ -40,7 +40,14 @@ def test_cleaning_a_comment_leaves_plain_words_and_is_idempotent(apply):
 
 def test_quotable_comments_have_five_characters_and_two_plain_spaces(apply):
     comments = ["a b c", "a  b", " two words ", "one\ttwo\tthree", "😀 😀 😀", None]
-    assert apply(text.is_quotable("x"), "string", comments) == [True, False, False, False, True, False]
+    assert apply(text.is_quotable("x"), "string", comments) == [
+        True,
+        False,
+        False,
+        False,
+        True,
+        False,
+    ]
 
 
 def test_terms_are_words_and_pairs_across_punctuation(apply):
@@ -52,7 +59,9 @@ def test_terms_are_words_and_pairs_across_punctuation(apply):
 
 
 def test_phrases_close_up_over_stop_words(apply):
-    found = apply(text.phrases("x", {"the", "was"}), "string", ["the room was very cold", "the end"])
+    found = apply(
+        text.phrases("x", {"the", "was"}), "string", ["the room was very cold", "the end"]
+    )
     assert found == [["room very", "very cold", "room very cold"], []]
     assert apply(text.phrases("x", ()), "string", ["the end"]) == [["the end"]]
 
@@ -75,7 +84,9 @@ def test_magnitude_never_fails_or_passes_on_a_non_finite_number(apply):
 
 def test_softmax_ignores_a_common_shift_and_argmax_takes_the_first(apply):
     scores = [[0.0, math.log(3)], [900.0, 900 + math.log(3)], [5.0, 5.0]]
-    assert close(apply(numbers.softmax("x"), "array<double>", scores), [[0.25, 0.75]] * 2 + [[0.5] * 2])
+    assert close(
+        apply(numbers.softmax("x"), "array<double>", scores), [[0.25, 0.75]] * 2 + [[0.5] * 2]
+    )
     assert apply(numbers.argmax("x"), "array<double>", scores) == [1, 1, 0]
 
 
@@ -105,7 +116,8 @@ def test_rating_caps(apply):
 def test_risks_are_rounded_half_up_one_after_the_other(apply):
     chances = [[0.25] * 4 + [0.0] * 3]
     assert apply(ratings.sla_risk("x"), "array<double>", chances) == [81.3]
-    assert apply(ratings.risk_score(F.lit(1), ratings.sla_risk("x")), "array<double>", chances) == [86.5]
+    blended = ratings.risk_score(F.lit(1), ratings.sla_risk("x"))
+    assert apply(blended, "array<double>", chances) == [86.5]
 
 
 def test_a_known_outcome_overrules_the_probabilities(apply):
@@ -120,7 +132,9 @@ def test_a_known_outcome_overrules_the_probabilities(apply):
 def test_a_band_includes_its_upper_bound(apply, bands):
     labels, bounds = list(bands), [float(bound) for bound in bands.values()][:-1]
     inputs = bounds + [bound + 0.01 for bound in bounds] + [None]
-    assert apply(stays.band(F.col("x"), bands), "double", inputs) == labels[:-1] + labels[1:] + ["Unknown"]
+    assert apply(
+        stays.band(F.col("x"), bands), "double", inputs
+    ) == labels[:-1] + labels[1:] + ["Unknown"]
 
 
 def test_kinds_of_party(spark):
@@ -162,7 +176,11 @@ def test_tags_are_ordered_by_their_first_matching_keyword(apply):
 
 def test_a_rule_that_says_missing_differs_from_having_no_rule(apply):
     rules = CategoryRules(
-        [("x", "bb", "B&B", 0, "meals"), ("x", "-", None, 1, None), ("x", "missing", "gap", 1, None)]
+        [
+            ("x", "bb", "B&B", 0, "meals"),
+            ("x", "-", None, 1, None),
+            ("x", "missing", "gap", 1, None),
+        ]
     )
     spellings = [" BB", "-", "Other", None]
     assert apply(rules.label("x"), "string", spellings) == ["B&B", None, "other", None]

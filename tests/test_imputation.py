@@ -27,15 +27,21 @@ def test_chained_estimates_match_refitting_on_the_rows_themselves(spark, awkward
         fit = np.linalg.lstsq(inputs[seen], current[name][seen])[0]
         current.loc[gaps[name], name] = inputs[gaps[name]] @ fit
 
-    filled = {row[:2]: row[2] for row in values(imputation.impute_numeric_chained(spark, awkward_dir))}
+    filled = {
+        row[:2]: row[2] for row in values(imputation.impute_numeric_chained(spark, awkward_dir))
+    }
     assert filled == pytest.approx(current[gaps].stack().to_dict(), rel=1e-3, abs=1e-3)
 
 
 def test_a_saved_imputer_fills_gaps_that_it_never_saw(spark, store):
     history = [{"adults": n, "adr": 50.0 * n + 20, "babies": 0} for n in range(1, 6)]
     ChainedImputer.fit(bookings(spark, history)).save(store)
-    new = bookings(spark, [{"adults": -9, "adr": math.inf}, {"adults": 1, "adr": -3.0, "babies": 2}])
-    filled = values(ChainedImputer.load(store).transform(new), "row_id", "adr", "babies", "lead_time")
+    new = bookings(
+        spark, [{"adults": -9, "adr": math.inf}, {"adults": 1, "adr": -3.0, "babies": 2}]
+    )
+    filled = values(
+        ChainedImputer.load(store).transform(new), "row_id", "adr", "babies", "lead_time"
+    )
     assert filled == [(1, pytest.approx(470), pytest.approx(0), None), (2, 3.0, 2.0, None)]
 
 
@@ -53,16 +59,27 @@ def test_unrated_bookings_get_the_rating_that_their_comment_usually_has(spark, m
             predicted[text].append(row.final_rating)
 
     assert all(len(set(ratings)) == 1 for ratings in predicted.values())
-    usual = {text: counts.most_common(1)[0] for text, counts in given.items() if counts.total() >= 10}
-    clear = {text: rating for text, (rating, n) in usual.items() if 3 * n >= 2 * given[text].total()}
-    assert np.mean([said == rating for text, rating in clear.items() for said in predicted[text]]) >= 0.9
-
-    again = CommentRatingModel.load(store.child("comment_rating")).fill(Tables(spark, medium_dir).bookings)
-    assert dict(values(again, "row_id", "final_rating")) == {n: r.final_rating for n, r in filled.items()}
+    usual = {
+        text: counts.most_common(1)[0] for text, counts in given.items() if counts.total() >= 10
+    }
+    clear = {
+        text: rating for text, (rating, n) in usual.items() if 3 * n >= 2 * given[text].total()
+    }
+    agreeing = [said == rating for text, rating in clear.items() for said in predicted[text]]
+    assert np.mean(agreeing) >= 0.9
+
+    again = CommentRatingModel.load(store.child("comment_rating")).fill(
+        Tables(spark, medium_dir).bookings
+    )
+    assert dict(values(again, "row_id", "final_rating")) == {
+        n: r.final_rating for n, r in filled.items()
+    }
 
 
 @pytest.mark.parametrize(("rating", "final"), [(99, None), (-4, 4)])
-def test_filling_with_no_rating_or_a_single_one_to_learn_from(spark, make_dir, caplog, rating, final):
+def test_filling_with_no_rating_or_a_single_one_to_learn_from(
+    spark, make_dir, caplog, rating, final
+):
     data_dir = make_dir(bookings=numbered([{"rating": rating}, {"comments": "fine stay"}]))
     assert values(imputation.fill_missing_ratings(spark, data_dir), "final_rating") == [final] * 2
     assert ("no valid rating" in caplog.text) == (final is None)

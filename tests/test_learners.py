@@ -14,7 +14,9 @@ from tests.support import frame, values
 def examples(spark, points: np.ndarray, labels: np.ndarray):
     rows = list(zip(range(len(labels)), points.tolist(), labels.tolist(), strict=True))
     table = frame(spark, "row_id int, point array<double>, label int", rows)
-    return stage(table.selectExpr("*", "1D AS weight").withColumn("features", array_to_vector("point")))
+    return stage(
+        table.selectExpr("*", "1D AS weight").withColumn("features", array_to_vector("point"))
+    )
 
 
 def column(result, name: str) -> np.ndarray:
@@ -22,7 +24,9 @@ def column(result, name: str) -> np.ndarray:
 
 
 @pytest.mark.parametrize("kind", LEARNERS)
-def test_a_rare_class_is_learned_an_unseen_one_gets_zero_and_saving_changes_nothing(spark, store, kind):
+def test_a_rare_class_is_learned_an_unseen_one_gets_zero_and_saving_changes_nothing(
+    spark, store, kind
+):
     labels = np.repeat([0, 1, 3], [500, 400, 60])
     points = 3 * np.eye(4)[labels] + np.random.default_rng(2).normal(size=(len(labels), 4))
     rows = examples(spark, points, labels)
@@ -61,7 +65,10 @@ def test_every_split_is_the_best_one_for_its_rows(grown):
     points, (slopes, _), _, shape, leaves = grown
 
     def gain(rows: np.ndarray, right: np.ndarray) -> float:
-        return sum(slopes[side].sum() ** 2 / (side.sum() + trees.L2) for side in (rows & right, rows & ~right))
+        return sum(
+            slopes[side].sum() ** 2 / (side.sum() + trees.L2)
+            for side in (rows & right, rows & ~right)
+        )
 
     for place in np.flatnonzero(np.isfinite(shape.thresholds)):
         level = int(place + 1).bit_length() - 1

@@ -44,7 +44,9 @@ LONG = database("""
     SELECT i AS lead_time, 'guest' || i AS client_email FROM n""")
 FILES = {
     "a.db": MERGED,
-    "b.db": database("CREATE TABLE t (booking_id, lead_time); INSERT INTO t VALUES (8, 7.5), (9, 1)"),
+    "b.db": database(
+        "CREATE TABLE t (booking_id, lead_time); INSERT INTO t VALUES (8, 7.5), (9, 1)"
+    ),
     "keyless.db": database("CREATE TABLE a (client_email); CREATE TABLE b (guest VARCHAR(9))"),
     "bare.db": database(""),
     "null.db": None,
@@ -88,13 +90,18 @@ def test_ingestion_merges_stacks_and_deduplicates(spark, files_dir, store, reque
         ("a.db", 5, "a", None, 5, None, 4.5, "first", None),
         ("b.db", 9, None, None, 1, None, None, None, None),
     ]
-    assert {"country_x", "country_y", "Odd.Name", "HOTEL_"} < set(store.read("ingested_bookings").columns)
+    assert {"country_x", "country_y", "Odd.Name", "HOTEL_"} < set(
+        store.read("ingested_bookings").columns
+    )
     assert dict(values(store.read("reports/rejected_files"))) == {
         "keyless.db": "no_key",
         "bare.db": "no_tables",
         **dict.fromkeys(["null.db", "empty.db", "text.db", "torn.db"], "unreadable"),
     }
-    assert store.read_record("reports/ingested_rows") == {"before_deduplication": 12, "after_deduplication": 6}
+    assert store.read_record("reports/ingested_rows") == {
+        "before_deduplication": 12,
+        "after_deduplication": 6,
+    }
 
 
 def test_ingestion_of_the_sample_matches_merging_in_pandas(spark, medium_dir):
@@ -122,7 +129,9 @@ def _tables_in_pandas(content: bytes | None) -> list[pd.DataFrame]:
     with closing(sqlite3.connect(":memory:")) as connection:
         try:
             connection.deserialize(content or b"no database")
-            names = connection.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall()
+            names = connection.execute(
+                "SELECT name FROM sqlite_master WHERE type = 'table'"
+            ).fetchall()
         except sqlite3.DatabaseError:
             return []
         return [
@@ -151,7 +160,9 @@ def test_folders_of_files_are_imported_from_the_command_line(spark, tmp_path):
     folders = {"data-dir": "data", "training-dir": "old", "prediction-dir": "new"}
     cli.main(["import_database_folders", *[f"--{o}={tmp_path / f}" for o, f in folders.items()]])
     tables = Tables(spark, tmp_path / "data")
-    assert values(tables.bookings, "row_id", "booking_id", "country", "rating", "source_db")[1:3] == [
+    assert values(
+        tables.bookings, "row_id", "booking_id", "country", "rating", "source_db"
+    )[1:3] == [
         (2, 2, "sgp", None, "a b.db"),
         (3, 3, "sgp", -2, "a b.db"),
     ]
@@ -162,7 +173,9 @@ def test_folders_of_files_are_imported_from_the_command_line(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "out")), "client_email") == ["a"]
 
 
-def test_training_bookings_are_read_back_until_the_newest_file_changes(spark, small_dir, make_dir, store):
+def test_training_bookings_are_read_back_until_the_newest_file_changes(
+    spark, small_dir, make_dir, store
+):
     loaded = values(loading.load_training_bookings(spark, small_dir, store.root))
     emptied = {"bookings": [], "guest_profiles": []}
     assert values(loading.load_training_bookings(spark, make_dir(**emptied), store.root)) == loaded
@@ -190,7 +203,8 @@ def test_folders_without_databases_give_empty_results(spark, make_dir, caplog):
 
 def test_one_prediction_file_can_be_loaded_by_name(spark, medium_dir):
     name = loading.load_prediction_files(spark, medium_dir).first().source_db
-    assert set(values(loading.load_prediction_files(spark, medium_dir, name), "source_db")) == {name}
+    loaded = loading.load_prediction_files(spark, medium_dir, name)
+    assert set(values(loaded, "source_db")) == {name}
 
 
 @pytest.mark.parametrize(
@@ -217,7 +231,9 @@ def test_reasons_to_retrain(spark, make_dir, last_run, reason):
 
 def test_a_second_check_finds_every_file_unchanged(spark, small_dir, make_dir, store):
     runs = read_rows(small_dir, "training_runs")
-    misdated = [run | {"db_timestamp": None, "trained_time": NOON.replace(year=2200)} for run in runs]
+    misdated = [
+        run | {"db_timestamp": None, "trained_time": NOON.replace(year=2200)} for run in runs
+    ]
     data_dir = make_dir(training_runs=misdated)
     first = values(loading.detect_changed_files(spark, data_dir, store.root), "file_state")
     second = values(loading.detect_changed_files(spark, data_dir, store.root), "file_state")

@@ -59,7 +59,9 @@ def test_lookup_broadcasts_only_what_passes_the_size_check(spark, request):
 
 def test_merging_three_tables_suffixes_shared_columns(spark):
     tables = {
-        "stays": frame(spark, "s int, key string, note string", [(1, "a", "stay"), (2, None, "anon")]),
+        "stays": frame(
+            spark, "s int, key string, note string", [(1, "a", "stay"), (2, None, "anon")]
+        ),
         "reviews": frame(spark, "r int, key string", [(3, "b"), (4, None)]),
         "members": frame(spark, "m int, key string, note string", [(5, "b", "member")]),
     }
@@ -96,7 +98,12 @@ def test_deduplication_aggregates_before_it_shuffles(spark, small_dir):
 def test_top_rows_are_limited_before_the_shuffle(spark):
     rows = spark.range(1000).selectExpr("id", "id % 2 AS kind")
     top = ranking.top_rows(rows, [F.desc("id")], 2, "place", per=["kind"])
-    assert values(top, "kind", "place", "id") == [(0, 1, 998), (0, 2, 996), (1, 1, 999), (1, 2, 997)]
+    assert values(top, "kind", "place", "id") == [
+        (0, 1, 998),
+        (0, 2, 996),
+        (1, 1, 999),
+        (1, 2, 997),
+    ]
     assert "Partial" in plan_of(top)
 
 
@@ -117,7 +124,9 @@ def test_order_statistics_match_sorting(spark):
     def ranks(total: int) -> list[int]:
         return [1, total // 3, total // 2, total]
 
-    found = ranking.order_statistics(frame(spark, "group string, value double, weight int", rows), 0.0, 1.0, ranks)
+    found = ranking.order_statistics(
+        frame(spark, "group string, value double, weight int", rows), 0.0, 1.0, ranks
+    )
     for group in "ab":
         ordered = sorted(v for own, v, weight in rows if own == group for _ in range(weight))
         assert found[group] == [ordered[rank - 1] for rank in ranks(len(ordered))]
@@ -143,7 +152,8 @@ def test_learned_codes_decode_to_the_labels(spark, awkward_dir, rules, store, re
     if large:
         request.getfixturevalue("as_if_large")
     fields = CODED_FIELDS[:2]
-    labelled = coding.with_labels(Tables(spark, awkward_dir).bookings, rules).select("row_id", *fields)
+    raw = Tables(spark, awkward_dir).bookings
+    labelled = coding.with_labels(raw, rules).select("row_id", *fields)
     codes = store.write("codes", coding.learn_codes(labelled, fields))
     coded = coding.apply_codes(labelled, codes, fields)
     assert dict(coded.dtypes)["hotel"] == "int"
