@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.text import decimal_text
+
 TOPIC_PREFIX = "comment_topic_"
 
 
@@ -16,12 +18,21 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
         raise ValueError(f"Table {table!r} lacks the columns {', '.join(absent)}")
 
 
-def with_defaults(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add each absent column as nulls of its type. ``comment`` is accepted for ``comments``."""
+def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give a frame all the expected columns, keeping any others.
+
+    An absent column becomes nulls of its type, a number column that came as text is read as plain
+    decimals, and ``comment`` is accepted for ``comments``.
+    """
     if "comments" in types and "comments" not in frame.columns:
         frame = frame.withColumnRenamed("comment", "comments")
-    absent = {n: F.lit(None).cast(kind) for n, kind in types.items() if n not in frame.columns}
-    return frame.withColumns(absent) if absent else frame
+    found, changed = dict(frame.dtypes), {}
+    for name, kind in types.items():
+        if name not in found:
+            changed[name] = F.lit(None).cast(kind)
+        elif found[name] == "string" and kind in ("int", "bigint", "double"):
+            changed[name] = decimal_text(name).try_cast("double")
+    return frame.withColumns(changed) if changed else frame
 
 
 def drop_stale_columns(frame: DataFrame) -> DataFrame:

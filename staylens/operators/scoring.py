@@ -9,7 +9,7 @@ from staylens.functions.numbers import all_finite, argmax, clamp, finite, softma
 from staylens.functions.statuses import outcome, standard_status
 from staylens.functions.text import decimal_text, folded, or_empty, trimmed
 from staylens.operators.categories import FORM_BLANKS
-from staylens.operators.columns import with_defaults
+from staylens.operators.columns import conform
 from staylens.operators.dedup import delivered_once
 from staylens.schema import CATEGORIES, RATINGS, REQUEST_TYPES
 from staylens.sources.rules import CategoryRules
@@ -19,7 +19,7 @@ NOT_GIVEN = "unknown"
 
 def prepare_requests(requests: DataFrame) -> DataFrame:
     """One complete row per request: defaults for gaps, one spelling per status, a matching flag."""
-    requests = with_defaults(delivered_once(requests, "request_id"), REQUEST_TYPES)
+    requests = conform(delivered_once(requests, "request_id"), REQUEST_TYPES)
     blanks = F.lit(list(FORM_BLANKS))
 
     def given(name: str) -> Column:

@@ -90,7 +90,7 @@ def embed_comments(
         .distinct()
         .where("comment_clean != ''")
         .join(stored, "comment_clean", "left_anti")
-        .repartition(task_count(spark), "comment_clean")
+        .repartition(task_count(spark), F.xxhash64("comment_clean"))
     )
     table.upsert(encoder.transform(unseen).withColumn("encoder", F.lit(encoder.name)))
     return table.read().where(F.col("encoder") != SUPPLIED)

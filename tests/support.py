@@ -70,6 +70,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(result: DataFrame, key: str = "row_id") -> dict:
     """A result's rows under their key, which must be unique."""
     rows = result.collect()

@@ -1,12 +1,13 @@
 """Every job that has a plain SQL statement must return exactly that statement's rows."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from staylens.cli import jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 JOBS = jobs()
 
@@ -20,6 +21,7 @@ def statement_of(name: str) -> str | None:
 def test_job_matches_its_sql(spark, awkward_dir, name):
     result = JOBS[name](spark, awkward_dir)
     assert_same_rows(result.toArrow(), run_sql(statement_of(name), awkward_dir))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -9,22 +9,18 @@ from pyspark.sql import functions as F
 
 from staylens.operators import coding, joins, ranking, sampling
 from staylens.operators.categories import form_options, with_revenue
-from staylens.operators.columns import drop_stale_columns, with_defaults
+from staylens.operators.columns import conform, drop_stale_columns
 from staylens.operators.dedup import distinct_stays, keep_first
 from staylens.operators.profiling import density_curves, missingness_tests
 from staylens.operators.scoring import prepare_requests
 from staylens.schema import CODED_FIELDS
 from staylens.sources.tables import Tables
-from tests.support import assert_same_rows, bookings, frame, values
+from tests.support import assert_same_rows, bookings, frame, plan_of, values
 
 LEFT = list(enumerate(["hot"] * 60 + ["both"] * 4 + [None] * 9 + ["left"] * 20 + ["one"]))
 RIGHT = list(enumerate(["hot"] * 2 + ["both"] * 30 + [None] * 3 + ["right"] * 20 + ["one"]))
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("how", "match_nulls"), product(["inner", "left", "full"], [True, False]))
 def test_salted_join_equals_the_plain_join(spark, how, match_nulls):
@@ -198,7 +194,12 @@ def test_absent_request_columns_count_as_null(spark):
     assert values(prepared, *shown) == [("", "unknown", "unknown", 0.0, "")]
 
 
-def test_column_hygiene(spark):
-    rows = spark.range(1).selectExpr("1 AS a", "2 AS comment_topic_0", "3 AS a", "'hi' AS comment")
-    tidy = with_defaults(drop_stale_columns(rows), {"comments": "string", "adr": "double"})
-    assert tidy.first().asDict() == {"a": 1, "comments": "hi", "adr": None}
+def test_stale_and_repeated_columns_are_dropped(spark):
+    rows = spark.range(1).selectExpr("1 AS a", "2 AS comment_topic_0", "3 AS a")
+    assert drop_stale_columns(rows).first().asDict() == {"a": 1}
+
+
+def test_drifted_columns_are_renamed_added_and_read_as_numbers(spark):
+    rows = frame(spark, "comment string, adr string, adults string", [("hi", " -9.5", "two")])
+    types = {"comments": "string", "adr": "double", "adults": "bigint", "babies": "bigint"}
+    assert values(conform(rows, types), *types) == [("hi", -9.5, None, None)]
