@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ONE_TASK_BYTES = 64 * 2**20
+ONE_TASK_BYTES = 16 * 2**20
 WORTH_SPREADING_BYTES = 256 * 2**10
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -44,4 +44,4 @@ def spread(frame: DataFrame, row_key: str = "row_id") -> DataFrame:
 def tasks_for(spark: SparkSession, rows: float, fewest: int, most: int) -> int:
     """Enough tasks to keep the cluster busy, with between ``fewest`` and ``most`` rows in each."""
     one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))
-    return max(one_per_core, math.ceil(rows / most))
+    return max(one_per_core, math.ceil(rows / most), 1)

@@ -15,10 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression takes longer than running a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams remember every row id that they have seen, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 # The JVM never compiles a longer method than this to machine code. Spark's default lets the code
 # for a wide projection exceed it, which then runs several times slower.
