@@ -35,13 +35,13 @@ STAGES_PER_SCAN = 16
 
 BLOCK_ROWS = 20_000
 ROWS_PER_TASK = (1_000, 1_000_000)
+SUMS_PER_TASK = 64
 
 
 class _Block(NamedTuple):
     """Some training rows. ``truth`` and ``scores`` are laid out by (class, row)."""
 
     inputs: SparseRows
-    candidates: trees.Candidates
     truth: np.ndarray
     weights: np.ndarray
     scores: np.ndarray
@@ -73,16 +73,13 @@ class BoostedTrees:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         fitted, values = [], ()
-        for scan, done in enumerate(range(0, stages, STAGES_PER_SCAN)):
-            shapes = _proposals(blocks, values, min(STAGES_PER_SCAN, stages - done), scan, rows)
-            measured = blocks.map(partial(_measure, settled=values, shapes=shapes))
-            measured.persist(StorageLevel.MEMORY_AND_DISK)
-            sums = measured.map(lambda block: block.sums)
-            values = _newton_step(sums.treeReduce(np.add, depth=math.ceil(math.log(count + 1, 64))))
-            fitted.append((*shapes, values))
+        try:
+            for scan, done in enumerate(range(0, stages, STAGES_PER_SCAN)):
+                shapes = _proposals(blocks, values, min(STAGES_PER_SCAN, stages - done), scan, rows)
+                blocks, values = _settle(blocks, values, shapes)
+                fitted.append((*shapes, values))
+        finally:
             blocks.unpersist()
-            blocks = measured
-        blocks.unpersist()
         return cls(*map(np.concatenate, zip(*fitted, strict=True)))
 
     def with_scores(self, rows: DataFrame, features: str, output: str) -> DataFrame:
@@ -123,6 +120,16 @@ def _proposals(blocks: RDD, settled: np.ndarray, stages: int, scan: int, rows: i
     return trees.Shapes(*map(np.array, zip(*by_stage, strict=True)))
 
 
+def _settle(blocks: RDD, settled: np.ndarray, shapes: trees.Shapes) -> tuple[RDD, np.ndarray]:
+    """Scan all rows for the leaf values of new shapes. The updated blocks take over the cache."""
+    measured = blocks.map(partial(_measure, settled=settled, shapes=shapes))
+    measured.persist(StorageLevel.MEMORY_AND_DISK)
+    levels = math.ceil(math.log(blocks.getNumPartitions() + 1, SUMS_PER_TASK))
+    sums = measured.map(lambda block: block.sums).treeReduce(np.add, levels)
+    blocks.unpersist()
+    return measured, _newton_step(sums)
+
+
 def _build_blocks(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
     """Gather a task's batches into blocks of about ``BLOCK_ROWS`` rows."""
     for rows in batches:
@@ -130,17 +137,17 @@ def _build_blocks(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[p
             rows = pa.concat_batches([rows, more])
         inputs = trees.signed_parts(SparseRows.from_arrow(rows["entries"]))
         truth = np.arange(classes)[:, None] == rows["label"].to_numpy()
-        weights, scores = rows["weight"].to_numpy(), np.zeros(truth.shape)
-        block = _Block(inputs, trees.split_candidates(inputs), truth, weights, scores)
+        block = _Block(inputs, truth, rows["weight"].to_numpy(), np.zeros(truth.shape))
         yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
 
 def _propose(block: _Block, settled: np.ndarray, stages: int) -> list[trees.Shapes]:
     """Boost a few stages on this block alone and keep only the shapes."""
+    candidates = trees.split_candidates(block.inputs)
     scores, proposed = _advanced(block.scores, block.leaves, settled), []
     for _ in range(stages):
         derivatives = _derivatives(block, scores)
-        grown = [trees.grow(block.candidates, of_class) for of_class in derivatives.swapaxes(0, 1)]
+        grown = [trees.grow(candidates, of_class) for of_class in derivatives.swapaxes(0, 1)]
         shapes, leaves = zip(*grown, strict=True)
         proposed.append(trees.Shapes(*map(np.array, zip(*shapes, strict=True))))
         scores = _advanced(scores, [leaves], [_newton_step(_leaf_sums(leaves, derivatives))])

@@ -57,7 +57,9 @@ def signed_parts(vectors: SparseRows) -> SparseRows:
 def split_candidates(block: SparseRows) -> Candidates:
     """Cut each feature that is frequent enough to fill a leaf into bins of similar row counts."""
     frequent = np.flatnonzero(np.bincount(block.columns)[block.columns] >= MIN_LEAF_ROWS)
-    order = frequent[np.lexsort((block.values[frequent], block.columns[frequent]))]
+    # Positive floats sort like their bits, so one integer key orders by feature and then by value.
+    keys = block.columns.astype(np.int64) << 32 | block.values.view(np.int32)
+    order = frequent[np.argsort(keys[frequent])]
     features, values = block.columns[order], block.values[order]
     new_feature = np.diff(features, prepend=-1) != 0
     new_value = new_feature | (np.diff(values, prepend=0) != 0)
@@ -67,15 +69,15 @@ def split_candidates(block: SparseRows) -> Candidates:
     opens = new_feature | (np.diff(quantile, prepend=0) != 0)
     # A feature's first split only asks whether the row has the feature at all.
     thresholds = np.where(new_feature, np.finfo(np.float32).tiny, values)[opens]
-    bins = np.cumsum(opens, dtype=np.int32) - 1
     rows, features = block.rows[order], features[opens]
-    by_row = np.argsort(rows, kind="stable")
+    bin_of_entry = np.empty(len(block.rows), np.intp)
+    bin_of_entry[order] = np.cumsum(opens) - 1
     return Candidates(
         features,
         thresholds,
         np.searchsorted(features, features, side="right"),
-        bins[by_row],
-        np.searchsorted(rows[by_row], np.arange(block.height + 1)),
+        bin_of_entry[frequent],
+        np.searchsorted(block.rows[frequent], np.arange(block.height + 1)),
         rows,
         np.append(np.flatnonzero(opens), len(rows)),
     )
