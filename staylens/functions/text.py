@@ -24,8 +24,9 @@ SEPARATOR = r"\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 def trimmed(name: str) -> Column:
     """A column's text without Unicode white space at either end."""
     text = f"string({quoted(name)})"
+    last_byte = f"substr(binary({text}), -1)"
     # Trimming a set of characters is slow, and nearly every value has visible ASCII at both ends.
-    tidy = f"{text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    tidy = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
     return F.expr(f"if({tidy}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 

@@ -33,7 +33,7 @@ class Logistic:
     def fit(cls, examples: DataFrame, classes: int, rows: int) -> "Logistic":
         """Learn from ``features``, ``label`` and ``weight``."""
         learner = LogisticRegression(family="multinomial", probabilityCol="", **_settings(rows))
-        return cls(learner.fit(_sized(examples, rows)))
+        return cls(_fit(learner, examples, rows))
 
     def with_scores(self, rows: DataFrame, features: str, output: str) -> DataFrame:
         """Add each class's logit."""
@@ -65,7 +65,7 @@ class OneAgainstRestSvm:
 
         def fit_one(label: int) -> LinearSVCModel:
             two_classes = examples.withColumn("label", (F.col("label") == label).cast("int"))
-            return LinearSVC(**_settings(rows)).fit(_sized(two_classes, rows / classes))
+            return _fit(LinearSVC(**_settings(rows)), two_classes, rows / classes)
 
         fits = [partial(fit_one, label) for label in range(classes)]
         return cls(concurrently(examples.sparkSession, *fits))
@@ -108,9 +108,16 @@ def _settings(rows: int) -> dict:
     }
 
 
-def _sized(examples: DataFrame, rows: float) -> DataFrame:
-    """Every task returns a whole gradient in every iteration, so each should have enough rows."""
-    return examples.coalesce(tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK))
+def _fit(
+    learner: LogisticRegression | LinearSVC, examples: DataFrame, rows: float
+) -> LogisticRegressionModel | LinearSVCModel:
+    spark = examples.sparkSession
+    # Every task returns a whole gradient in every iteration, so each should have enough rows.
+    model = learner.fit(examples.coalesce(tasks_for(spark, rows, *ROWS_PER_TASK)))
+    # The training summary holds the session. Once that has seen an Observation, Spark 4.1 can no
+    # longer send it, and with it the model, to the tasks.
+    model._java_obj.setSummary(getattr(spark._jvm, "scala.Option").empty())
+    return model
 
 
 def _with_margins(

@@ -49,15 +49,15 @@ def ingest_database_files(
     )
 
 
-def ingest(files: DataFrame, store: Store) -> DataFrame:
-    """Merge each file's tables on the client's address, stack the files and drop repeated stays.
+def ingest(files: DataFrame, store: Store, join_key: str = sqlite_files.JOIN_KEY) -> DataFrame:
+    """Merge each file's tables on the join key, stack the files and drop repeated stays.
 
     Replaces the table ``ingested_bookings``, which has every column found in any file. A bad file
     does not stop the job: it is listed with its reason in the report ``rejected_files``.
     """
-    unpacked = stage(sqlite_files.unpack(_database_files(files)))
+    unpacked = stage(sqlite_files.unpack(_database_files(files), join_key))
     rejected = store.report("rejected_files", ingestion.rejected_files(unpacked))
-    stays = ingestion.first_of_each_stay(ingestion.merge_file_tables(unpacked, rejected))
+    stays = ingestion.first_of_each_stay(ingestion.merge_file_tables(unpacked, rejected, join_key))
     names = ingestion.column_names(unpacked, rejected)
     table = store.write("ingested_bookings", ingestion.as_columns(stays, names))
     before, after = table.agg(total("copies"), F.count("*")).first()

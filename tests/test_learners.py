@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from staylens.models import boosting, trees
 from staylens.models.classifier import LEARNERS, Classifier
@@ -40,6 +42,13 @@ def test_a_rare_class_is_learned_an_unseen_one_gets_zero_and_saving_changes_noth
     assert np.allclose(column(Classifier.load(store).transform(rows), "probabilities"), chances)
 
 
+def test_a_linear_model_can_be_applied_in_a_session_that_observes_metrics(spark):
+    rows = examples(spark, np.eye(2), np.arange(2))
+    rows.observe(Observation(), F.count("*")).collect()
+    model = Classifier.fit("logistic", rows, "features", "label", range(2))
+    assert column(model.transform(rows), "probabilities").argmax(axis=1).tolist() == [0, 1]
+
+
 def test_boosting_over_several_blocks_learns_what_no_line_separates(spark):
     points = np.random.default_rng(4).uniform(-1, 1, size=(8000, 3))
     labels = (np.abs(points[:, :2]) > 0.5).sum(axis=1)
