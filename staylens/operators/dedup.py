@@ -18,16 +18,19 @@ def keep_first(
     keys: Sequence[str],
     order: ColumnOrName = "row_id",
     columns: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The row with the smallest ``order`` of each group, and the group's size as ``copies``.
 
     Nulls are equal to each other. Naming the wanted ``columns`` keeps the rest out of the shuffle.
+    ``weight`` may name a column that says how many rows a row already stands for.
     """
     columns = list(columns or frame.columns)
     carried = [quoted(name) for name in columns if name not in keys]
     # Spark sorts for this aggregate, and a leading hash settles nearly every comparison at once.
     groups = frame.groupBy(F.xxhash64(*map(quoted, keys)), *map(quoted, keys)).agg(
-        F.min_by(F.struct(*carried), order).alias("_first"), F.count("*").alias("copies")
+        F.min_by(F.struct(*carried), order).alias("_first"),
+        (F.sum(weight) if weight else F.count("*")).alias("copies"),
     )
     picked = [quoted(name) if name in keys else f"_first.{quoted(name)}" for name in columns]
     return groups.selectExpr(*picked, "copies")

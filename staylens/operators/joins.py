@@ -84,27 +84,20 @@ def merge_tables(
     """Full-outer-merge named tables in order. Other shared columns get the suffixes _x and _y.
 
     Null matches null and repeated keys multiply; ``merge_fanout`` says beforehand by how much.
-    ``row_keys`` names the column that tells each table's rows apart.
+    ``row_keys`` names for each table a column of its own that tells its rows apart.
     """
     for name, table in tables.items():
         require_columns(table, keys, name)
-    merged = None
-    for name, table in tables.items():
-        table = table.withColumn("_next_id", F.xxhash64(row_keys[name]))
-        if merged is None:
-            merged = table.withColumnRenamed("_next_id", "_id")
-            continue
+    (first, merged), *others = tables.items()
+    ids = [row_keys[first]]
+    for name, table in others:
         shared = set(merged.columns) & set(table.columns) - set(keys)
-        merged = balanced_join(
-            merged.withColumnsRenamed({column: f"{column}_x" for column in shared}),
-            table.withColumnsRenamed({column: f"{column}_y" for column in shared}),
-            keys,
-            "full",
-            "_id",
-            "_next_id",
-            match_nulls=True,
+        left = merged.withColumn("_id", F.xxhash64(*ids)).withColumnsRenamed(
+            {column: f"{column}_x" for column in shared}
         )
-        merged = merged.withColumn("_id", F.xxhash64("_id", "_next_id")).drop("_next_id")
+        right = table.withColumnsRenamed({column: f"{column}_y" for column in shared})
+        merged = balanced_join(left, right, keys, "full", "_id", row_keys[name], match_nulls=True)
+        ids.append(row_keys[name])
     return merged.drop("_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ONE_TASK_BYTES = 16 * 2**20
-WORTH_SPREADING_BYTES = 256 * 2**10
+SPREAD_BYTES_PER_TASK = 64 * 2**10
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
@@ -35,10 +35,11 @@ def spread(frame: DataFrame, row_key: str = "row_id") -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = max(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
-    if WORTH_SPREADING_BYTES < size < cores * SMALLEST_SPLIT_BYTES:
-        # Spark would drop a shuffle on the bare key right after an aggregation by that key.
-        return frame.repartition(cores, F.xxhash64(row_key))
-    return frame
+    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
+        return frame
+    # Spark would drop a shuffle on the bare key right after an aggregation by that key.
+    return frame.repartition(tasks, F.xxhash64(row_key))
 
 
 def tasks_for(spark: SparkSession, rows: float, fewest: int, most: int) -> int:

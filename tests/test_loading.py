@@ -149,6 +149,16 @@ def test_a_large_file_is_unpacked_in_pieces_and_damage_in_one_rejects_it(spark):
     assert values(found) == [("a.db", n, f"guest{n}") for n in range(5000)]
 
 
+def test_a_client_with_many_stays_and_reviews_is_not_multiplied_out(spark, store):
+    many = "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 30000)"
+    content = database(f"""
+        CREATE TABLE reviews AS {many} SELECT 'a' AS client_email, i AS rating FROM n;
+        CREATE TABLE stays AS {many} SELECT 'a' AS client_email, i AS lead_time FROM n""")
+    files = frame(spark, "file_name string, file_bytes binary", [("a.db", content)])
+    assert values(loading.ingest(files, store).groupBy("rating").count()) == [(1.0, 30_000)]
+    assert store.read_record("reports/ingested_rows")["before_deduplication"] == 30_000**2
+
+
 def test_folders_of_files_are_imported_from_the_command_line(spark, tmp_path):
     for folder in ("old", "new"):
         (tmp_path / folder).mkdir()
