@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from staylens.models import trees
 from staylens.models.sparse import SparseRows, entries, to_arrays
-from staylens.operators.sizing import tasks_for
+from staylens.operators.sizing import in_fixed_order, tasks_for
 from staylens.sources.store import Store
 
 STAGES = 300
@@ -65,8 +65,7 @@ class BoostedTrees:
         """Minimise the softmax loss on ``row_id``, ``features``, ``label`` and ``weight``."""
         count = tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK)
         blocks = (
-            examples.repartition(count, "row_id")
-            .sortWithinPartitions(F.xxhash64("row_id"))
+            in_fixed_order(examples, count)
             .select(entries("features").alias("entries"), "label", "weight")
             .mapInArrow(partial(_build_blocks, classes=classes), "block binary")
             .rdd.map(lambda row: cloudpickle.loads(row.block))

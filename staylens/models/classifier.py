@@ -43,7 +43,8 @@ class Classifier:
     ) -> "Classifier":
         """Learn from the rows whose ``target`` is one of the labels, each class weighing the same.
 
-        ``copies`` may name a column that says how many equal rows a row stands for.
+        Rows need a unique ``row_id``. ``copies`` may name a column that says how many equal rows
+        a row stands for.
         """
         labelled = rows.where(F.col(target).isin(list(labels)))
         times = F.col(copies) if copies else F.lit(1)

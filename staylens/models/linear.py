@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.sizing import tasks_for
+from staylens.operators.sizing import in_fixed_order, tasks_for
 from staylens.session import concurrently
 from staylens.sources import files
 from staylens.sources.store import Store
@@ -31,7 +31,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, examples: DataFrame, classes: int, rows: int) -> "Logistic":
-        """Learn from ``features``, ``label`` and ``weight``."""
+        """Learn from ``row_id``, ``features``, ``label`` and ``weight``."""
         learner = LogisticRegression(family="multinomial", probabilityCol="", **_settings(rows))
         return cls(_fit(learner, examples, rows))
 
@@ -61,7 +61,7 @@ class OneAgainstRestSvm:
 
     @classmethod
     def fit(cls, examples: DataFrame, classes: int, rows: int) -> "OneAgainstRestSvm":
-        """Learn from ``features``, ``label`` and ``weight``, all classes side by side."""
+        """Learn all classes side by side, from the same columns as ``Logistic``."""
 
         def fit_one(label: int) -> LinearSVCModel:
             two_classes = examples.withColumn("label", (F.col("label") == label).cast("int"))
@@ -113,7 +113,7 @@ def _fit(
 ) -> LogisticRegressionModel | LinearSVCModel:
     spark = examples.sparkSession
     # Every task returns a whole gradient in every iteration, so each should have enough rows.
-    model = learner.fit(examples.coalesce(tasks_for(spark, rows, *ROWS_PER_TASK)))
+    model = learner.fit(in_fixed_order(examples, tasks_for(spark, rows, *ROWS_PER_TASK)))
     # The training summary holds the session. Once that has seen an Observation, Spark 4.1 can no
     # longer send it, and with it the model, to the tasks.
     model._java_obj.setSummary(getattr(spark._jvm, "scala.Option").empty())

@@ -46,3 +46,13 @@ def tasks_for(spark: SparkSession, rows: float, fewest: int, most: int) -> int:
     """Enough tasks to keep the cluster busy, with between ``fewest`` and ``most`` rows in each."""
     one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))
     return max(one_per_core, math.ceil(rows / most), 1)
+
+
+def in_fixed_order(frame: DataFrame, tasks: int, row_key: str = "row_id") -> DataFrame:
+    """Deal rows to tasks, and order them there, by a hash of their unique key.
+
+    Iterative fits magnify differences in the order of additions, so they should not inherit the
+    order from however the input happens to be stored.
+    """
+    ticket = F.xxhash64(row_key)
+    return frame.repartition(tasks, ticket).sortWithinPartitions(ticket)

@@ -14,6 +14,7 @@ from staylens.models.preprocessor import NotFittedError, Preprocessor
 from staylens.plans import imputation
 from staylens.plans.cleaning_sql import CLEAN_BOOKINGS, DEDUP_BOOKINGS, ENCODE_CATEGORIES
 from staylens.schema import MEASURES
+from staylens.sources.store import stage
 from staylens.sources.tables import Tables
 from tests.support import assert_same_rows, bookings, by_key, numbered, read_rows, run_sql, values
 
@@ -76,6 +77,16 @@ def test_unrated_bookings_get_the_rating_that_their_comment_usually_has(spark, m
     }
 
 
+@pytest.mark.slow
+def test_the_comment_model_does_not_depend_on_how_the_rows_are_stored(spark, medium_dir):
+    history = Tables(spark, medium_dir).bookings
+    one, other = (
+        values(CommentRatingModel.fit(rows).fill(history), "row_id", "final_rating")
+        for rows in (history, stage(history.repartition(5)))
+    )
+    assert one == other
+
+
 @pytest.mark.parametrize(("rating", "final"), [(99, None), (-4, 4)])
 def test_filling_with_no_rating_or_a_single_one_to_learn_from(
     spark, make_dir, caplog, rating, final
