@@ -27,7 +27,7 @@ UNKNOWN_CLIENT = "Client - unknown"
 def valid_rating(rating: ColumnOrName = "rating") -> Column:
     """The rating without a stray sign, or null if it is missing or off the scale."""
     rating = column(rating)
-    return F.when(rating.between(-6, 6) & (rating % 1 == 0), F.abs(rating).cast("int"))
+    return F.when(rating.isin(*range(-6, 7)), F.abs(rating).cast("int"))
 
 
 def has_level(rating: ColumnOrName, level: str) -> Column:

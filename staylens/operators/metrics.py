@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.core import constant
 from staylens.functions.numbers import share
+from staylens.operators.sizing import in_one_wave
 from staylens.schema import RATINGS
 
 SCORES = ("precision_score", "recall_score", "f1")
@@ -110,7 +111,7 @@ def sketched_roc_areas(cases: DataFrame, per: Sequence[str]) -> DataFrame:
     middles = [(step + 0.5) / SKETCH_QUANTILES for step in range(SKETCH_QUANTILES)]
     quantiles = F.percentile_approx("probability", constant(middles, "array<double>"), 10_000)
     stand_ins = (
-        _one_against_rest(cases, per)
+        _one_against_rest(in_one_wave(cases), per)
         .groupBy(*groups, "positive")
         .agg(F.count("*").alias("cases"), quantiles.alias("levels"))
         .select(*groups, "positive", "cases", F.explode_outer("levels").alias("level"))

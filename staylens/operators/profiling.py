@@ -13,6 +13,7 @@ from staylens.functions.core import constant, quoted, translate
 from staylens.functions.numbers import array_sum, chi_square_tail, magnitude, percent
 from staylens.operators.columns import by_field
 from staylens.operators.ranking import number_rows
+from staylens.operators.sizing import in_one_wave
 from staylens.schema import ATTRIBUTES, STATUSES, number_columns, text_columns
 from staylens.sources.rules import CategoryRules
 
@@ -107,7 +108,7 @@ def sketch_columns(frame: DataFrame) -> DataFrame:
             **(ordered if name in numbers else dict.fromkeys(ordered, "double(NULL)")),
         }
 
-    return _per_column(frame, figures)
+    return _per_column(in_one_wave(frame), figures)
 
 
 def missingness_tests(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.session import task_count
+
 ONE_TASK_BYTES = 16 * 2**20
 SPREAD_BYTES_PER_TASK = 64 * 2**10
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -42,6 +44,14 @@ def spread(frame: DataFrame, row_key: str = "row_id") -> DataFrame:
     return frame.repartition(tasks, F.xxhash64(row_key))
 
 
+def in_one_wave(frame: DataFrame) -> DataFrame:
+    """Use no more tasks than keep the cluster busy, ahead of an aggregation into sketches.
+
+    Every task sends on its own sketches, so merging them then costs the same for any table size.
+    """
+    return frame.coalesce(task_count(frame.sparkSession))
+
+
 def tasks_for(spark: SparkSession, rows: float, fewest: int, most: int) -> int:
     """Enough tasks to keep the cluster busy, with between ``fewest`` and ``most`` rows in each."""
     one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))

@@ -42,7 +42,7 @@ def import_database_folders(
 def _as_bookings(ingested: DataFrame) -> DataFrame:
     """Number ingested rows in load order and give them the columns and types of bookings."""
     rows = number_rows(ingested, ["source_db", "position"], "row_id")
-    rows = rows.withColumn("rating", F.when(F.col("rating") % 1 == 0, F.col("rating")))
+    rows = rows.withColumn("rating", F.when(F.col("rating") == F.rint("rating"), F.col("rating")))
     columns = []
     for name, kind in BOOKING_TYPES.items():
         # Where a later table of the file shares a name, the stay's own value has the suffix.

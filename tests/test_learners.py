@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def test_boosting_over_several_blocks_learns_what_no_line_separates(spark):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_boosting_gives_the_same_trees_when_its_cached_blocks_are_lost(spark, monkeypatch):
+    points = np.random.default_rng(9).normal(size=(2000, 3))
+    rows = examples(spark, points, points.argmax(axis=1))
+    undisturbed = boosting.BoostedTrees.fit(rows, classes=3, rows=2000, stages=40)
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    rebuilt = boosting.BoostedTrees.fit(rows, classes=3, rows=2000, stages=40)
+    assert np.array_equal(rebuilt.values, undisturbed.values)
+
+
 @pytest.fixture
 def grown():
     """Points with few distinct values, noisy derivatives, and the tree grown on them."""
