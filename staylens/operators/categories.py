@@ -79,11 +79,8 @@ def form_options(bookings: DataFrame, rules: CategoryRules) -> DataFrame:
     """The choices of each form field: the values in use, or the rules' labels if there are none."""
     fields = category_columns(rules) | {field: rules.label(field) for field in CODED_FIELDS}
     value = F.col("field_value")
-    in_use = stage(
-        by_field(bookings, fields)
-        .where(~value.isin(*FORM_BLANKS) & ~is_plain_decimal(value))
-        .distinct()
-    )
+    occurring = stage(by_field(bookings, fields).distinct())
+    in_use = occurring.where(~value.isin(*FORM_BLANKS) & ~is_plain_decimal(value))
     labels = {(rule.field_name, rule.clean_label) for field in fields for rule in rules.of(field)}
     listed = [
         {"field_name": field, "field_value": label}

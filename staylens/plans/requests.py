@@ -24,7 +24,7 @@ from staylens.sources.tables import Tables
 def list_form_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values, with captions, that the scoring form should offer for each field."""
     tables = Tables(spark, data_dir)
-    return form_options(tables.bookings, tables.rules)
+    return form_options(spread(tables.bookings), tables.rules)
 
 
 def prepare_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
