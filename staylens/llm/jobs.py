@@ -1,11 +1,16 @@
 """The corpus operators, with their default settings, on the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.llm.decontamination import find_contamination
 from staylens.llm.exact_dedup import find_exact_duplicates
+from staylens.llm.language import fit_languages, identify_languages
 from staylens.llm.mixing import schedule_mixture, tempered_shares
+from staylens.llm.quality import fit_quality, score_quality
+from staylens.llm.secret_scan import SHAPES, find_secrets
 from staylens.llm.simhash import find_near_duplicates
+from staylens.llm.toxicity import fit_toxicity, score_toxicity
 from staylens.sources.tables import Tables
 
 
@@ -29,3 +34,65 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in a mixture that weighs each source by the root of its size."""
     docs = Tables(spark, data_dir).read("documents")
     return schedule_mixture(docs, tempered_shares(docs))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and locate its offending sentences.
+
+    The labels of a third of the documents are ``held_out``, so that the scores can be assessed.
+    """
+    tables, held_out = Tables(spark, data_dir), _in_fold(1, of=3)
+    docs = tables.read("documents")
+    model = fit_toxicity(docs, labels_for("toxic", tables).where(~held_out))
+    return _flagged(score_toxicity(docs, model), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of being good; a fifth of the labels is ``held_out``."""
+    tables, held_out = Tables(spark, data_dir), _in_fold(0, of=5)
+    docs = tables.read("documents")
+    model = fit_quality(docs, labels_for("quality", tables).where(~held_out))
+    return _flagged(score_quality(docs, model), held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the languages of every document; a fifth of the documents is ``held_out``."""
+    docs, held_out = Tables(spark, data_dir).read("documents"), _in_fold(0, of=5)
+    return _flagged(identify_languages(docs, fit_languages(docs.where(~held_out))), held_out)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List and count the secrets of every document, without repeating any of them.
+
+    ``spans`` joins them as kind:start:end. ``base_sha256`` is the digest of those that were found
+    by their shape alone, and so stays the same whatever is assumed about guessing.
+    """
+    found = find_secrets(Tables(spark, data_dir).read("documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def joined(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spans, ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES],
+        F.sha2(joined(of_kinds(*SHAPES)), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+        "secrets",
+    )
+
+
+def labels_for(name: str, tables: Tables) -> DataFrame:
+    """One column of the table ``labels``, as the classifiers take it."""
+    return tables.read("labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % of, F.lit(fold))
+
+
+def _flagged(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.drop("doc_id").columns)
