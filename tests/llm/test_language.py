@@ -24,7 +24,8 @@ from tests.support import by_key, frame, read_rows, values
 def model(spark):
     draw = random.Random(10)
     rows = [(n, prose(draw, 10, lang), lang, None) for n, lang in enumerate([*SYLLABLES] * 20)]
-    return fit_languages(frame(spark, DOCUMENTS, [*rows, (98, None, "dd", ""), (99, "x", None, "")]))
+    rows += [(98, None, "dd", ""), (99, "unlabelled", None, "")]
+    return fit_languages(frame(spark, DOCUMENTS, rows))
 
 
 def test_forward_backward_equals_enumerating_all_paths():
@@ -33,7 +34,8 @@ def test_forward_backward_equals_enumerating_all_paths():
     chances, moves, log_normaliser = np.zeros_like(scores), np.zeros((3, 3)), 0
     for rows in filter(len, np.split(np.arange(len(scores)), np.cumsum(lengths))):
         paths = np.array(list(product(range(3), repeat=len(rows))))
-        weights = np.exp(scores[rows, paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        of_moves = transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        weights = np.exp(scores[rows, paths].sum(axis=1) + of_moves)
         log_normaliser += np.log(weights.sum())
         for path, chance in zip(paths, weights / weights.sum(), strict=True):
             chances[rows, path] += chance

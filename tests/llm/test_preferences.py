@@ -43,11 +43,15 @@ def test_the_shared_turns_are_the_prompt_and_only_answers_are_learned(spark, voc
         "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
         "<|im_start|>user\nTea?<|im_end|>\n"
     )
-    assert row.rejected == "<|im_start|>assistant\nNo<|im_end|>\n<|im_start|>user\nMore?<|im_end|>\n"
-    assert all(decoded(row[f"{name}_ids"]) == row[name] for name in ("prompt", "chosen", "rejected"))
+    assert row.rejected == (
+        "<|im_start|>assistant\nNo<|im_end|>\n<|im_start|>user\nMore?<|im_end|>\n"
+    )
+    for name in ("prompt", "chosen", "rejected"):
+        assert decoded(row[f"{name}_ids"]) == row[name]
     assert decoded(compress(row.chosen_ids, row.chosen_mask)) == "Yes ☕" + "<|im_end|>" * 3
     assert decoded(compress(row.rejected_ids, row.rejected_mask)) == "No<|im_end|>"
-    assert row.chosen_ids.count(len(TOKENS) - 1) == 3 and len(row.chosen_mask) == len(row.chosen_ids)
+    assert row.chosen_ids.count(len(TOKENS) - 1) == 3
+    assert len(row.chosen_mask) == len(row.chosen_ids)
     assert (row.prompt_turns, row.trainable) == (3, True)
 
 
