@@ -1,10 +1,11 @@
 """What a booking's numbers say about the stay: party, length, bands and revenue.
 
-The expressions read the booking columns by name and ignore stray signs, so they work on raw and
-on cleaned rows alike.
+The expressions ``read`` the booking columns by name. By default that ignores stray signs, which
+suits raw and cleaned rows alike; rows whose gaps hold estimates are read as they are, by ``col``.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from staylens.functions.core import first_match
 from staylens.functions.numbers import magnitude
 
+Reader = Callable[[str], Column]
+
 UNKNOWN = "Unknown"
 
 # Each band's label and its inclusive upper bound.
@@ -59,14 +62,21 @@ def band(value: Column, bands: dict[str, float]) -> Column:
     return first_match([(value <= bound, label) for label, bound in bands.items()], UNKNOWN)
 
 
-def total_nights() -> Column:
+def arrival_week() -> Column:
+    """The year and week of arrival as one number, like 202507; 0 if they are not plausible."""
+    year, week = F.col("arrival_date_year"), F.col("arrival_date_week_number")
+    plausible = year.between(1990, 2100) & week.between(1, 53)
+    return F.when(plausible, 100 * year + week).otherwise(0).cast("int")
+
+
+def total_nights(read: Reader = magnitude) -> Column:
     """Weekend nights plus week nights; null if either is."""
-    return F.try_add(magnitude("stays_in_weekend_nights"), magnitude("stays_in_week_nights"))
+    return F.try_add(read("stays_in_weekend_nights"), read("stays_in_week_nights"))
 
 
-def party_columns() -> dict[str, Column]:
+def party_columns(read: Reader = magnitude) -> dict[str, Column]:
     """``total_guests`` and the kind of party, ``guest_group``."""
-    adults, children, babies = (magnitude(name) for name in PARTY_COLUMNS)
+    adults, children, babies = (read(name) for name in PARTY_COLUMNS)
     adults_only = (children == 0) & (babies == 0)
     single = (adults == 1) & adults_only
     couple = (adults == 2) & adults_only
@@ -80,27 +90,25 @@ def party_columns() -> dict[str, Column]:
     }
 
 
-def band_columns() -> dict[str, Column]:
+def band_columns(read: Reader = magnitude) -> dict[str, Column]:
     """The bands of daily rate, earlier cancellations, waiting time and length of stay."""
     return {
-        "adr_group": band(magnitude("adr"), ADR_BANDS),
-        "previous_cancellations_group": band(
-            magnitude("previous_cancellations"), CANCELLATION_BANDS
-        ),
-        "days_in_waiting_list_group": band(magnitude("days_in_waiting_list"), WAITING_BANDS),
-        "total_nights_group": band(total_nights(), NIGHT_BANDS),
+        "adr_group": band(read("adr"), ADR_BANDS),
+        "previous_cancellations_group": band(read("previous_cancellations"), CANCELLATION_BANDS),
+        "days_in_waiting_list_group": band(read("days_in_waiting_list"), WAITING_BANDS),
+        "total_nights_group": band(total_nights(read), NIGHT_BANDS),
     }
 
 
-def revenue_columns() -> dict[str, Column]:
+def revenue_columns(read: Reader = magnitude) -> dict[str, Column]:
     """The stay's revenue and the part of it that the guest's cancellation record puts at risk.
 
     The rate and the amount at risk each go by two names, because reports use both.
     """
-    nights = total_nights()
-    revenue = magnitude("adr") * nights
-    canceled = magnitude("previous_cancellations")
-    earlier = F.try_add(canceled, magnitude("previous_bookings_not_canceled"))
+    nights = total_nights(read)
+    revenue = read("adr") * nights
+    canceled = read("previous_cancellations")
+    earlier = F.try_add(canceled, read("previous_bookings_not_canceled"))
     rate = F.when(earlier == 0, 0.0).otherwise(F.try_divide(canceled, earlier))
     at_risk = revenue * rate
     return {

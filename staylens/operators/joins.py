@@ -18,8 +18,9 @@ from staylens.operators.sizing import can_broadcast
 from staylens.session import task_count
 
 ROWS_PER_SLICE = 10_000
-# Bounds the broadcast list of salted keys. Any further keys are smaller and join the plain way.
-MAX_HOT_KEYS = 2_000
+# Bounds the broadcast list of salted keys. Any further key is smaller than each of those, so it
+# holds less than an eighth of an average task's rows and needs no splitting.
+HOT_KEYS_PER_TASK = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, row_key: str = "row_id") -> DataFrame:
@@ -131,15 +132,15 @@ def _key_counts(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -
 
 def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many joined rows, if any: their slices and which side to split."""
-    most_slices = 4 * task_count(left.sparkSession)
+    tasks = task_count(left.sparkSession)
     found = (
         _key_counts(left, right, keys)
         .where(F.col("joined_rows") > ROWS_PER_SLICE)
         .orderBy(F.desc("joined_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
+        .limit(HOT_KEYS_PER_TASK * tasks)
         .select(
             *[F.col(key).alias(f"_hot_{key}") for key in keys],
-            F.expr(f"least(ceil(joined_rows / {ROWS_PER_SLICE}), {most_slices}) AS _slices"),
+            F.expr(f"least(ceil(joined_rows / {ROWS_PER_SLICE}), {4 * tasks}) AS _slices"),
             F.expr("left_rows >= right_rows AS _split_left"),
         )
         .toArrow()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     shortens a job. The actions inherit the caller's job group and are cancelled with it.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]

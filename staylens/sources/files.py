@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_scratch_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
@@ -28,14 +33,28 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a folder for intermediate results, which goes away when the application ends."""
+    """Make a folder for intermediate results.
+
+    It goes away at the end of the enclosing ``temporary_scratch``, or else of the application.
+    """
     folder = fresh_folder(spark, "scratch")
     system, path = _locate(spark, folder)
     system.mkdirs(path)
-    system.deleteOnExit(path)
+    if owner := _scratch_owner.get():
+        owner.callback(system.delete, path, True)
+    else:
+        system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends; it must save what it needs."""
+    with ExitStack() as owner:
+        owner.callback(_scratch_owner.reset, _scratch_owner.set(owner))
+        yield
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _locate(spark, location)

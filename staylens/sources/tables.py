@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from staylens.session import tune
+from staylens.sources import files
 from staylens.sources.rules import CategoryRules, TagRules
 
 MAX_RULE_ROWS = 20_000
@@ -29,6 +30,10 @@ class Tables:
         """Any table of the folder."""
         return self.spark.read.parquet(self._path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return files.exists(self.spark, self._path(name))
+
     @cached_property
     def bookings(self) -> DataFrame:
         """History: the raw rows of the training folder."""
