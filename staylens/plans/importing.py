@@ -1,13 +1,11 @@
 """Setting up a data folder from folders of SQLite files, for those who start from the files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from staylens.operators.ingestion import as_bookings
 from staylens.operators.joins import lookup
 from staylens.operators.manifests import PREDICTION_FOLDER, TRAINING_FOLDER
-from staylens.operators.ranking import number_rows
 from staylens.plans.loading import ingest
-from staylens.schema import BOOKING_TYPES
 from staylens.sources import sqlite_files
 from staylens.sources.store import Store
 
@@ -20,16 +18,18 @@ def import_database_folders(
     training_dir: str,
     prediction_dir: str,
     work_dir: str | None = None,
+    join_key: str = sqlite_files.JOIN_KEY,
 ) -> DataFrame:
     """Write ``bookings``, ``incoming_bookings`` and ``source_files`` from two folders of databases.
 
     Existing tables of those names are an error, not overwritten. Returns the files' listing.
+    To retrain whenever a new file arrives, use ``train_from_folder``.
     """
     store = Store.open(spark, work_dir)
     folders = {TRAINING_FOLDER: training_dir, PREDICTION_FOLDER: prediction_dir}
     for folder, table in BOOKING_TABLES.items():
         files = sqlite_files.read_files(spark, folders[folder])
-        bookings = _as_bookings(ingest(files, store.child(table)))
+        bookings = as_bookings(ingest(files, store.child(table), join_key))
         if folder == PREDICTION_FOLDER:
             times = files.selectExpr("file_name AS source_db", "modified_at AS recorded_at")
             bookings = lookup(bookings, times, "source_db")
@@ -37,15 +37,3 @@ def import_database_folders(
     listing = sqlite_files.list_files(spark, **folders)
     listing.write.parquet(f"{data_dir}/source_files.parquet")
     return listing
-
-
-def _as_bookings(ingested: DataFrame) -> DataFrame:
-    """Number ingested rows in load order and give them the columns and types of bookings."""
-    rows = number_rows(ingested, ["source_db", "position"], "row_id")
-    rows = rows.withColumn("rating", F.when(F.col("rating") == F.rint("rating"), F.col("rating")))
-    columns = []
-    for name, kind in BOOKING_TYPES.items():
-        # Where a later table of the file shares a name, the stay's own value has the suffix.
-        value = F.coalesce(name, f"{name}_x") if f"{name}_x" in rows.columns else F.col(name)
-        columns.append(value.try_cast(kind).alias(name))
-    return rows.select(*columns)

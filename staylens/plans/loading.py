@@ -1,6 +1,7 @@
 """Jobs that bring bookings in from their files and keep track of those files."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from staylens.operators.columns import stack
 from staylens.operators.dedup import distinct_stays, keep_first
 from staylens.operators.joins import keep_matching, merge_fanout, merge_tables
 from staylens.schema import STAY_KEY
+from staylens.session import concurrently
 from staylens.sources import sqlite_files
+from staylens.sources.files import temporary_scratch
 from staylens.sources.keyed_table import KeyedTable
+from staylens.sources.sqlite_files import JOIN_KEY
 from staylens.sources.state import find_state, new_state
 from staylens.sources.store import Store, stage
 from staylens.sources.tables import Tables
@@ -22,21 +26,24 @@ log = logging.getLogger(__name__)
 GUEST_KEY = ("source_db", "client_email")
 
 
-def list_database_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_database_schemas(
+    spark: SparkSession, data_dir: str, join_key: str = JOIN_KEY
+) -> DataFrame:
     """Catalogue the tables and columns of every database file, and say which files can be merged.
 
-    ``file_status`` is 'ok', 'no_key' (one of several tables lacks the client's address),
+    ``file_status`` is 'ok', 'no_key' (one of several tables lacks the join key),
     'no_tables' or 'unreadable'.
     """
-    return sqlite_files.catalogue(_database_files(Tables(spark, data_dir).read("db_files")))
+    files = Tables(spark, data_dir).read("db_files")
+    return sqlite_files.catalogue(_database_files(files), join_key)
 
 
 def ingest_database_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, join_key: str = JOIN_KEY
 ) -> DataFrame:
     """Unpack the database files into one booking table with one row per stay and its file."""
     files = Tables(spark, data_dir).read("db_files")
-    return ingest(files, Store.open(spark, work_dir)).select(
+    return ingest(files, Store.open(spark, work_dir), join_key).select(
         "source_db",
         "booking_id",
         "client_email",
@@ -49,17 +56,24 @@ def ingest_database_files(
     )
 
 
-def ingest(files: DataFrame, store: Store, join_key: str = sqlite_files.JOIN_KEY) -> DataFrame:
+def ingest(files: DataFrame, store: Store, join_key: str = JOIN_KEY) -> DataFrame:
     """Merge each file's tables on the join key, stack the files and drop repeated stays.
 
     Replaces the table ``ingested_bookings``, which has every column found in any file. A bad file
-    does not stop the job: it is listed with its reason in the report ``rejected_files``.
+    does not stop the job: it is listed with its reason in the report ``rejected_files``. Text that
+    is not UTF-8 costs no row either, and is counted in the report ``damaged_cells``.
     """
-    unpacked = stage(sqlite_files.unpack(_database_files(files), join_key))
-    rejected = store.report("rejected_files", ingestion.rejected_files(unpacked))
-    stays = ingestion.first_of_each_stay(ingestion.merge_file_tables(unpacked, rejected, join_key))
-    names = ingestion.column_names(unpacked, rejected)
-    table = store.write("ingested_bookings", ingestion.as_columns(stays, names))
+    with temporary_scratch():
+        unpacked = stage(sqlite_files.unpack(_database_files(files), ingestion.EXPECTED, join_key))
+        rejected = store.report("rejected_files", ingestion.rejected_files(unpacked))
+        merged, others, _ = concurrently(
+            store.spark,
+            partial(ingestion.merge_file_tables, unpacked, rejected),
+            partial(ingestion.other_names, unpacked, rejected),
+            partial(store.report, "damaged_cells", ingestion.damaged_cells(unpacked)),
+        )
+        stays = ingestion.as_columns(ingestion.first_of_each_stay(merged), others, join_key)
+        table = store.write("ingested_bookings", stays)
     before, after = table.agg(total("copies"), F.count("*")).first()
     store.report_figures("ingested_rows", before_deduplication=before, after_deduplication=after)
     return table

@@ -9,13 +9,11 @@ import pandas as pd
 import pytest
 
 from staylens import cli
-from staylens.operators import ingestion
 from staylens.plans import loading
 from staylens.schema import STAY_KEY
 from staylens.sources import sqlite_files
-from staylens.sources.store import stage
 from staylens.sources.tables import Tables
-from tests.support import frame, read_rows, values
+from tests.support import frame, plan_of, read_rows, values
 
 NOON = datetime(2026, 1, 1, 12, tzinfo=UTC)
 
@@ -86,7 +84,7 @@ def test_ingestion_merges_stacks_and_deduplicates(spark, files_dir, store, reque
         ("a.db", None, "A", None, None, None, None, None, "gold"),
         ("a.db", 1, "a", None, 5, 9.5, 4.5, "first", None),
         ("a.db", 2, "a", None, 6, None, 4.5, "first", None),
-        ("a.db", 3, None, None, None, float("inf"), -2.0, "anon", None),
+        ("a.db", 3, None, None, 7.5, float("inf"), -2.0, "anon", None),
         ("a.db", 5, "a", None, 5, None, 4.5, "first", None),
         ("b.db", 9, None, None, 1, None, None, None, None),
     ]
@@ -140,13 +138,49 @@ def _tables_in_pandas(content: bytes | None) -> list[pd.DataFrame]:
         ]
 
 
-def test_a_large_file_is_unpacked_in_pieces_and_damage_in_one_rejects_it(spark):
-    damaged = LONG.replace(b"guest4990", b"guest\xff\xff\xff\xff")
-    files = frame(spark, "file_name string, file_bytes binary", [("a.db", LONG), ("b.db", damaged)])
-    unpacked = stage(sqlite_files.unpack(files, piece_bytes=len(LONG) // 6))
-    merged = ingestion.merge_file_tables(unpacked, ingestion.rejected_files(unpacked))
-    found = merged.selectExpr("file_name", "position[0]", "substr(cells['client_email'], 2)")
-    assert values(found) == [("a.db", n, f"guest{n}") for n in range(5000)]
+def test_an_undecodable_cell_costs_no_row_and_both_jobs_accept_the_file(spark, make_dir, store):
+    # One address is corrupted on purpose, with a Latin-1 byte.
+    damaged = LONG.replace(b"guest4990", b"gu\xe9st4990")
+    file = {"file_name": "a.db", "modified_at": NOON, "file_bytes": damaged}
+    data_dir = make_dir(db_files=[file])
+    ingested = loading.ingest_database_files(spark, data_dir, store.root)
+    assert values(ingested, "lead_time", "client_email") == [
+        (n, "gu\ufffdst4990" if n == 4990 else f"guest{n}") for n in range(5000)
+    ]
+    assert values(store.read("reports/damaged_cells")) == [("a.db", 0, 1, 4990)]
+    assert set(values(loading.list_database_schemas(spark, data_dir), "file_status")) == {"ok"}
+
+
+def test_a_files_bytes_are_never_copied_and_shuffled_at_most_once(spark, medium_dir):
+    plan = plan_of(sqlite_files.unpack(Tables(spark, medium_dir).read("db_files"), ["hotel"]))
+    assert plan.count("Exchange") <= 1 and "Generate" not in plan
+
+
+@pytest.mark.parametrize("cells", [(b"a", None, b""), (-(2**63), None, 7), (None,)])
+def test_a_column_decoded_at_once_equals_its_cells_decoded_singly(cells):
+    at_once, damaged = sqlite_files._tagged_column(cells)
+    assert (at_once.to_pylist(), damaged) == (list(map(sqlite_files._tagged, cells)), 0)
+
+
+def test_files_with_very_many_columns_keep_them_all(spark, store):
+    def wide(prefix: str, lead_time: int) -> tuple[str, bytes]:
+        cells = ", ".join(f"{n} AS {prefix}{n}" for n in range(1_100))
+        return f"{prefix}.db", database(f"CREATE TABLE t AS SELECT {lead_time} lead_time, {cells}")
+
+    files = frame(spark, "file_name string, file_bytes binary", [wide("a", 1), wide("b", 2)])
+    table = loading.ingest(files, store)
+    assert len(table.columns) > 2_200
+    assert values(table, "lead_time", "a1099", "b7") == [(1, "1099", None), (2, None, "7")]
+
+
+def test_tables_can_be_merged_on_another_key(spark, make_dir, store):
+    content = database("""
+        CREATE TABLE stays AS SELECT 7 AS guest_no, 'a' AS client_email UNION SELECT 8, 'b';
+        CREATE TABLE feedback AS SELECT 8 AS guest_no, 5 AS rating""")
+    file = {"file_name": "a.db", "modified_at": NOON, "file_bytes": content}
+    loading.ingest_database_files(spark, make_dir(db_files=[file]), store.root, "guest_no")
+    table = store.read("ingested_bookings")
+    assert values(table, "guest_no", "client_email", "rating") == [("7", "a", None), ("8", "b", 5)]
 
 
 def test_a_client_with_many_stays_and_reviews_is_not_multiplied_out(spark, store):
