@@ -1,95 +1,94 @@
-"""Multiclass gradient-boosted trees over sparse inputs, trained on blocks of rows across Spark.
+"""Multiclass gradient-boosted trees over sparse inputs, from histograms that Spark adds up.
 
-MLlib boosts for two classes only, densifies every row and scans the data for each level of each
-tree: 300 stages for seven ratings would be over 10,000 scans. Here one scan settles 16 stages.
+MLlib boosts for two classes only, makes every row dense and scans the data for each level of each
+tree. Here one scan serves a whole round for all classes. Tasks sum the loss's derivatives per tree
+node and bin, and every split and leaf value follows from those sums over all training rows.
 
-1. A few blocks, taking turns, each propose the tree shapes of the next stages from their own
-   rows. This is the row subsampling of stochastic gradient boosting (Friedman, 2002).
-2. Every block sends all its rows through those shapes, stage after stage, and sums the loss's
-   derivatives per leaf. The leaf values are the Newton steps of the sums over all blocks.
-
-Blocks stay cached on the executors with their rows' current scores, and only shapes and leaf sums
-leave them. A lost block is rebuilt from its input rows and the trees so far.
+The trees of four successive rounds are under way together, each one level ahead of the next. A
+tree's last level and its leaf values are settled once all earlier trees are complete. Each scan
+offers a quarter of the inputs in turn, so every tree weighs every input at one of its levels.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.models import trees
-from staylens.models.sparse import SparseRows, entries, to_arrays
-from staylens.operators.sizing import in_fixed_order, tasks_for
-from staylens.sources.store import Store
-
-STAGES = 300
+from staylens.models.sparse import SparseRows, entries, sum_matrices, to_arrays, to_matrix
+from staylens.models.trees import (
+    DEPTH,
+    LEAVES,
+    NO_SPLIT,
+    SIZE_BITS,
+    add_leaf_values,
+    coded,
+    find_leaves,
+)
+from staylens.operators.sizing import tasks_for
+from staylens.sources.files import temporary_scratch
+from staylens.sources.store import Store, stage
+
+ROUNDS = 300
 LEARNING_RATE = 0.05
-STAGES_PER_SCAN = 16
-
-BLOCK_ROWS = 20_000
-ROWS_PER_TASK = (1_000, 1_000_000)
-SUMS_PER_TASK = 64
-
+L2 = 1.0
+BINS = 32
 
-class _Block(NamedTuple):
-    """Some training rows. ``truth`` and ``scores`` are laid out by (class, row)."""
-
-    inputs: SparseRows
-    truth: np.ndarray
-    weights: np.ndarray
-    scores: np.ndarray
-    # The rows' leaves and their sums in the trees whose values are not yet part of the scores.
-    leaves: np.ndarray | tuple = ()
-    sums: np.ndarray | None = None
+# Derivatives are rounded to multiples of this, which makes their sums exact in any order.
+QUANTUM = 2.0**-16
+# Scans replay the trees since the rows' scores were last written to shared storage.
+ROUNDS_PER_SNAPSHOT = 30
+ROWS_PER_TASK = (2_500, 1_000_000)
 
 
 @dataclass
 class BoostedTrees:
-    """One tree per stage and class: its splits and its leaf ``values``."""
+    """One tree per round and class: its ``splits`` and its leaf ``values``."""
 
-    features: np.ndarray
-    thresholds: np.ndarray
+    splits: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, classes: int, rows: int, stages: int = STAGES
-    ) -> "BoostedTrees":
+    def fit(cls, examples: DataFrame, classes: int, rows: int) -> "BoostedTrees":
         """Minimise the softmax loss on ``row_id``, ``features``, ``label`` and ``weight``."""
-        count = tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK)
-        blocks = (
-            in_fixed_order(examples, count)
-            .select(entries("features").alias("entries"), "label", "weight")
-            .mapInArrow(partial(_build_blocks, classes=classes), "block binary")
-            .rdd.map(lambda row: cloudpickle.loads(row.block))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        fitted, values = [], ()
-        try:
-            for scan, done in enumerate(range(0, stages, STAGES_PER_SCAN)):
-                shapes = _proposals(blocks, values, min(STAGES_PER_SCAN, stages - done), scan, rows)
-                blocks, values = _settle(blocks, values, shapes)
-                fitted.append((*shapes, values))
-        finally:
-            blocks.unpersist()
-        return cls(*map(np.concatenate, zip(*fitted, strict=True)))
+        splits = np.full((ROUNDS, classes, LEAVES - 1), NO_SPLIT)
+        model = cls(splits, np.zeros((ROUNDS, classes, LEAVES)))
+        tasks = tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK)
+        edges = _bin_edges(examples, rows)
+        with temporary_scratch():
+            binned = _binned(examples.repartition(tasks, F.xxhash64("row_id")), edges, classes)
+            table, written = stage(binned), 0
+            for scan in range(ROUNDS + DEPTH - 1):
+                complete = scan - DEPTH + 1
+                if complete - written == ROUNDS_PER_SNAPSHOT:
+                    table = stage(_rescored(table, edges, model[written:complete]))
+                    written = complete
+                growing = [n for n in range(complete, scan + 1) if 0 <= n < ROUNDS]
+                levels = {number - written: scan - number for number in growing}
+                offered = (edges >> SIZE_BITS + 1) % DEPTH == scan % DEPTH
+                _grow(model[written : scan + 1], levels, table, edges, offered)
+        return model
+
+    def __getitem__(self, rounds: slice) -> "BoostedTrees":
+        """A view of some rounds."""
+        return BoostedTrees(self.splits[rounds], self.values[rounds])
 
     def with_scores(self, rows: DataFrame, features: str, output: str) -> DataFrame:
         """Add the sum of each class's trees."""
-        shapes, values = trees.Shapes(self.features, self.thresholds), self.values
+        cuts = range(ROUNDS_PER_SNAPSHOT, len(self.splits), ROUNDS_PER_SNAPSHOT)
+        parts = list(zip(np.split(self.splits, cuts), np.split(self.values, cuts), strict=True))
+        classes = self.splits.shape[1]
 
         @F.arrow_udf("array<double>")
         def boosted_scores(vectors: pa.Array) -> pa.Array:
-            inputs = trees.signed_parts(SparseRows.from_arrow(vectors))
-            start = np.zeros((values.shape[1], inputs.height))
-            return to_arrays(_advanced(start, trees.find_leaves(inputs, shapes), values).T)
+            inputs = coded(SparseRows.from_arrow(vectors))
+            scores = np.zeros((classes, len(vectors)))
+            for splits, values in parts:
+                add_leaf_values(scores, find_leaves(len(vectors), *inputs, splits), values)
+            return to_arrays(scores.T)
 
         return rows.withColumn(output, boosted_scores(entries(features)))
 
@@ -103,91 +102,118 @@ class BoostedTrees:
         return cls(**store.read_arrays("trees"))
 
 
-def _proposals(blocks: RDD, settled: np.ndarray, stages: int, scan: int, rows: int) -> trees.Shapes:
-    """Have the blocks whose turn it is propose shapes, and interleave their stages."""
-    count = blocks.getNumPartitions()
-    turns = [(scan * STAGES_PER_SCAN + offset) % count for offset in range(min(stages, count))]
-    place = scan % max(rows // count // BLOCK_ROWS, 1)
-
-    def propose(of_partition: Iterator[_Block]) -> list[list[trees.Shapes]]:
-        # Reading the partition to its end lets Spark reuse the Python worker.
-        _, block = min(enumerate(of_partition), key=lambda numbered: abs(numbered[0] - place))
-        return [_propose(block, settled, math.ceil(stages / len(turns)))]
-
-    proposed = blocks.context.runJob(blocks, propose, turns)
-    by_stage = [stage for together in zip(*proposed, strict=True) for stage in together][:stages]
-    return trees.Shapes(*map(np.array, zip(*by_stage, strict=True)))
-
-
-def _settle(blocks: RDD, settled: np.ndarray, shapes: trees.Shapes) -> tuple[RDD, np.ndarray]:
-    """Scan all rows for the leaf values of new shapes. The updated blocks take over the cache."""
-    measured = blocks.map(partial(_measure, settled=settled, shapes=shapes))
-    measured.persist(StorageLevel.MEMORY_AND_DISK)
-    levels = math.ceil(math.log(blocks.getNumPartitions() + 1, SUMS_PER_TASK))
-    sums = measured.map(lambda block: block.sums).treeReduce(np.add, levels)
-    blocks.unpersist()
-    return measured, _newton_step(sums)
-
-
-def _build_blocks(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
-    """Gather a task's batches into blocks of about ``BLOCK_ROWS`` rows."""
-    for rows in batches:
-        while len(rows) < BLOCK_ROWS and (more := next(batches, None)):
-            rows = pa.concat_batches([rows, more])
-        inputs = trees.signed_parts(SparseRows.from_arrow(rows["entries"]))
-        truth = np.arange(classes)[:, None] == rows["label"].to_numpy()
-        block = _Block(inputs, truth, rows["weight"].to_numpy(), np.zeros(truth.shape))
-        yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
-
-
-def _propose(block: _Block, settled: np.ndarray, stages: int) -> list[trees.Shapes]:
-    """Boost a few stages on this block alone and keep only the shapes."""
-    candidates = trees.split_candidates(block.inputs)
-    scores, proposed = _advanced(block.scores, block.leaves, settled), []
-    for _ in range(stages):
-        derivatives = _derivatives(block, scores)
-        grown = [trees.grow(candidates, of_class) for of_class in derivatives.swapaxes(0, 1)]
-        shapes, leaves = zip(*grown, strict=True)
-        proposed.append(trees.Shapes(*map(np.array, zip(*shapes, strict=True))))
-        scores = _advanced(scores, [leaves], [_newton_step(_leaf_sums(leaves, derivatives))])
-    return proposed
-
-
-def _measure(block: _Block, settled: np.ndarray, shapes: trees.Shapes) -> _Block:
-    """Take in the last scan's leaf values, and sum the derivatives per leaf of the new shapes.
-
-    Until the sums of all blocks are in, the block's own estimates carry it from stage to stage.
+def _bin_edges(examples: DataFrame, rows: int) -> np.ndarray:
+    """The smallest code of every bin. Each feature that occurs gets bins of similar row counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, codes = coded(SparseRows.from_arrow(batch["entries"]))
+            yield pa.record_batch(list(np.unique(codes, return_counts=True)), ["code", "rows"])
+
+    counted = (
+        examples.select(entries("features").alias("entries"))
+        .mapInArrow(count, "code long, rows long")
+        .groupBy("code")
+        .sum("rows")
+    )
+    codes, counts = (column.to_numpy() for column in counted.toArrow().sort_by("code").columns)
+    features, before = codes >> SIZE_BITS, np.cumsum(counts) - counts
+    first = np.searchsorted(features, features)
+    opens = np.diff(features * BINS + (before - before[first]) * BINS // rows, prepend=-1) > 0
+    # A feature's first split only asks whether the row has the feature at all.
+    return np.where(first == np.arange(len(codes)), features << SIZE_BITS | 1, codes)[opens]
+
+
+def _binned(examples: DataFrame, edges: np.ndarray, classes: int) -> DataFrame:
+    """The rows with zero ``scores`` and their ``bins``, packed as bytes to be quick to scan."""
+
+    @F.arrow_udf("binary")
+    def packed_bins(vectors: pa.Array) -> pa.Array:
+        rows, codes = coded(SparseRows.from_arrow(vectors))
+        bins = (np.searchsorted(edges, codes, side="right") - 1).astype("<i4")
+        per_row = np.split(bins, np.searchsorted(rows, np.arange(1, len(vectors))))
+        return pa.array([own.tobytes() for own in per_row], pa.binary())
+
+    bins, scores = packed_bins(entries("features")), F.array_repeat(F.lit(0.0), classes)
+    return examples.select(bins.alias("bins"), "label", "weight", scores.alias("scores"))
+
+
+def _replay(
+    batch: pa.RecordBatch, edges: np.ndarray, splits: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the bin of each entry, then the rows' leaves in some trees and their scores."""
+    packed = batch["bins"].to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(batch)), np.fromiter(map(len, packed), int) // 4)
+    bins = np.frombuffer(b"".join(packed), "<i4")
+    leaves = find_leaves(len(batch), rows, edges.astype(np.int32).take(bins), splits)
+    scores = to_matrix(batch["scores"], splits.shape[1]).T.copy()
+    add_leaf_values(scores, leaves, values)
+    return rows, bins, leaves, scores
+
+
+def _rescored(table: DataFrame, edges: np.ndarray, complete: BoostedTrees) -> DataFrame:
+    replay = partial(_replay, edges=edges, **vars(complete))
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *_, scores = replay(batch)
+            yield batch.drop_columns("scores").append_column("scores", to_arrays(scores.T))
+
+    return table.mapInArrow(advance, table.schema)
+
+
+def _grow(
+    trees: BoostedTrees,
+    levels: dict[int, int],
+    table: DataFrame,
+    edges: np.ndarray,
+    offered: np.ndarray,
+) -> None:
+    """Scan the table once, and settle the given level of each of some rounds' trees."""
+    shape = (trees.splits.shape[1], LEAVES - 1, 1 + offered.sum(), 2)
+    of_batch = partial(_histograms, levels=levels, offered=offered, edges=edges, **vars(trees))
+    sums = sum_matrices(table, of_batch, shape).view(complex)[..., 0]
+    best, sides = _best_splits(sums, edges[offered] >> SIZE_BITS)
+    for number, level in levels.items():
+        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+        trees.splits[number, :, nodes] = np.append(NO_SPLIT, edges[offered])[best[:, nodes]]
+        if level == DEPTH - 1:
+            leaves = sides[:, nodes].reshape(-1, LEAVES)
+            trees.values[number] = -LEARNING_RATE * leaves.real / (leaves.imag + L2)
+
+
+def _histograms(
+    batch: pa.RecordBatch, levels: dict[int, int], offered: np.ndarray, **trees: np.ndarray
+) -> np.ndarray:
+    """By class and node: the loss's slope and curvature summed in all, then per offered bin.
+
+    Slope and curvature are the two parts of a complex number, so that one pass adds up both.
     """
-    scores = _advanced(block.scores, block.leaves, settled)
-    leaves = trees.find_leaves(block.inputs, shapes)
-    provisional, sums = scores, []
-    for of_stage in leaves:
-        sums.append(_leaf_sums(of_stage, _derivatives(block, provisional)))
-        provisional = _advanced(provisional, [of_stage], [_newton_step(sums[-1])])
-    return block._replace(scores=scores, leaves=leaves, sums=np.stack(sums, axis=1))
-
-
-def _derivatives(block: _Block, scores: np.ndarray) -> np.ndarray:
-    """The slope and the curvature of each row's weighted loss in each class's score."""
+    rows, bins, leaves, scores = _replay(batch, **trees)
     powers = np.exp(scores - scores.max(axis=0))
     chances = powers / powers.sum(axis=0)
-    return np.stack([chances - block.truth, chances * (1 - chances)]) * block.weights
-
-
-def _leaf_sums(leaves: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-    per_leaf = partial(np.bincount, minlength=trees.SLOTS)
-    return np.array([list(map(per_leaf, leaves, of_classes)) for of_classes in derivatives])
-
-
-def _newton_step(sums: np.ndarray) -> np.ndarray:
-    slopes, curvatures = sums
-    return -LEARNING_RATE * slopes / (curvatures + trees.L2)
-
-
-def _advanced(scores: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The scores plus the values of the leaves that the rows reach in some stages."""
-    scores = scores.copy()
-    for reached, worth in zip(leaves, values, strict=True):
-        for k, of_class in enumerate(scores):
-            of_class += worth[k].take(reached[k])
-    return scores
+    truth = np.arange(len(scores))[:, None] == batch["label"].to_numpy()
+    derivatives = (chances - truth + 1j * chances * (1 - chances)) * batch["weight"].to_numpy()
+    derivatives = np.rint(derivatives / QUANTUM) * QUANTUM
+
+    wanted, width = np.flatnonzero(offered.take(bins)), 1 + offered.sum()
+    rows = np.append(np.arange(len(batch)), rows[wanted])
+    columns = np.append(np.zeros(len(batch), int), np.cumsum(offered)[bins[wanted]])
+    sums = np.zeros((len(scores), (LEAVES - 1) * width), complex)
+    for k, of_class in enumerate(derivatives):
+        amounts = of_class.take(rows)
+        for number, level in levels.items():
+            nodes = 2**level - 1 + (leaves[number, k] >> DEPTH - level).astype(int)
+            np.add.at(sums[k], (nodes * width).take(rows) + columns, amounts)
+    return sums.view(float).reshape(len(scores), LEAVES - 1, width, 2)
+
+
+def _best_splits(sums: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best column of the histograms, 0 for no split, and the sums of its two sides."""
+    whole, running = sums[..., :1], sums.cumsum(axis=-1)
+    last_of_feature = np.searchsorted(features, features, side="right")
+    right = np.zeros_like(sums)
+    right[..., 1:] = running.take(last_of_feature, axis=-1) - running[..., :-1]
+    best = sum(side.real**2 / (side.imag + L2) for side in (whole - right, right)).argmax(axis=-1)
+    chosen = np.take_along_axis(right, best[..., None], axis=-1)
+    return best, np.concatenate([whole - chosen, chosen], axis=-1)

@@ -1,15 +1,20 @@
 """The two linear learners, fitted and applied by MLlib."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
     LogisticRegressionModel,
 )
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,36 +23,50 @@ from staylens.session import concurrently
 from staylens.sources import files
 from staylens.sources.store import Store
 
-MAX_ITERATIONS = 30
+log = logging.getLogger(__name__)
+
+# Fits end on the tolerance. The limit only stops one that does not settle, with a warning.
+MAX_ITERATIONS = 2_000
 TOLERANCE = 1e-3
+# Inputs that are smaller than this over all rows, such as a rare word in a long comment, are scaled
+# up to it. They would hardly get any weight, yet the solver would need five times the iterations.
+SMALLEST_NORM = 0.5
 ROWS_PER_TASK = (25_000, 2_000_000)
+SCALED = "_scaled_inputs"
 
 
 @dataclass
 class Logistic:
-    """Multinomial logistic regression."""
+    """Multinomial logistic regression on the inputs times their ``scales``."""
 
     model: LogisticRegressionModel
+    scales: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: int, rows: int) -> "Logistic":
+    def fit(
+        cls, examples: DataFrame, classes: int, rows: int, max_iterations: int = MAX_ITERATIONS
+    ) -> "Logistic":
         """Learn from ``row_id``, ``features``, ``label`` and ``weight``."""
-        learner = LogisticRegression(family="multinomial", probabilityCol="", **_settings(rows))
-        return cls(_fit(learner, examples, rows))
+        settings = _settings(rows, max_iterations)
+        learner = LogisticRegression(family="multinomial", probabilityCol="", **settings)
+        scales = _scales(examples)
+        return cls(_fit(learner, _scaled(examples, "features", scales), rows), scales)
 
     def with_scores(self, rows: DataFrame, features: str, output: str) -> DataFrame:
         """Add each class's logit."""
-        return _with_margins(self.model, rows, features, output)
+        return _with_margins(self.model, _scaled(rows, features, self.scales), output).drop(SCALED)
 
     def save(self, store: Store) -> None:
         """Write the model in MLlib's format."""
         with store.publish("logistic") as folder:
             self.model.save(f"{folder}/model")
+        store.write_arrays("scales", scales=self.scales)
 
     @classmethod
     def load(cls, store: Store) -> "Logistic":
         """Read what ``save`` wrote."""
-        return cls(LogisticRegressionModel.load(f"{store.location('logistic')}/model"))
+        model = LogisticRegressionModel.load(f"{store.location('logistic')}/model")
+        return cls(model, **store.read_arrays("scales"))
 
 
 @dataclass
@@ -58,31 +77,38 @@ class OneAgainstRestSvm:
     """
 
     models: list[LinearSVCModel]
+    scales: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: int, rows: int) -> "OneAgainstRestSvm":
+    def fit(
+        cls, examples: DataFrame, classes: int, rows: int, max_iterations: int = MAX_ITERATIONS
+    ) -> "OneAgainstRestSvm":
         """Learn all classes side by side, from the same columns as ``Logistic``."""
+        scales = _scales(examples)
+        scaled = _scaled(examples, "features", scales)
 
         def fit_one(label: int) -> LinearSVCModel:
-            two_classes = examples.withColumn("label", (F.col("label") == label).cast("int"))
-            return _fit(LinearSVC(**_settings(rows)), two_classes, rows / classes)
+            two_classes = scaled.withColumn("label", (F.col("label") == label).cast("int"))
+            return _fit(LinearSVC(**_settings(rows, max_iterations)), two_classes, rows / classes)
 
         fits = [partial(fit_one, label) for label in range(classes)]
-        return cls(concurrently(examples.sparkSession, *fits))
+        return cls(concurrently(examples.sparkSession, *fits), scales)
 
     def with_scores(self, rows: DataFrame, features: str, output: str) -> DataFrame:
         """Add each class's decision score."""
         margins = [f"_margins{label}" for label in range(len(self.models))]
+        rows = _scaled(rows, features, self.scales)
         for model, name in zip(self.models, margins, strict=True):
-            rows = _with_margins(model, rows, features, name)
+            rows = _with_margins(model, rows, name)
         for_own_class = F.array(*[F.get(name, 1) for name in margins])
-        return rows.withColumn(output, for_own_class).drop(*margins)
+        return rows.withColumn(output, for_own_class).drop(*margins, SCALED)
 
     def save(self, store: Store) -> None:
         """Write the models in MLlib's format."""
         with store.publish("svm") as folder:
             saves = [partial(m.save, f"{folder}/models/{k:03d}") for k, m in enumerate(self.models)]
             concurrently(store.spark, *saves)
+        store.write_arrays("scales", scales=self.scales)
 
     @classmethod
     def load(cls, store: Store) -> "OneAgainstRestSvm":
@@ -90,20 +116,32 @@ class OneAgainstRestSvm:
         folder = f"{store.location('svm')}/models"
         names = files.child_names(store.spark, folder)
         loads = [partial(LinearSVCModel.load, f"{folder}/{name}") for name in names]
-        return cls(concurrently(store.spark, *loads))
+        return cls(concurrently(store.spark, *loads), **store.read_arrays("scales"))
+
+
+def _scales(examples: DataFrame) -> np.ndarray:
+    (norms,) = examples.agg(Summarizer.normL2(F.col("features"), F.col("weight"))).first()
+    # The last digits depend on the order of the rows, and training would magnify them.
+    return (SMALLEST_NORM / np.clip(norms.toArray(), 1e-3, SMALLEST_NORM)).round(3)
+
+
+def _scaled(rows: DataFrame, features: str, scales: np.ndarray) -> DataFrame:
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(scales), outputCol=SCALED)
+    return scaling.setInputCol(features).transform(rows)
 
 
-def _settings(rows: int) -> dict:
-    """A unit L2 penalty against the summed loss, on the inputs as they are.
+def _settings(rows: int, max_iterations: int) -> dict:
+    """A unit L2 penalty against the summed loss, without standardising.
 
     Standardising would let a word that few guests use weigh as freely as a common one.
     """
     return {
+        "featuresCol": SCALED,
         "weightCol": "weight",
         "predictionCol": "",
         "regParam": 1 / rows,
         "standardization": False,
-        "maxIter": MAX_ITERATIONS,
+        "maxIter": max_iterations,
         "tol": TOLERANCE,
     }
 
@@ -114,6 +152,11 @@ def _fit(
     spark = examples.sparkSession
     # Every task returns a whole gradient in every iteration, so each should have enough rows.
     model = learner.fit(in_fixed_order(examples, tasks_for(spark, rows, *ROWS_PER_TASK)))
+    iterations = model._java_obj.summary().totalIterations()
+    if iterations < learner.getMaxIter():
+        log.info("%s settled after %d iterations", type(learner).__name__, iterations)
+    else:
+        log.warning("%s had not settled after %d iterations", type(learner).__name__, iterations)
     # The training summary holds the session. Once that has seen an Observation, Spark 4.1 can no
     # longer send it, and with it the model, to the tasks.
     model._java_obj.setSummary(getattr(spark._jvm, "scala.Option").empty())
@@ -121,7 +164,7 @@ def _fit(
 
 
 def _with_margins(
-    model: LogisticRegressionModel | LinearSVCModel, rows: DataFrame, features: str, output: str
+    model: LogisticRegressionModel | LinearSVCModel, rows: DataFrame, output: str
 ) -> DataFrame:
-    scored = model.setFeaturesCol(features).setRawPredictionCol(output).transform(rows)
+    scored = model.setRawPredictionCol(output).transform(rows)
     return scored.withColumn(output, vector_to_array(output))

@@ -1,7 +1,9 @@
 """Sparse ML vectors times small dense matrices, one Arrow batch at a time."""
 
 import math
-from collections.abc import Callable, Iterator
+import operator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -109,7 +111,7 @@ def project(vector: str, matrix: np.ndarray) -> Column:
 
 
 def sum_matrices(
-    frame: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+    frame: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up a matrix of fixed shape over all batches of a frame.
 
@@ -117,16 +119,20 @@ def sum_matrices(
     are fetched however many tasks there are.
     """
 
+    def added(matrices: Iterable[np.ndarray]) -> np.ndarray:
+        return reduce(operator.iadd, matrices, np.zeros(shape))
+
     def summed(parts: DataFrame, of_part: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrix = sum(map(of_part, batches), np.zeros(shape))
-            yield pa.record_batch({"matrix": [matrix.tobytes()]})
+            matrix = added(map(of_part, batches))
+            yield pa.record_batch({"matrix": [pa.compress(matrix, "lz4", asbytes=True)]})
 
         return parts.mapInArrow(add, "matrix binary")
 
     def of_sums(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        matrices = (np.frombuffer(cell.as_buffer()).reshape(shape) for cell in batch["matrix"])
-        return sum(matrices, np.zeros(shape))
+        size = 8 * math.prod(shape)
+        parts = (pa.decompress(cell.as_buffer(), size, "lz4") for cell in batch["matrix"])
+        return added(np.frombuffer(part).reshape(shape) for part in parts)
 
     tasks = min(max(frame.rdd.getNumPartitions(), 1), task_count(frame.sparkSession))
     sums = summed(frame.coalesce(tasks), of_batch)

@@ -1,184 +1,51 @@
-"""What a boosting task does with its own block of rows: propose tree shapes and find leaves.
+"""How the boosted model sees its inputs, and how a batch of rows finds its leaves.
 
-A tree is stored as a complete binary heap. Node ``i`` sends a row right if the row's value of
-``features[i]`` reaches ``thresholds[i]``; a node that does not split has an infinite threshold.
-Every input is seen as two features, its positive and its negative part, so that all thresholds
-are positive and the zeros that a sparse row leaves out always go left.
+Every input is two features, its positive and its negative part, so that the zeros which a sparse
+row leaves out always go left. A value is reduced to a *code*: its feature in the high bits and its
+size, in eight steps per doubling, in the low ones. A split is a code as well, and sends a row right
+if the row has that feature at that size or more. A tree is a complete binary heap of splits.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 
 from staylens.models.sparse import SparseRows
 
-DEPTH = 5
-MAX_LEAVES = 31
-SLOTS = 2**DEPTH
-L2 = 1.0
-
-MIN_LEAF_ROWS = 20
-BINS = 16
-MIN_LEAF_CURVATURE = 1.0
-ROUTING_ROWS = 4096
-
-
-class Shapes(NamedTuple):
-    """The splits of any number of trees; the last axis runs over a tree's inner nodes."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-
-
-class Candidates(NamedTuple):
-    """The splits that a block can choose from: one at the lower edge of each bin of a feature."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    # Per bin, the number of the first bin of the next feature.
-    feature_ends: np.ndarray
-    # The bins of all entries, row after row, and where each row's entries begin.
-    bins: np.ndarray
-    row_starts: np.ndarray
-    # The rows of all entries, bin after bin, and where each bin's entries begin.
-    rows: np.ndarray
-    bin_starts: np.ndarray
-
-
-def signed_parts(vectors: SparseRows) -> SparseRows:
-    """Move input ``j`` to feature ``2j`` if it is positive and to ``2j + 1`` if it is negative."""
-    values = vectors.values.astype(np.float32)
-    kept = values != 0
-    features = 2 * vectors.columns + (values < 0)
-    rows = vectors.rows[kept].astype(np.int32)
-    return SparseRows(vectors.height, rows, features[kept].astype(np.int32), np.abs(values[kept]))
-
-
-def split_candidates(block: SparseRows) -> Candidates:
-    """Cut each feature that is frequent enough to fill a leaf into bins of similar row counts."""
-    frequent = np.flatnonzero(np.bincount(block.columns)[block.columns] >= MIN_LEAF_ROWS)
-    # Positive floats sort like their bits, so one integer key orders by feature and then by value.
-    keys = block.columns.astype(np.int64) << 32 | block.values.view(np.int32)
-    order = frequent[np.argsort(keys[frequent])]
-    features, values = block.columns[order], block.values[order]
-    new_feature = np.diff(features, prepend=-1) != 0
-    new_value = new_feature | (np.diff(values, prepend=0) != 0)
-    place = np.arange(len(order))
-    smaller = np.maximum.accumulate(place * new_value) - np.maximum.accumulate(place * new_feature)
-    quantile = smaller // max(block.height // BINS, MIN_LEAF_ROWS)
-    opens = new_feature | (np.diff(quantile, prepend=0) != 0)
-    # A feature's first split only asks whether the row has the feature at all.
-    thresholds = np.where(new_feature, np.finfo(np.float32).tiny, values)[opens]
-    rows, features = block.rows[order], features[opens]
-    bin_of_entry = np.empty(len(block.rows), np.intp)
-    bin_of_entry[order] = np.cumsum(opens) - 1
-    return Candidates(
-        features,
-        thresholds,
-        np.searchsorted(features, features, side="right"),
-        bin_of_entry[frequent],
-        np.searchsorted(block.rows[frequent], np.arange(block.height + 1)),
-        rows,
-        np.append(np.flatnonzero(opens), len(rows)),
-    )
-
-
-def grow(candidates: Candidates, derivatives: np.ndarray) -> tuple[Shapes, np.ndarray]:
-    """Grow one tree level by level on each row's slope and curvature of the loss.
-
-    Returns the tree and each row's leaf.
-    """
-    shape = Shapes(np.zeros(SLOTS - 1, np.int32), np.full(SLOTS - 1, np.inf, np.float32))
-    node = np.zeros(derivatives.shape[1], np.intp)
-    if not len(candidates.features):
-        return shape, node
-    splits_left = MAX_LEAVES - 1
-    right = _right_sums(candidates, derivatives, np.arange(len(node)), node, 1)
-
-    for nodes in 2 ** np.arange(DEPTH):
-        if nodes > 1:
-            right = _sums_of_children(candidates, derivatives, node, right)
-        totals = np.array([np.bincount(node, of_row, nodes) for of_row in derivatives])
-        gains = _gains(totals[..., None], right)
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        chosen = [n for n in np.argsort(-gain, kind="stable")[:splits_left] if gain[n] > 0]
-        splits_left -= len(chosen)
-
-        child = 2 * node
-        for n, split in zip(chosen, best[chosen], strict=True):
-            shape.features[nodes - 1 + n] = candidates.features[split]
-            shape.thresholds[nodes - 1 + n] = candidates.thresholds[split]
-            start, stop = candidates.bin_starts[[split, candidates.feature_ends[split]]]
-            reaching = candidates.rows[start:stop]
-            child[reaching[node[reaching] == n]] += 1
-        node = child
-    return shape, node
-
-
-def find_leaves(block: SparseRows, shapes: Shapes) -> np.ndarray:
-    """The leaf of every row in trees laid out by (stage, class), as (stage, class, row)."""
-    used, slots = np.unique(shapes.features, return_inverse=True)
-    slots = slots.reshape(shapes.features.shape)
-    needed = np.isin(block.columns, used)
-    rows, values = block.rows[needed], block.values[needed]
-    lines = np.searchsorted(used, block.columns[needed])
-
-    leaves = np.empty((*slots.shape[:2], block.height), np.uint8)
-    for start in range(0, block.height, ROUTING_ROWS):
-        stop = min(start + ROUTING_ROWS, block.height)
-        part = slice(*np.searchsorted(rows, [start, stop]))
-        dense = np.zeros((len(used), stop - start), np.float32)
-        dense[lines[part], rows[part] - start] = values[part]
-        for stage, thresholds in enumerate(shapes.thresholds):
-            goes_right = dense[slots[stage]] >= thresholds[..., None]
-            reached = np.arange(SLOTS, dtype=np.uint8)[None, :, None]
-            for nodes in 2 ** np.arange(DEPTH)[::-1]:
-                left, right = reached[:, ::2], reached[:, 1::2]
-                reached = left + goes_right[:, nodes - 1 : 2 * nodes - 1] * (right - left)
-            leaves[stage, :, start:stop] = reached[:, 0]
+DEPTH = 4
+LEAVES = 2**DEPTH
+SIZE_BITS = 11
+# No finite value has this size, so all rows go left.
+NO_SPLIT = LARGEST_SIZE = 2**SIZE_BITS - 1
+
+
+def coded(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the code of every non-zero entry."""
+    # Positive floats sort like their bits, of which these are the exponent and three more.
+    sizes = np.abs(vectors.values).astype(np.float32).view(np.int32) >> 31 - SIZE_BITS
+    codes = (2 * vectors.columns + (vectors.values < 0)) << SIZE_BITS | sizes
+    return vectors.rows[sizes > 0], codes[sizes > 0]
+
+
+def find_leaves(height: int, rows: np.ndarray, codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The leaf of every row in trees laid out by (round, class), as (round, class, row)."""
+    used, lines = np.unique(splits >> SIZE_BITS, return_inverse=True)
+    line_of = np.full(used.max(initial=0) + 2, len(used))
+    line_of[used] = range(len(used))
+    sizes = np.zeros((len(used) + 1, height), np.int16)
+    sizes[line_of.take(codes >> SIZE_BITS, mode="clip"), rows] = codes & LARGEST_SIZE
+
+    leaves = np.empty((*splits.shape[:2], height), np.uint8)
+    for number, thresholds in enumerate((splits & LARGEST_SIZE).astype(np.int16)):
+        goes_right = (sizes[lines[number]] >= thresholds[..., None]).view(np.uint8)
+        reached = np.arange(LEAVES, dtype=np.uint8)[None, :, None]
+        for nodes in 2 ** np.arange(DEPTH)[::-1]:
+            left, right = reached[:, ::2], reached[:, 1::2]
+            reached = left + goes_right[:, nodes - 1 : 2 * nodes - 1] * (right - left)
+        leaves[number] = reached[:, 0]
     return leaves
 
 
-def _right_sums(
-    candidates: Candidates,
-    derivatives: np.ndarray,
-    rows: np.ndarray,
-    groups: np.ndarray,
-    count: int,
-) -> np.ndarray:
-    """By (derivative, group, split), the sum over those of some rows that the split sends right."""
-    width = len(candidates.features)
-    starts = candidates.row_starts[rows]
-    lengths = candidates.row_starts[rows + 1] - starts
-    places = np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
-    cells = candidates.bins[places] + np.repeat(groups * width, lengths)
-    binned = [np.bincount(cells, np.repeat(d[rows], lengths), count * width) for d in derivatives]
-    histogram = np.reshape(binned, (2, count, width))
-    running = histogram.cumsum(axis=-1)
-    return running.take(candidates.feature_ends - 1, axis=-1) - running + histogram
-
-
-def _sums_of_children(
-    candidates: Candidates, derivatives: np.ndarray, node: np.ndarray, of_parents: np.ndarray
-) -> np.ndarray:
-    """``_right_sums`` per node. Of two siblings the smaller is summed; the other is the rest."""
-    parents = of_parents.shape[1]
-    sizes = np.bincount(node, minlength=2 * parents).reshape(parents, 2)
-    smaller = 2 * np.arange(parents) + sizes.argmin(axis=1)
-    rows = np.flatnonzero(smaller[node // 2] == node)
-    of_smaller = _right_sums(candidates, derivatives, rows, node[rows] // 2, parents)
-    sums = np.empty((2, 2 * parents, of_parents.shape[2]))
-    sums[:, smaller] = of_smaller
-    sums[:, smaller ^ 1] = of_parents - of_smaller
-    return sums
-
-
-def _gains(whole: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The second-order drop in loss for each (node, split), or 0 where a side is too light."""
-
-    def drop(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        return slope**2 / (curvature + L2)
-
-    left = whole - right
-    allowed = np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE
-    return (drop(*left) + drop(*right) - drop(*whole)) * allowed
+def add_leaf_values(scores: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> None:
+    """Add to scores laid out by (class, row) the values of the leaves that the rows reach."""
+    for reached, worth in zip(leaves, values, strict=True):
+        for k, of_class in enumerate(scores):
+            of_class += worth[k].take(reached[k])

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from staylens.models import boosting
 from staylens.operators import coding, joins, sizing
 from staylens.session import build_session
 from staylens.sources.store import Store
@@ -28,13 +29,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(sample_data) -> str:
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_data) -> str:
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +76,9 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def few_rounds(monkeypatch):
+    """Boost only briefly, in tests of how state is kept that make no claim about the trees."""
+    monkeypatch.setattr(boosting, "ROUNDS", 4)

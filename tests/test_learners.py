@@ -1,14 +1,16 @@
 """The three learners on small made-up problems, and the tree grower against exhaustive search."""
 
+from itertools import product
+
 import numpy as np
 import pytest
-from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from staylens.models import boosting, trees
 from staylens.models.classifier import LEARNERS, Classifier
+from staylens.models.linear import Logistic, OneAgainstRestSvm
 from staylens.models.sparse import SparseRows
 from staylens.sources.store import stage
 from tests.support import frame, values
@@ -50,56 +52,59 @@ def test_a_linear_model_can_be_applied_in_a_session_that_observes_metrics(spark)
     assert column(model.transform(rows), "probabilities").argmax(axis=1).tolist() == [0, 1]
 
 
-def test_boosting_over_several_blocks_learns_what_no_line_separates(spark):
+@pytest.mark.parametrize("learner", [Logistic, OneAgainstRestSvm])
+def test_a_linear_fit_warns_only_if_it_is_stopped_before_it_settles(spark, caplog, learner):
+    points = np.random.default_rng(3).normal(size=(200, 2))
+    rows = examples(spark, points, points.argmax(axis=1))
+    learner.fit(rows, classes=2, rows=200)
+    assert "not settled" not in caplog.text
+    learner.fit(rows, classes=2, rows=200, max_iterations=2)
+    assert "not settled after 2 iterations" in caplog.text
+
+
+def test_boosting_learns_what_no_line_separates_and_alike_in_any_number_of_tasks(
+    spark, monkeypatch
+):
     points = np.random.default_rng(4).uniform(-1, 1, size=(8000, 3))
     labels = (np.abs(points[:, :2]) > 0.5).sum(axis=1)
-    rows = examples(spark, points, labels)
-    model = boosting.BoostedTrees.fit(rows.where("row_id < 6000"), classes=3, rows=6000, stages=40)
+    rows, models = examples(spark, points, labels), []
+    monkeypatch.setattr(boosting, "ROUNDS", 40)
+    for tasks, rounds_per_snapshot in ((2, 30), (4, 7)):
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", (6000 // tasks, 6000 // tasks))
+        monkeypatch.setattr(boosting, "ROUNDS_PER_SNAPSHOT", rounds_per_snapshot)
+        models.append(boosting.BoostedTrees.fit(rows.where("row_id < 6000"), classes=3, rows=6000))
+    model, other = models
+    assert np.array_equal(model.splits, other.splits) and np.array_equal(model.values, other.values)
+    assert model.values.shape == (40, 3, 16)
     scores = column(model.with_scores(rows, "features", "scores"), "scores")
     assert (scores.argmax(axis=1) == labels)[6000:].mean() > 0.9
-    assert model.values.shape[:2] == (40, 3)
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
-def test_boosting_gives_the_same_trees_when_its_cached_blocks_are_lost(spark, monkeypatch):
-    points = np.random.default_rng(9).normal(size=(2000, 3))
-    rows = examples(spark, points, points.argmax(axis=1))
-    undisturbed = boosting.BoostedTrees.fit(rows, classes=3, rows=2000, stages=40)
-    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
-    rebuilt = boosting.BoostedTrees.fit(rows, classes=3, rows=2000, stages=40)
-    assert np.array_equal(rebuilt.values, undisturbed.values)
-
-
-@pytest.fixture
-def grown():
-    """Points with few distinct values, noisy derivatives, and the tree grown on them."""
-    generator = np.random.default_rng(6)
-    points = generator.integers(-2, 3, size=(4000, 6)).astype(float)
-    derivatives = np.array([generator.normal(size=4000) + (points[:, 4] < -1), np.ones(4000)])
-    block = trees.signed_parts(SparseRows.from_dense(points))
-    return points, derivatives, block, *trees.grow(trees.split_candidates(block), derivatives)
-
-
-def test_every_split_is_the_best_one_for_its_rows(grown):
-    points, (slopes, _), _, shape, leaves = grown
-
-    def gain(rows: np.ndarray, right: np.ndarray) -> float:
-        return sum(
-            slopes[side].sum() ** 2 / (side.sum() + trees.L2)
-            for side in (rows & right, rows & ~right)
-        )
-
-    for place in np.flatnonzero(np.isfinite(shape.thresholds)):
-        level = int(place + 1).bit_length() - 1
-        rows = leaves >> (trees.DEPTH - level) == place + 1 - 2**level
-        went_right = (leaves >> (trees.DEPTH - level - 1)) % 2 == 1
-        best = max(gain(rows, inputs >= edge) for inputs in points.T for edge in (-1, 0, 1, 2))
-        assert gain(rows, went_right) == pytest.approx(best)
-
-
-def test_a_tree_keeps_to_its_leaf_budget_and_routes_rows_as_it_was_grown(grown, monkeypatch):
-    *_, block, shape, leaves = grown
-    monkeypatch.setattr(trees, "ROUTING_ROWS", 999)
-    assert len(np.unique(leaves)) == trees.MAX_LEAVES
-    routed = trees.find_leaves(block, trees.Shapes(*(part[None, None] for part in shape)))
-    assert (routed[0, 0] == leaves).all()
+def test_every_split_is_the_best_on_offer_and_every_leaf_a_newton_step(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    points = draw.integers(-2, 3, size=(3000, 8)).astype(float)
+    labels = (points[:, :4].sum(axis=1) + points[:, 5] ** 2 > draw.normal(2, 2, 3000)).astype(int)
+    monkeypatch.setattr(boosting, "ROUNDS", 6)
+    model = boosting.BoostedTrees.fit(examples(spark, points, labels), classes=2, rows=3000)
+    leaves = trees.find_leaves(3000, *trees.coded(SparseRows.from_dense(points)), model.splits)
+
+    def newton(rounds_done: int, rows: np.ndarray) -> tuple[float, float]:
+        """The step for class 1 on some rows, and the drop in loss that it promises."""
+        scores = np.zeros((2, 3000))
+        trees.add_leaf_values(scores, leaves[:rounds_done], model.values[:rounds_done])
+        chance = 1 / (1 + np.exp(scores[0] - scores[1]))[rows]
+        slope, curvature = (chance - labels[rows]).sum(), chance @ (1 - chance) + boosting.L2
+        return -slope / curvature, slope**2 / curvature
+
+    def gain(rounds_done: int, rows: np.ndarray, right: np.ndarray) -> float:
+        return sum(newton(rounds_done, rows & side)[1] for side in (right, ~right))
+
+    for number, level in product(range(6), range(trees.DEPTH)):
+        path, scan = leaves[number, 1] >> (trees.DEPTH - level - 1), number + level
+        done, offered = max(scan - trees.DEPTH + 1, 0), points.T[scan % trees.DEPTH :: trees.DEPTH]
+        for rows in (path // 2 == node for node in range(2**level)):
+            gains = [gain(done, rows, x >= edge) for x in offered for edge in range(-2, 3)]
+            assert gain(done, rows, path % 2 == 1) == pytest.approx(max(gains), rel=1e-3)
+    for number, leaf in product(range(6), range(trees.LEAVES)):
+        step, _ = newton(number, leaves[number, 1] == leaf)
+        assert model.values[number, 1, leaf] == pytest.approx(0.05 * step, abs=1e-4)
