@@ -82,7 +82,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, required=parameter.default is parameter.empty)
+            command.add_argument(
+                option,
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+                nargs="+" if isinstance(parameter.default, tuple) else None,
+            )
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
         command.set_defaults(job=job)
     return parser

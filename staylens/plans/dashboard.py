@@ -1,7 +1,9 @@
 """Jobs that compute what the dashboard shows, for every choice of its service and hotel filters."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ from staylens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+HOTELS = ("Unknown", "airport hotel", "city hotel")
+HOTEL_LISTS = tuple(
+    "|".join(chosen) for size in range(len(HOTELS) + 1) for chosen in combinations(HOTELS, size)
+)
+
 
 def dashboard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each booking the display labels of its category codes, and its service level."""
@@ -73,6 +80,20 @@ def approx_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.sketched_category_reach(with_tags(rows, tables.tag_rules))
 
 
+def dashboard_by_hotel_list(
+    spark: SparkSession, data_dir: str, hotel_lists: Sequence[str] = HOTEL_LISTS
+) -> DataFrame:
+    """Compute every figure of the dashboard for each list of hotels and each service level.
+
+    A list joins its hotels with '|', and the empty list keeps them all.
+    """
+    tables = Tables(spark, data_dir)
+    rows = with_tags(_categorised(spread(tables.bookings), tables.rules), tables.tag_rules)
+    shown = ("client_email", *CATEGORIES, "reservation_status", "rating", "business_categories")
+    lists = {name: name.split("|") if name else [] for name in hotel_lists}
+    return dashboard.all_figures(stage(rows.select(*shown)), lists)
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the dashboard's tables for every file in the folder of the newest database.
 

@@ -58,3 +58,43 @@ WHERE {sql.PASSES_SERVICE} GROUP BY ALL"""
 
 TAG_REACH = f"""
 SELECT * EXCLUDE (hotel_filter) FROM ({TAG_REACH_BY_HOTEL}) WHERE hotel_filter = 'All'"""
+
+DASHBOARD_BY_HOTEL_LIST = f"""
+WITH pairs AS (
+    SELECT concat_ws('|', a, b, c) AS hotel_list, a, b, c, service_filter, lowest, highest
+    FROM (VALUES (NULL), ('Unknown')) x(a), (VALUES (NULL), ('airport hotel')) y(b),
+        (VALUES (NULL), ('city hotel')) z(c), {sql.SERVICE_FILTERS}),
+kept AS MATERIALIZED (
+    FROM pairs, {_ROWS} WHERE (hotel_list = '' OR hotel IN (a, b, c)) AND {sql.PASSES_SERVICE}),
+padded AS (FROM pairs LEFT JOIN kept USING (hotel_list, service_filter)),
+headline AS (
+    SELECT hotel_list, service_filter, count(row_id) AS total,
+        if(total = 0, 0, avg(rating)) AS mean, {sql.LEVEL_COUNTS}
+    FROM padded GROUP BY hotel_list, service_filter)
+SELECT hotel_list, service_filter, 'kpi' AS figure, '' AS target_value,
+    unnest(['total', 'avg_rating', 'good', 'neutral', 'bad']) AS field_name, '' AS field_value,
+    unnest([total, mean, good, neutral, bad]) AS amount
+FROM headline
+UNION ALL
+SELECT hotel_list, service_filter, 'rating', mark::VARCHAR, '', '', count(*) FILTER (rating = mark)
+FROM padded, range(7) scale(mark) GROUP BY ALL
+UNION ALL
+SELECT hotel_list, service_filter, 'status', reservation_status, '', '', count(*)
+FROM kept GROUP BY ALL
+UNION ALL
+SELECT hotel_list, service_filter, figure,
+    if(figure = 'rating', rating::VARCHAR, reservation_status) AS target_value,
+    field_name, field_value, count(*)
+FROM (UNPIVOT kept ON {", ".join(sql.CATEGORIES)} INTO NAME field_name VALUE field_value),
+    (VALUES ('rating'), ('status')) figures(figure)
+WHERE target_value IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT hotel_list, service_filter, 'top_client', '', '', client_email, count(*)
+FROM kept WHERE rating IS NOT NULL AND client_email IS NOT NULL
+GROUP BY hotel_list, service_filter, client_email
+QUALIFY row_number() OVER (
+    PARTITION BY hotel_list, service_filter ORDER BY count(*) DESC, client_email) <= 10
+UNION ALL
+SELECT hotel_list, service_filter, 'tag_clients', '', '', tag, count(DISTINCT client_email)
+FROM kept JOIN (SELECT row_id, unnest(business_categories) AS tag FROM {sql.tags("bookings")})
+    USING (row_id) GROUP BY ALL"""
