@@ -11,6 +11,7 @@ from staylens.functions.text import client_key
 from staylens.operators.clients import client_ratings, client_totals, worst_clients
 from staylens.operators.joins import lookup
 from staylens.operators.ranking import order_statistics
+from staylens.schema import RATINGS
 from staylens.sources.rules import CategoryRules
 from staylens.sources.store import Store, stage
 
@@ -20,10 +21,14 @@ OVERRULING_RATE = 0.8
 
 @dataclass
 class ClientHistory:
-    """Each client's sums, as a table, and the addresses of the ten worst clients."""
+    """Each client's sums, as a table, and the addresses of the ten worst clients.
+
+    Rating caps follow from the same figures, unless they are to be ``capped_by`` another history.
+    """
 
     totals: DataFrame
     worst: list[str]
+    capped_by: "ClientHistory | None" = None
 
     @classmethod
     def fit(cls, bookings: DataFrame, rules: CategoryRules | None = None) -> "ClientHistory":
@@ -58,20 +63,23 @@ class ClientHistory:
 
     def attach(self, bookings: DataFrame) -> DataFrame:
         """Fold ``client_email`` and add the client's features and rating cap, ``max_rating``."""
-        rows = self._joined(bookings, "row_id").fillna(0, ["client_bad_rate", "is_top_bad_client"])
         flagged = F.expr("is_top_bad_client = 1 OR client_bad_rate = 1")
-        return rows.withColumns(
-            {
-                "bad_client_score": bad_client_score("is_top_bad_client", "client_bad_rate"),
-                "max_rating": rating_cap(flagged, "client_bad_rate"),
-            }
-        )
+        cap = rating_cap(flagged, "client_bad_rate").alias("max_rating")
+        if self.capped_by:
+            caps = self.capped_by.table.select("client_email", cap)
+            table = stage(self.table.join(caps, "client_email", "full"))
+        else:
+            table = self.table.select("*", cap)
+        unknown = {"client_bad_rate": 0, "is_top_bad_client": 0, "max_rating": max(RATINGS)}
+        score = bad_client_score("is_top_bad_client", "client_bad_rate")
+        rows = _joined(bookings, table, "row_id").fillna(unknown)
+        return rows.withColumn("bad_client_score", score)
 
     def assess(self, requests: DataFrame) -> DataFrame:
         """Like ``attach``, for requests that bring their own claims about the client.
 
         The claims stand unless the history is clearly worse. A request without a usable bad
-        rate is taken to be a typical booking.
+        rate is taken to be a typical booking. Requests get no ``client_segment``.
         """
         claims = requests.withColumnsRenamed(
             {"client_bad_rate": "_claimed_rate", "is_top_bad_client": "_claimed_flag"}
@@ -89,7 +97,7 @@ class ClientHistory:
             "bad_client_score": bad_client_score(flagged.cast("int"), rate),
             "max_rating": rating_cap(flagged, rate),
         }
-        joined = self._joined(claims, "request_id")
+        joined = _joined(claims, self.table, "request_id").drop("client_segment")
         return joined.withColumns(assessed).drop("_claimed_rate", "_claimed_flag")
 
     def save(self, store: Store) -> None:
@@ -102,7 +110,7 @@ class ClientHistory:
         """Read what ``save`` wrote."""
         return cls(store.read("client_totals"), store.read_record("worst_clients")["addresses"])
 
-    def _joined(self, rows: DataFrame, row_key: str) -> DataFrame:
-        keyed = rows.withColumn("client_email", client_key())
-        joined = lookup(keyed, self.table, "client_email", row_key)
-        return joined.fillna({"client_segment": UNKNOWN_CLIENT})
+
+def _joined(rows: DataFrame, table: DataFrame, row_key: str) -> DataFrame:
+    keyed = rows.withColumn("client_email", client_key())
+    return lookup(keyed, table, "client_email", row_key).fillna({"client_segment": UNKNOWN_CLIENT})

@@ -1,111 +1,66 @@
-"""Sentence vectors for cleaned comments. Both encoders add an ``embedding`` of length 1."""
+"""Sentence vectors for cleaned comments, from a pretrained model in ONNX format."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.models.clusters import DIMENSIONS
-from staylens.models.sparse import (
-    SparseRows,
-    entries,
-    sum_matrices,
-    to_arrays,
-    to_matrix,
-    unit_rows,
-)
-from staylens.models.terms import VocabularyWeights
-from staylens.models.topics import leading_directions
+from staylens.models.sparse import to_arrays, unit_rows
 from staylens.sources import files
-from staylens.sources.store import stage
 
 MODEL_FILES = ("model.onnx", "tokenizer.json")
-WINDOW_TOKENS = 256
-WINDOWS_PER_CALL = 32
-
-COMPONENTS = 100
-RIDGE = 0.1
-PRIOR_WEIGHT = 1e-6
+# Every task holds the whole model.
+MAX_MODEL_BYTES = 2**30
+TOKENS_PER_CALL = 8_192
 
 
 @dataclass
-class PretrainedEncoder:
-    """A sentence model exported to a folder as ``model.onnx`` and ``tokenizer.json``.
+class SentenceEncoder:
+    """The contents of ``model.onnx`` and ``tokenizer.json``.
 
     The model's first output must be one vector per token. Executors need the packages
     ``onnxruntime`` and ``tokenizers``.
     """
 
-    folder: str
-    name = "pretrained"
-
-    def transform(self, texts: DataFrame) -> DataFrame:
-        """Average the token vectors of each whole text, reading a long one in several windows."""
-        spark = texts.sparkSession
-        parts = [files.read_bytes(spark, f"{self.folder}/{name}") for name in MODEL_FILES]
-        exported = spark.sparkContext.broadcast(parts)
-
-        @F.arrow_udf("array<float>")
-        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            session, tokenizer = _open_model(*exported.value)
-            for batch in batches:
-                yield _embeddings(_token_sums(session, tokenizer, batch.to_pylist()))
-
-        return texts.withColumn("embedding", encoded("comment_clean"))
-
+    model: bytes
+    tokenizer: bytes
 
-@dataclass
-class DistilledEncoder:
-    """A stand-in for the model behind the stored vectors, for when that model is not at hand.
-
-    It is a regression from a text's weighted terms to its stored vector, so new vectors lie in
-    the same space and can be compared with the clusters. It knows no word order beyond pairs.
-    """
+    def __post_init__(self):
+        if len(self.model) + len(self.tokenizer) > MAX_MODEL_BYTES:
+            raise ValueError(f"A sentence model may have at most {MAX_MODEL_BYTES} bytes")
 
-    weights: VocabularyWeights
-    term_vectors: np.ndarray
-    name = "distilled"
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "SentenceEncoder":
+        """The model that was exported to a folder."""
+        return cls(*[files.read_bytes(spark, f"{folder}/{name}") for name in MODEL_FILES])
 
     @classmethod
-    def fit(cls, vectors: DataFrame) -> "DistilledEncoder":
-        """Learn from ``text_vectors`` by ridge regression on the terms' leading directions."""
-        texts = vectors.withColumnRenamed("comment_clean", "comments")
-        weights = VocabularyWeights.fit(texts, min_documents=1)
-        width = len(weights.terms)
-        examples = stage(
-            weights.transform(texts, "vector").select(
-                entries("vector").alias("entries"), F.lit(1).alias("copies"), "embedding"
-            )
-        )
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            targets = unit_rows(to_matrix(batch["embedding"], DIMENSIONS))
-            return SparseRows.from_arrow(batch["entries"]).transposed(width).times(targets)
-
-        directions, energies = leading_directions(examples.drop("embedding"), width, COMPONENTS)
-        products = sum_matrices(examples, of_batch, (width, DIMENSIONS))
-        return cls(weights, directions / (energies + RIDGE) @ (directions.T @ products))
+    def from_table(cls, models: DataFrame) -> "SentenceEncoder":
+        """The ``model_onnx`` and ``tokenizer_json`` of the row with the largest ``model_id``."""
+        current = models.orderBy(F.desc("model_id")).first()
+        if current is None:
+            raise ValueError("The table of sentence models is empty")
+        return cls(bytes(current.model_onnx), bytes(current.tokenizer_json))
 
     def transform(self, texts: DataFrame) -> DataFrame:
-        """Sum the vectors of each text's terms; one without known terms gets the mean direction."""
-        term_vectors = self.term_vectors
-        prior = PRIOR_WEIGHT * unit_rows(term_vectors.sum(axis=0) + PRIOR_WEIGHT)
-
-        @F.arrow_udf("array<float>")
-        def encoded(vectors: pa.Array) -> pa.Array:
-            return _embeddings(SparseRows.from_arrow(vectors).times(term_vectors) + prior)
+        """Add the ``embedding`` of each whole text: its mean token vector, at length 1.
 
-        weighted = self.weights.transform(
-            texts.withColumn("comments", F.col("comment_clean")), "_vector"
-        )
-        return weighted.select(*texts.columns, encoded(entries("_vector")).alias("embedding"))
+        If the tokenizer sets a limit on length, a longer text is read in several windows.
+        """
+        exported = texts.sparkSession.sparkContext.broadcast((self.model, self.tokenizer))
 
+        @F.arrow_udf("array<float>")
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            session, tokenizer = _open_model(*exported.value)
+            for batch in batches:
+                sums = _token_sums(session, tokenizer, batch.to_pylist())
+                yield to_arrays(unit_rows(sums).astype(np.float32))
 
-def _embeddings(sums: np.ndarray) -> pa.Array:
-    return to_arrays(unit_rows(sums).astype(np.float32))
+        return texts.withColumn("embedding", encoded("comment_clean"))
 
 
 def _open_model(model: bytes, tokenizer_json: bytes):
@@ -117,7 +72,6 @@ def _open_model(model: bytes, tokenizer_json: bytes):
     options.intra_op_num_threads = 1
     tokenizer = Tokenizer.from_buffer(tokenizer_json)
     tokenizer.no_padding()
-    tokenizer.enable_truncation(WINDOW_TOKENS)
     return onnxruntime.InferenceSession(model, options), tokenizer
 
 
@@ -127,15 +81,19 @@ def _token_sums(session, tokenizer, texts: list[str]) -> np.ndarray:
         (len(window.ids), row, window.ids)
         for row, first in enumerate(map(tokenizer.encode, texts))
         for window in (first, *first.overflowing)
+        if window.ids
     )
     sums = np.zeros((len(texts), DIMENSIONS))
-    for start in range(0, len(windows), WINDOWS_PER_CALL):
-        lengths, rows, ids = zip(*windows[start : start + WINDOWS_PER_CALL], strict=True)
-        mask = (np.arange(lengths[-1]) < np.array(lengths)[:, None]).astype(np.int64)
+    while windows:
+        longest = windows[-1][0]
+        count = max(TOKENS_PER_CALL // longest, 1)
+        lengths, rows, ids = zip(*windows[-count:], strict=True)
+        del windows[-count:]
+        mask = (np.arange(longest) < np.array(lengths)[:, None]).astype(np.int64)
         padded = np.zeros_like(mask)
         padded[mask == 1] = np.concatenate(ids)
         offered = {"input_ids": padded, "attention_mask": mask, "token_type_ids": 0 * mask}
         inputs = {needed.name: offered[needed.name] for needed in session.get_inputs()}
-        tokens = session.run(None, inputs)[0]
-        np.add.at(sums, list(rows), (tokens * mask[..., None]).sum(axis=1))
+        for row, length, tokens in zip(rows, lengths, session.run(None, inputs)[0], strict=True):
+            sums[row] += tokens[:length].sum(axis=0, dtype=float)
     return sums

@@ -93,6 +93,13 @@ class ChainedImputer:
         return cls(**store.read_record("imputer"))
 
 
+def complete_measures(bookings: DataFrame, imputer: ChainedImputer) -> DataFrame:
+    """All measures as absolute doubles, with gaps only in those that the imputer never saw."""
+    unseen = [name for name in MEASURES if name not in imputer.columns]
+    known = {name: magnitude(name).cast("double") for name in unseen}
+    return imputer.transform(bookings).withColumns(known)
+
+
 def with_gap_names(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Add ``gaps``: the names of the columns in which the row is null or not finite."""
     names = constant(columns, "array<string>")

@@ -17,7 +17,8 @@ from staylens.functions import text
 from staylens.functions.core import constant
 from staylens.models.sparse import entries
 from staylens.operators.comments import count_items
-from staylens.sources.store import Store
+from staylens.operators.sizing import spread
+from staylens.sources.store import Store, stage
 
 VOCABULARY_SIZE = 5_000
 MIN_DOCUMENTS = 3
@@ -29,6 +30,15 @@ def with_terms(rows: DataFrame) -> DataFrame:
     return rows if "terms" in rows.columns else rows.withColumn("terms", text.terms())
 
 
+def distinct_texts(rows: DataFrame, *also_by: str) -> DataFrame:
+    """Each different comment with its ``terms`` and the number of its ``copies``, staged.
+
+    Every fit takes this in place of the rows, so that a text is tokenised once for all of them.
+    """
+    texts = rows.groupBy("comments", *also_by).agg(F.count("*").alias("copies"))
+    return stage(with_terms(spread(texts, "comments")))
+
+
 def vocabulary(
     rows: DataFrame, size: int = VOCABULARY_SIZE, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
@@ -36,9 +46,10 @@ def vocabulary(
 
     Ties at the cut go by code point too, so the same comments always give the same vocabulary.
     """
-    documents = rows.agg(F.count("*")).scalar()
+    texts = _with_copies(with_terms(rows))
+    documents = texts.agg(F.sum("copies")).scalar()
     return (
-        count_items(rows, text.terms())
+        count_items(texts, F.col("terms"), copies="copies")
         .toDF("term", "term_count", "document_count")
         .where(F.col("document_count") >= min_documents)
         .orderBy(F.desc("term_count"), "term")
@@ -62,7 +73,7 @@ class VocabularyWeights:
 
     @classmethod
     def fit(cls, rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> "VocabularyWeights":
-        """Learn the vocabulary, with every row as one document."""
+        """Learn the vocabulary from rows, each one document, or from their ``distinct_texts``."""
         learned = vocabulary(rows, min_documents=min_documents)
         idf = dict(sorted(learned.select("term", "idf").collect()))
         # Vectors cannot be empty, so without any term there is one slot that nothing fills.
@@ -111,8 +122,8 @@ class HashedWeights:
         """Count the rows, and the rows that occupy each bucket."""
         # One extra bucket that every row occupies counts the rows in the same scan.
         buckets = F.array_append(entries("_counts")["indices"], HASH_BUCKETS)
-        counted = _hashed(rows).select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
-        found = counted.toArrow()
+        occupied = _with_copies(_hashed(rows)).select(F.explode(buckets).alias("bucket"), "copies")
+        found = occupied.groupBy("bucket").agg(F.sum("copies").alias("count")).toArrow()
         counts = np.zeros(HASH_BUCKETS + 1, dtype=np.int64)
         counts[found["bucket"].to_numpy()] = found["count"].to_numpy()
         return cls(int(counts[-1]), counts[:-1])
@@ -133,6 +144,10 @@ class HashedWeights:
         return cls(int(saved["documents"]), saved["counts"])
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1))
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     hashing = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="_counts")
     return hashing.transform(with_terms(rows))

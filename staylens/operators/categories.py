@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import stays
 from staylens.functions.core import constant
-from staylens.functions.numbers import total
+from staylens.functions.numbers import magnitude, total
 from staylens.functions.text import caption, is_plain_decimal
 from staylens.operators.columns import by_field, require_columns
 from staylens.schema import ATTRIBUTES, CATEGORIES, CODED_FIELDS
@@ -22,15 +22,21 @@ def display_columns(rules: CategoryRules, fields: tuple = CODED_FIELDS) -> dict[
     return {field: rules.display(field) for field in fields}
 
 
-def group_columns(rules: CategoryRules) -> dict[str, Column]:
+def group_columns(rules: CategoryRules, read: stays.Reader = magnitude) -> dict[str, Column]:
     """Season, region of origin, and size and kind of the party."""
     return {
         "season_group": rules.group("arrival_date_month"),
         "country_group": rules.group("country"),
-        **stays.party_columns(),
+        **stays.party_columns(read),
     }
 
 
+def derived_columns(rules: CategoryRules, completed: bool = False) -> dict[str, Column]:
+    """Revenue, groups and bands. The numbers of ``completed`` rows count as they are, signed."""
+    read = F.col if completed else magnitude
+    return stays.revenue_columns(read) | group_columns(rules, read) | stays.band_columns(read)
+
+
 def category_columns(rules: CategoryRules) -> dict[str, Column]:
     """The twelve categories of a raw booking, in their order of importance."""
     columns = display_columns(rules, ATTRIBUTES) | group_columns(rules) | stays.band_columns()

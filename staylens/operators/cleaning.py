@@ -10,7 +10,7 @@ from staylens.functions.numbers import magnitude
 from staylens.functions.ratings import valid_rating
 from staylens.functions.text import folded
 from staylens.operators.columns import by_field, stack
-from staylens.schema import BOOKING_TYPES, CODED_FIELDS, number_columns, text_columns
+from staylens.schema import BOOKING_TYPES, CODED_FIELDS, MEASURES, number_columns, text_columns
 from staylens.sources.rules import CategoryRules
 
 # What exports write into a text cell that has no value.
@@ -19,24 +19,32 @@ RULED_FIELDS = ("arrival_date_month", "is_canceled", "country", *CODED_FIELDS)
 
 
 def normalise(frame: DataFrame) -> DataFrame:
-    """Fold all text and make all numbers absolute and finite, without repairing any spelling."""
+    """Fold all text and make all numbers absolute, finite doubles, without repairing any spelling.
+
+    As doubles, even the smallest integers have an absolute value.
+    """
+    names = number_columns(frame)
+    widened = frame.withColumns({name: F.col(quoted(name)).cast("double") for name in names})
     text = {name: folded(name) for name in text_columns(frame)}
-    numbers = {name: magnitude(name) for name in number_columns(frame)}
-    return frame.withColumns(text | numbers)
+    return widened.withColumns(text | {name: magnitude(name) for name in names})
 
 
 def clean(bookings: DataFrame, rules: CategoryRules) -> DataFrame:
-    """Normalise, repair spellings by the rules, read the cancellation flag and check the rating.
+    """Clean the text, make the measures absolute and finite, and check the rating.
 
     Columns that are not part of a raw booking pass through. Cleaning a cleaned table changes
     nothing as long as the rules also cover their own labels.
     """
-    raw = bookings.select(*[name for name in bookings.columns if name in BOOKING_TYPES])
-    text = {name: rules.label(name) for name in text_columns(raw)}
-    numbers = {name: magnitude(name) for name in number_columns(raw)}
-    special = {"is_canceled": rules.cancel_flag(), "rating": valid_rating()}
-    present = {name: value for name, value in special.items() if name in raw.columns}
-    return bookings.withColumns(text | numbers | present)
+    numbers = {name: magnitude(name) for name in number_columns(bookings) if name in MEASURES}
+    rating = {"rating": valid_rating()} if "rating" in bookings.columns else {}
+    return clean_text(bookings, rules).withColumns(numbers | rating)
+
+
+def clean_text(bookings: DataFrame, rules: CategoryRules) -> DataFrame:
+    """Fold the text, repair spellings by the rules and read the cancellation flag."""
+    text = {name: rules.label(name) for name in text_columns(bookings) if name in BOOKING_TYPES}
+    flag = {"is_canceled": rules.cancel_flag()} if "is_canceled" in bookings.columns else {}
+    return bookings.withColumns(text | flag)
 
 
 def is_complete(frame: DataFrame) -> Column:

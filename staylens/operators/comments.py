@@ -112,21 +112,25 @@ def index_comments(rows: DataFrame) -> DataFrame:
     )
 
 
-def count_items(documents: DataFrame, items: Column, per: Sequence[str] = ()) -> DataFrame:
+def count_items(
+    documents: DataFrame, items: Column, per: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """For each ``item`` in the documents' arrays, its ``occurrences`` and ``document_count``.
 
     A document's distinct items are listed ahead of all its items, so both counts come from one
-    plain aggregation and no (document, item) pairs are shuffled.
+    plain aggregation and no (document, item) pairs are shuffled. ``copies`` may name a column that
+    says how many documents a row stands for.
     """
+    times = F.col(copies) if copies else F.lit(1)
     return (
-        documents.select(*per, items.alias("items"))
+        documents.select(*per, items.alias("items"), times.alias("times"))
         .withColumn("different", F.array_distinct("items"))
         .withColumn("n", F.size("different"))
-        .selectExpr(*per, "n", "posexplode(concat(different, items)) AS (place, item)")
+        .selectExpr(*per, "n", "times", "posexplode(concat(different, items)) AS (place, item)")
         .groupBy(*per, "item")
         .agg(
-            F.expr("count_if(place >= n) AS occurrences"),
-            F.expr("count_if(place < n) AS document_count"),
+            F.expr("sum(if(place >= n, times, 0)) AS occurrences"),
+            F.expr("sum(if(place < n, times, 0)) AS document_count"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Jobs that group complaints by meaning, using the supplied sentence vectors."""
+"""Jobs that group complaints by meaning, using sentence vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ from staylens.models.clusters import (
     text_vectors,
 )
 from staylens.operators import comments
+from staylens.operators.columns import stack
+from staylens.operators.dedup import delivered_once
 from staylens.operators.joins import lookup
 from staylens.operators.sizing import spread
+from staylens.plans.vectors import stored_vectors
 from staylens.sources.store import Store, stage
 from staylens.sources.tables import Tables
 
@@ -37,6 +40,25 @@ def assign_comment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("row_id", "cluster_id", "similarity", "sample_comments")
 
 
+def encode_and_cluster_comments(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Encode the comments that lack a vector, then put every comment, old or new, in a cluster.
+
+    Vectors are kept as by ``embed_comments``, and the clusters come from history's top complaints.
+    Saves them as ``clusters``, and each text's cluster as ``text_clusters``.
+    """
+    tables, store = Tables(spark, data_dir), Store.open(spark, work_dir)
+    vectors = stored_vectors(tables, store, model_dir)
+    clusters = ComplaintClusters.fit(tables.bookings, vectors.drop("vector_source"))
+    clusters.save(store)
+    texts = store.write("text_clusters", clusters.nearest(vectors).drop("embedding"))
+    rows = stack(history=spread(tables.bookings), incoming=delivered_once(tables.incoming))
+    return clusters.look_up(comments.with_clean_comment(rows), texts).select(
+        "origin", "row_id", "vector_source", "cluster_id", "similarity", "sample_comments"
+    )
+
+
 def comment_cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each complaint cluster by all texts assigned to it, not just its first members."""
     tables = Tables(spark, data_dir)

@@ -10,7 +10,7 @@ def _cells(table: str) -> str:
     """One row per normalised cell of the 33 data columns."""
     head = "SELECT row_id, '@' AS column_name,"
     text = f"{head} {sql.fold('@')} AS text_value, NULL::DOUBLE AS number_value FROM {table}"
-    numbers = f"{head} NULL, {sql.size('@')}::DOUBLE FROM {table}"
+    numbers = f"{head} NULL, {sql.size('@')} FROM {table}"
     return f"""
     SELECT *, text_value IS NULL AND number_value IS NULL AS gap
     FROM ({sql.union(text, sql.TEXT)} UNION ALL {sql.union(numbers, sql.NUMBERS)})"""

@@ -60,8 +60,8 @@ def fold(text: str) -> str:
 
 
 def size(number: str) -> str:
-    """Absolute; null if not finite, or if it is the one integer that cannot be negated."""
-    return f"(CASE WHEN isfinite({number}::DOUBLE) THEN try(abs({number})) END)"
+    """Absolute, as a double; null if not finite."""
+    return f"(CASE WHEN isfinite({number}::DOUBLE) THEN abs({number}::DOUBLE) END)"
 
 
 def rule(field: str, wanted: str, spelling: str) -> str:

@@ -1,27 +1,24 @@
 """Jobs that turn comments into numbers: term weights, topics and sentence vectors."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.text import clean_comment
 from staylens.models.clusters import text_vectors
-from staylens.models.encoders import DistilledEncoder, PretrainedEncoder
+from staylens.models.encoders import SentenceEncoder
 from staylens.models.sparse import entries
-from staylens.models.terms import HashedWeights, VocabularyWeights, vocabulary
+from staylens.models.terms import HashedWeights, VocabularyWeights, distinct_texts, vocabulary
 from staylens.models.topics import TopicSpace
 from staylens.operators.columns import stack
 from staylens.operators.dedup import delivered_once
 from staylens.operators.sizing import spread
 from staylens.session import task_count
+from staylens.sources.files import temporary_scratch
 from staylens.sources.keyed_table import KeyedTable
-from staylens.sources.store import Store
+from staylens.sources.store import Store, stage
 from staylens.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
-SUPPLIED = "supplied"
+SUPPLIED, ENCODED = "supplied", "encoded"
 
 
 def comment_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +53,7 @@ def hashed_comment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn 30 latent topics and place every comment among them; saves the space as ``topics``."""
     bookings = spread(Tables(spark, data_dir).bookings)
-    space = TopicSpace.fit(bookings)
+    space = TopicSpace.fit(distinct_texts(bookings))
     space.save(Store.open(spark, work_dir).child("topics"))
     term_count = F.size(entries("term_vector")["indices"])
     return space.transform(bookings).select("row_id", term_count.alias("term_count"), "topics")
@@ -67,30 +64,43 @@ def embed_comments(
 ) -> DataFrame:
     """Give every distinct cleaned comment that has no sentence vector one, and store it.
 
-    The table ``sentence_vectors`` starts from the supplied vectors, and a rerun encodes only the
-    texts that it lacks. ``model_dir`` holds the pretrained model, exported to ONNX. Without it a
-    stand-in is distilled from the supplied vectors; the column ``encoder`` says which was used.
-    Returns all vectors that were not supplied.
+    The model is the current one of the table ``sentence_model``, or the one exported to
+    ``model_dir``. Returns all vectors that were not supplied.
     """
-    tables, store = Tables(spark, data_dir), Store.open(spark, work_dir)
-    table = KeyedTable(store.child("sentence_vectors"), ["comment_clean"])
-    if not table.exists:
-        supplied = text_vectors(tables.read("comment_vectors"))
-        table.upsert(supplied.withColumn("encoder", F.lit(SUPPLIED)))
-    stored = table.read()
+    stored = stored_vectors(Tables(spark, data_dir), Store.open(spark, work_dir), model_dir)
+    return stored.where(F.col("vector_source") == ENCODED)
+
+
+def stored_vectors(tables: Tables, store: Store, model_dir: str | None = None) -> DataFrame:
+    """Bring the table ``text_vectors`` up to date with all comments, old and new, and return it.
+
+    A text's ``vector_source`` is 'supplied' wherever ``comment_vectors`` has a usable vector for
+    it. Any other text is 'encoded' once, when it is first seen.
+    """
+    table = KeyedTable(store.child("text_vectors"), ["comment_clean"])
     if model_dir:
-        encoder = PretrainedEncoder(model_dir)
+        encoder = SentenceEncoder.from_folder(tables.spark, model_dir)
     else:
-        log.warning("No sentence model was given; distilling one from the supplied vectors")
-        encoder = DistilledEncoder.fit(stored.where(F.col("encoder") == SUPPLIED))
-
-    unseen = (
+        encoder = SentenceEncoder.from_table(tables.read("sentence_model"))
+    supplied = text_vectors(tables.read("comment_vectors"))
+    texts = (
         stack(history=spread(tables.bookings), incoming=tables.incoming)
         .select(clean_comment().alias("comment_clean"))
         .distinct()
         .where("comment_clean != ''")
-        .join(stored, "comment_clean", "left_anti")
-        .repartition(task_count(spark), F.xxhash64("comment_clean"))
     )
-    table.upsert(encoder.transform(unseen).withColumn("encoder", F.lit(encoder.name)))
-    return table.read().where(F.col("encoder") != SUPPLIED)
+    if table.exists:
+        known = table.read()
+        supplied = _lacking(supplied, known.where(F.col("vector_source") == SUPPLIED))
+        texts = _lacking(texts, known)
+    with temporary_scratch():
+        supplied = stage(supplied)
+        unseen = _lacking(texts, supplied)
+        unseen = unseen.repartition(task_count(tables.spark), F.xxhash64("comment_clean"))
+        sources = {SUPPLIED: supplied, ENCODED: encoder.transform(unseen)}
+        table.upsert(stack("vector_source", **sources))
+    return table.read().select("comment_clean", "embedding", "vector_source")
+
+
+def _lacking(texts: DataFrame, known: DataFrame) -> DataFrame:
+    return texts.join(known, "comment_clean", "left_anti")

@@ -25,6 +25,7 @@ DATA_TABLES = (
     "score_requests",
     "model_scores",
     "comment_vectors",
+    "sentence_model",
 )
 
 
@@ -34,7 +35,7 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def write_tables(folder: Path, sample_dir: str, tables: dict[str, list[dict] | None]) -> str:
-    """Copy the sample's tables, replacing some by the given rows and leaving outany set to None."""
+    """Copy the sample's tables, replacing some by the given rows and omitting any set to None."""
     for name in (*RULE_TABLES, *DATA_TABLES):
         source, target = f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet"
         if name not in tables:
