@@ -72,7 +72,8 @@ def find_contamination(
     An item shorter than the window must occur whole and unchanged; one shorter than every mask is
     no evidence of a leak. Null and empty texts overlap nothing, and neither does anything if the
     benchmark is empty. Repeated items count once, and rows that share an id share their result.
-    Rows without an id are reported as clean.
+    Rows without an id are reported as clean. Texts of any length are searched whole, other columns
+    are ignored, and an empty table gives an empty result.
     """
     windows = _verified_windows(docs, benchmark, rule).distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start_word", "end_word", "item_id")

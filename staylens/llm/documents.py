@@ -8,11 +8,11 @@ from staylens.operators.sizing import can_broadcast
 from staylens.sources.store import stage
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is null or not among the unwanted, with all their columns.
+def without_ids(docs: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose ``key`` is null or not among the unwanted, with all their columns.
 
     Few ids are broadcast. Otherwise they are hashed per partition, so texts are never sorted.
     """
-    ids = stage(unwanted.select("doc_id"))
+    ids = stage(unwanted.select(key))
     side = F.broadcast(ids) if can_broadcast(ids) else ids.hint("shuffle_hash")
-    return docs.join(side, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    return docs.join(side, key, "left_anti").select(*map(quoted, docs.columns))

@@ -38,7 +38,8 @@ def find_exact_duplicates(
 
     Of texts that are equal once normalised, the one with the most code points stays, and of those
     the smallest id (null last). A null text counts as empty. Repeated rows are copies like any
-    others, so exactly one row of each group is ``kept``. An empty table gives an empty result.
+    others, so exactly one row of each group is ``kept``. Texts of any length are compared whole,
+    other columns are ignored, and an empty table gives an empty result.
     """
     marked = _sorted_runs(docs.select("doc_id", "text"), normalise, F.sha2("content", 256))
     so_far = Window.partitionBy("range").orderBy("place")
@@ -86,7 +87,7 @@ def _best_first() -> list[Column]:
 
 
 def _across_seams() -> WindowSpec:
-    """The runs of one content. A range has two seams, so all such runs are few."""
+    """The runs of one content. With two seams to a range, all such runs can be broadcast."""
     return Window.partitionBy("seam_content").orderBy(*_best_first(), "range")
 
 

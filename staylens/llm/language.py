@@ -73,7 +73,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the share of the words that is expected to be in the predicted language; of equal
     shares the first language in the alphabet wins. A span has ``start``, ``end`` (code points, end
     exclusive) and ``lang``. A null text or one without letters is 'und' with score zero, as is
-    every text if the model knows no language. Repeated rows get the same result each.
+    every text if the model knows no language. A long text is one chain from end to end. Repeated
+    rows get equal results, other columns are ignored, and an empty table gives an empty result.
     """
     verdict = per_text(partial(_identify, model=model), VERDICT).alias("verdict")
     texts = spread(docs.select("doc_id", "text"), "doc_id")

@@ -54,8 +54,9 @@ def schedule_mixture(
     documents are not ``selected``, since the ``target_weight`` could no longer be held.
 
     A source's last block may be short. A share without any documents is left out, and the others
-    grow in proportion. Documents without a share have no place and are not selected. Texts are not
-    looked at, repeated rows get a position each, and an empty table gives an empty result.
+    grow in proportion. Documents without a share have no place and are not selected. Equal
+    deadlines go by the sources' names, and repeated rows get a position each. Texts and other
+    columns are ignored, and an empty table gives an empty result.
     """
     scheduled = _scheduled(docs.select("doc_id", "source"), shares, block_documents, seed)
     return scheduled.select("row.*", *scheduled.drop("row").columns)

@@ -62,8 +62,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For every row: ``doc_id``, the probability ``score`` and ``predicted`` (0 or 1).
 
-    Null, empty and blank texts score zero. Rows are scored one by one, so repeated rows score
-    alike, and an empty table gives an empty result.
+    Null, empty and blank texts score zero, and long ones are pooled whole. Repeated rows score
+    alike, other columns are ignored, and an empty table gives an empty result.
     """
     score = per_text(partial(_scores, model=model), "double").alias("score")
     scored = spread(docs.select("doc_id", "text"), "doc_id").select("doc_id", score)

@@ -54,7 +54,8 @@ def find_near_duplicates(
     Documents link if their fingerprints differ in at most ``max_distance`` bits. A component is
     named after, and keeps, its smallest id. Null and empty texts have the fingerprint zero and link
     like any others. Repeated rows get the same result each; a row without an id is kept, as nothing
-    could refer to it. An empty table gives an empty result.
+    could refer to it. Texts of any length are hashed whole, other columns are ignored, and an empty
+    table gives an empty result.
     """
     prints = stage(fingerprints(docs, shingle_words))
     distinct = stage(prints.dropna().groupBy("bits").agg(F.expr("bigint(min(doc_id)) AS node")))

@@ -83,7 +83,8 @@ def score_toxicity(
 
     A sentence is given by ``start`` and ``end`` (code points, end exclusive) and its ``score``. It
     offends if it is more likely toxic than not; a text predicted toxic always names its worst. Null
-    and empty texts score zero. Rows are scored one by one, so repeated rows score alike.
+    and empty texts score zero, and long ones are scored whole. Repeated rows score alike, other
+    columns are ignored, and an empty table gives an empty result.
     """
     texts = spread(docs.select("doc_id", "text"), "doc_id")
     return texts.select("doc_id", _verdict(model, threshold).alias("verdict")).select(

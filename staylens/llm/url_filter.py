@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.core import constant
+from staylens.llm.documents import without_ids
 from staylens.operators.joins import lookup
 from staylens.sources.store import stage
 
@@ -54,7 +55,8 @@ def judge_urls(
     'block' if the host's ``bad_rate_bound`` exceeds ``max_bad_rate``, and else 'allow'.
 
     A null URL, or one without '://', has an empty host and path, and that host is judged like any
-    other. Repeated rows count as often as they occur. An empty table gives an empty result.
+    other. Repeated rows count as often as they occur, other columns are ignored, and an empty
+    table gives an empty result.
     """
     located = stage(pages.select("page_id", *url_parts(F.col("url")), F.col("bad").cast("boolean")))
     reputation = stage(host_reputation(located, confidence, public_suffixes))
@@ -73,6 +75,12 @@ def judge_urls(
     )
 
 
+def drop_blocked(pages: DataFrame, rules: Sequence[UrlRule] = (), **settings) -> DataFrame:
+    """The pages that ``judge_urls`` does not block, with all their columns."""
+    blocked = judge_urls(pages, rules, **settings).where("verdict = 'block'")
+    return without_ids(pages, blocked, "page_id")
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """The ``host``, with A to Z in lower case, and the ``path`` without query and fragment."""
     host, path = (
