@@ -1,7 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept and the data folder. All but
-the last return documents with the columns that they came with.
+the last return documents with just the columns that they came with, whatever those are called.
+Texts are read whole, a null text counts as empty, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from staylens.llm.jobs import labels_for
 from staylens.llm.mixing import mix_sources, tempered_shares
 from staylens.llm.simhash import drop_near_duplicates
 from staylens.llm.toxicity import drop_toxic, fit_toxicity
-from staylens.sources.store import stage
+from staylens.sources.files import scratch_folder, temporary_scratch
 from staylens.sources.tables import Tables
 
 
@@ -54,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to shared storage."""
+    """Apply the stages to the folder's ``documents``, writing each result to shared storage.
+
+    Whatever else a stage has written on the way is removed as soon as its result is there.
+    """
     docs = Tables(spark, sf_dir).read("documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with temporary_scratch():
+            step(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
