@@ -10,6 +10,7 @@ offers a quarter of the inputs in turn, so every tree weighs every input at one
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -58,13 +59,13 @@ class BoostedTrees:
         model = cls(splits, np.zeros((ROUNDS, classes, LEAVES)))
         tasks = tasks_for(examples.sparkSession, rows, *ROWS_PER_TASK)
         edges = _bin_edges(examples, rows)
-        with temporary_scratch():
+        with temporary_scratch(), ExitStack() as caching:
             binned = _binned(examples.repartition(tasks, F.xxhash64("row_id")), edges, classes)
-            table, written = stage(binned), 0
+            table, written = _snapshot(binned, caching), 0
             for scan in range(ROUNDS + DEPTH - 1):
                 complete = scan - DEPTH + 1
                 if complete - written == ROUNDS_PER_SNAPSHOT:
-                    table = stage(_rescored(table, edges, model[written:complete]))
+                    table = _snapshot(_rescored(table, edges, model[written:complete]), caching)
                     written = complete
                 growing = [n for n in range(complete, scan + 1) if 0 <= n < ROUNDS]
                 levels = {number - written: scan - number for number in growing}
@@ -138,6 +139,14 @@ def _binned(examples: DataFrame, edges: np.ndarray, classes: int) -> DataFrame:
     return examples.select(bins.alias("bins"), "label", "weight", scores.alias("scores"))
 
 
+def _snapshot(rows: DataFrame, caching: ExitStack) -> DataFrame:
+    """Stage the rows, which outlasts any executor, and cache them in place of the last ones."""
+    staged = stage(rows)
+    caching.close()
+    caching.callback(staged.unpersist)
+    return staged.cache()
+
+
 def _replay(
     batch: pa.RecordBatch, edges: np.ndarray, splits: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

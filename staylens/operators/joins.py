@@ -16,6 +16,7 @@ from staylens.functions.numbers import total
 from staylens.operators.columns import require_columns
 from staylens.operators.sizing import can_broadcast
 from staylens.session import task_count
+from staylens.sources.store import stage
 
 ROWS_PER_SLICE = 10_000
 # Bounds the broadcast list of salted keys. Any further key is smaller than each of those, so it
@@ -133,7 +134,7 @@ def _key_counts(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -
 def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many joined rows, if any: their slices and which side to split."""
     tasks = task_count(left.sparkSession)
-    found = (
+    found = stage(
         _key_counts(left, right, keys)
         .where(F.col("joined_rows") > ROWS_PER_SLICE)
         .orderBy(F.desc("joined_rows"), *keys)
@@ -143,9 +144,8 @@ def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) ->
             F.expr(f"least(ceil(joined_rows / {ROWS_PER_SLICE}), {4 * tasks}) AS _slices"),
             F.expr("left_rows >= right_rows AS _split_left"),
         )
-        .toArrow()
     )
-    return left.sparkSession.createDataFrame(found) if len(found) else None
+    return None if found.isEmpty() else found
 
 
 def _sliced(

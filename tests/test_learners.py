@@ -68,6 +68,7 @@ def test_boosting_learns_what_no_line_separates_and_alike_in_any_number_of_tasks
     points = np.random.default_rng(4).uniform(-1, 1, size=(8000, 3))
     labels = (np.abs(points[:, :2]) > 0.5).sum(axis=1)
     rows, models = examples(spark, points, labels), []
+    cached_before = len(spark.sparkContext._jsc.getPersistentRDDs())
     monkeypatch.setattr(boosting, "ROUNDS", 40)
     for tasks, rounds_per_snapshot in ((2, 30), (4, 7)):
         monkeypatch.setattr(boosting, "ROWS_PER_TASK", (6000 // tasks, 6000 // tasks))
@@ -76,6 +77,7 @@ def test_boosting_learns_what_no_line_separates_and_alike_in_any_number_of_tasks
     model, other = models
     assert np.array_equal(model.splits, other.splits) and np.array_equal(model.values, other.values)
     assert model.values.shape == (40, 3, 16)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
     scores = column(model.with_scores(rows, "features", "scores"), "scores")
     assert (scores.argmax(axis=1) == labels)[6000:].mean() > 0.9
 
