@@ -24,9 +24,15 @@ ROWS_PER_SLICE = 10_000
 HOT_KEYS_PER_TASK = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, row_key: str = "row_id") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_key: str = "row_id",
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
     """Left-join a table that has one row per key. ``row_key`` tells the rows apart."""
-    return balanced_join(rows, table, [key], "left", row_key)
+    return balanced_join(rows, table, [key], "left", row_key, counted_on=counted_on)
 
 
 def keep_matching(
@@ -47,19 +53,22 @@ def balanced_join(
     left_id: str,
     right_id: str | None = None,
     match_nulls: bool = False,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """An 'inner', 'left' or 'full' join of frames that share only the key columns.
 
     A right side that passes the size check is broadcast. Otherwise a scan of the key columns
     looks for hot keys. The larger side of each is dealt into slices by its id column, and the
     smaller side is copied to every slice. Leave out ``right_id`` if the right has one row per key.
+
+    If the left side is costly, ``counted_on`` can give an earlier form of the same rows to scan.
     """
     twins = {key: f"_right_{key}" for key in keys}
     equal = F.equal_null if match_nulls else lambda a, b: F.col(a) == F.col(b)
     same_key = [equal(key, twin) for key, twin in twins.items()]
     if how != "full" and can_broadcast(right):
         joined = left.join(F.broadcast(right.withColumnsRenamed(twins)), same_key, how)
-    elif (hot := _hot_keys(left, right if right_id else None, keys)) is None:
+    elif (hot := _hot_keys(counted_on or left, right if right_id else None, keys)) is None:
         joined = left.join(right.withColumnsRenamed(twins), same_key, how)
     else:
         # Rows whose key cannot match need no partners copied to them, so both sides are split.
