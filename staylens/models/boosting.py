@@ -36,7 +36,8 @@ from staylens.sources.store import Store, stage
 ROUNDS = 300
 LEARNING_RATE = 0.05
 L2 = 1.0
-BINS = 32
+MIN_LEAF_CURVATURE = 1.0
+BINS = 16
 
 # Derivatives are rounded to multiples of this, which makes their sums exact in any order.
 QUANTUM = 2.0**-16
@@ -223,6 +224,9 @@ def _best_splits(sums: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np
     last_of_feature = np.searchsorted(features, features, side="right")
     right = np.zeros_like(sums)
     right[..., 1:] = running.take(last_of_feature, axis=-1) - running[..., :-1]
-    best = sum(side.real**2 / (side.imag + L2) for side in (whole - right, right)).argmax(axis=-1)
+    left = whole - right
+    drops = sum(side.real**2 / (side.imag + L2) for side in (left, right))
+    drops[..., 1:] *= np.minimum(left.imag, right.imag)[..., 1:] >= MIN_LEAF_CURVATURE
+    best = drops.argmax(axis=-1)
     chosen = np.take_along_axis(right, best[..., None], axis=-1)
     return best, np.concatenate([whole - chosen, chosen], axis=-1)

@@ -19,14 +19,16 @@ RULED_FIELDS = ("arrival_date_month", "is_canceled", "country", *CODED_FIELDS)
 
 
 def normalise(frame: DataFrame) -> DataFrame:
-    """Fold all text and make all numbers absolute, finite doubles, without repairing any spelling.
-
-    As doubles, even the smallest integers have an absolute value.
-    """
-    names = number_columns(frame)
-    widened = frame.withColumns({name: F.col(quoted(name)).cast("double") for name in names})
+    """Fold all text and make all numbers absolute and finite, without repairing any spelling."""
     text = {name: folded(name) for name in text_columns(frame)}
-    return widened.withColumns(text | {name: magnitude(name) for name in names})
+    numbers = {name: magnitude(name) for name in number_columns(frame)}
+    return frame.withColumns(text | numbers)
+
+
+def for_profiling(frame: DataFrame) -> DataFrame:
+    """``normalise`` with numbers as doubles, so that even the smallest integer has a size."""
+    doubles = {name: F.col(quoted(name)).cast("double") for name in number_columns(frame)}
+    return normalise(frame.withColumns(doubles))
 
 
 def clean(bookings: DataFrame, rules: CategoryRules) -> DataFrame:

@@ -1,6 +1,6 @@
 """Data quality and distribution reports over all columns of a table at once.
 
-The functions expect a frame that went through ``cleaning.normalise``: folded text, finite numbers.
+The functions expect a frame from ``cleaning.for_profiling``: folded text, finite numbers.
 """
 
 import math

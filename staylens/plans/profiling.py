@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import profiling
-from staylens.operators.cleaning import normalise
+from staylens.operators.cleaning import for_profiling
 from staylens.operators.dedup import distinct_stays
 from staylens.operators.sizing import spread
 from staylens.session import concurrently
@@ -19,33 +19,33 @@ GAPPIEST_COLUMNS = 15
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's nulls (non-finite numbers included) and 'none' entries, and rank them."""
-    return profiling.missing_values(normalise(Tables(spark, data_dir).bookings))
+    return profiling.missing_values(for_profiling(Tables(spark, data_dir).bookings))
 
 
 def incomplete_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many bookings have any gap, to weigh dropping them against filling them."""
-    return profiling.incomplete_rows(normalise(Tables(spark, data_dir).bookings))
+    return profiling.incomplete_rows(for_profiling(Tables(spark, data_dir).bookings))
 
 
 def column_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every folded text and absolute number of every column with its count and share."""
     bookings = Tables(spark, data_dir).bookings
-    return profiling.with_share(profiling.value_counts(normalise(bookings)), bookings)
+    return profiling.with_share(profiling.value_counts(for_profiling(bookings)), bookings)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all columns in one scan: counts, ranges, estimated distinct counts and medians."""
-    return profiling.sketch_columns(normalise(spread(Tables(spark, data_dir).bookings)))
+    return profiling.sketch_columns(for_profiling(spread(Tables(spark, data_dir).bookings)))
 
 
 def missingness_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each column's gaps depend on each text column, or are missing at random."""
-    return profiling.missingness_tests(normalise(spread(Tables(spark, data_dir).bookings)))
+    return profiling.missingness_tests(for_profiling(spread(Tables(spark, data_dir).bookings)))
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give histograms and smoothed curves of lead time, week, waiting days and daily rate."""
-    numbers = normalise(Tables(spark, data_dir).bookings.select(*CURVE_COLUMNS))
+    numbers = for_profiling(Tables(spark, data_dir).bookings.select(*CURVE_COLUMNS))
     return profiling.density_curves(numbers, CURVE_COLUMNS)
 
 
@@ -70,7 +70,7 @@ def data_quality_report(
     columns with the most nulls, every chi-square test and the number of incomplete rows.
     """
     bookings, store = Tables(spark, data_dir).bookings, Store.open(spark, work_dir)
-    stays = stage(normalise(distinct_stays(bookings)))
+    stays = stage(for_profiling(distinct_stays(bookings)))
     missing, tests, *_ = concurrently(
         spark,
         partial(store.report, "missing_values", profiling.missing_values(stays)),
