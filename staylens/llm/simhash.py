@@ -159,7 +159,9 @@ def _in_buckets(members: DataFrame, free_masks: set[int], max_distance: int) ->
 
 
 def _links_within(placed: DataFrame, max_distance: int) -> DataFrame:
-    return (
+    # A repeated task may span the same members with other links. Staging keeps a later shuffle
+    # from mixing two attempts, which could break a component when an executor is lost.
+    return stage(
         placed.groupBy("bucket")
         .agg(F.collect_list(F.struct("node", "bits")).alias("members"))
         .where("size(members) > 1")
