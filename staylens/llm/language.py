@@ -6,7 +6,7 @@ forward-backward algorithm weighs both to give every word its probabilities. Tex
 a whole, so the training sequences are spliced from stretches of different texts.
 """
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -98,10 +98,11 @@ def forward_backward(
         (slice(before, before + count), slice(here, here + count))
         for before, here, count in np.column_stack([first[:-1], first[1:], running[1:]]).tolist()
     ]
+    word_at = np.empty_like(packed)
+    word_at[packed] = np.arange(len(packed))
 
-    top, moves = scores.max(axis=1, keepdims=True), np.exp(transitions)
-    likely, ones = np.empty_like(scores), np.ones((len(moves), 1))
-    likely[packed] = np.exp(scores - top)
+    top, moves = reduce(np.maximum, scores.T), np.exp(transitions)
+    likely, ones = np.exp(scores - top[:, None]).take(word_at, axis=0), np.ones((len(moves), 1))
     scale = likely @ ones
     forward = likely / scale
     for before, here in steps:
@@ -113,9 +114,9 @@ def forward_backward(
         backward[before] = onward = ahead[here] @ moves.T
         ahead[before] *= onward
 
-    follows = np.flatnonzero(position)
-    expected = forward[packed[follows - 1]].T @ ahead[packed[follows]] * moves
-    return (forward * backward)[packed], expected, np.log(scale).sum() + top.sum()
+    later = slice(running[0], None)
+    expected = forward.take(packed[word_at[later] - 1], axis=0).T @ ahead[later] * moves
+    return (forward * backward).take(packed, axis=0), expected, np.log(scale).sum() + top.sum()
 
 
 def chain_loss(
@@ -140,7 +141,7 @@ def chain_loss(
 
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray, into: np.ndarray, size: int = 0) -> np.ndarray:
-    return np.column_stack([np.bincount(into, column[rows], size) for column in table.T])
+    return np.column_stack([np.bincount(into, line.take(rows), size) for line in table.T.copy()])
 
 
 def _word_scores(words: Features, weights: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,14 +23,16 @@ HASH_BASE = 0x9E3779B97F4A7C15
 def per_text(function: Callable[[list[str]], Sequence], result: str) -> Column:
     """Apply a function from a chunk of whole texts to their results to the column ``text``.
 
-    Null is passed as the empty text, and bytes that are not UTF-8 as replacement characters.
+    Null is passed as the empty text, and bytes that are not UTF-8 as replacement characters. Texts
+    of similar length share a chunk, which suits functions that step through all of them at once.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     @F.arrow_udf(result)
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(function(chunk), arrow_type) for chunk in chunks(texts)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+        order = pc.sort_indices(pc.binary_length(texts))
+        parts = [pa.array(function(chunk), arrow_type) for chunk in chunks(texts.take(order))]
+        return pa.chunked_array(parts, arrow_type).combine_chunks().take(pc.sort_indices(order))
 
     return apply(F.make_valid_utf8("text"))
 
