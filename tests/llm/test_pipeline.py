@@ -12,17 +12,16 @@ import corpus_pipeline
 from staylens.llm import jobs
 from staylens.llm.mixing import BLOCK_DOCUMENTS
 from tests.llm.corpus import DOCUMENTS, prose
-from tests.support import frame, values
+from tests.support import close, frame, values
 
+LEARNING_JOBS = [jobs.toxicity_scores, jobs.quality_scores, jobs.document_languages]
 JOBS = [
     jobs.benchmark_overlaps,
     jobs.exact_duplicates,
     jobs.near_duplicates,
     jobs.source_mixture,
-    jobs.toxicity_scores,
-    jobs.quality_scores,
-    jobs.document_languages,
     jobs.secret_spans,
+    *LEARNING_JOBS,
 ]
 CLASHING = """
     row content range key place length payload words seed bits node label ticket lane pile rank
@@ -90,3 +89,20 @@ def test_jobs_answer_once_for_every_row(spark, difficult, job):
     folder, docs = difficult
     answered = [row.doc_id for row in job(spark, folder).collect()]
     assert sorted(answered, key=str) == sorted(values(docs, "doc_id"), key=str)
+
+
+@pytest.mark.parametrize("job", LEARNING_JOBS)
+def test_nothing_but_the_text_of_a_held_out_document_matters(spark, tmp_path, job):
+    draw = random.Random(18)
+    texts = [prose(draw, 3, ("aa", "bb")[n % 2]) for n in range(90)]
+
+    def scored(name: str, tampered: set[int]) -> list[tuple]:
+        kinds = [(n + (n in tampered)) % 2 for n in range(90)]
+        rows = [(n, texts[n], ("aa", "bb")[kind], name) for n, kind in enumerate(kinds)]
+        labels = [(n, kind, kind) for n, kind in enumerate(kinds)]
+        folder = data_folder(spark, tmp_path / name, frame(spark, DOCUMENTS, rows), labels, [])
+        return values(job(spark, folder), "doc_id", "held_out", "score")
+
+    honest = scored("honest", set())
+    held_out = {doc_id for doc_id, is_held_out, _ in honest if is_held_out}
+    assert held_out and close(scored("tampered", held_out), honest)
