@@ -10,6 +10,8 @@ from staylens.session import task_count
 ONE_TASK_BYTES = 16 * 2**20
 SPREAD_BYTES_PER_TASK = 64 * 2**10
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# What Spark reports for a source that has no statistics.
+UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -17,6 +19,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def largest_scan_bytes(frame: DataFrame) -> int:
+    """The size of the largest table behind a frame. Unlike the estimate, no join inflates it."""
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+
+
 def can_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the session's ``autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
@@ -35,8 +43,7 @@ def spread(frame: DataFrame, row_key: str = "row_id") -> DataFrame:
     Large tables have enough tasks and are returned as they are: this adds no shuffle at scale.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = max(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+    size = largest_scan_bytes(frame)
     tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
     if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
         return frame
@@ -58,6 +65,13 @@ def tasks_for(spark: SparkSession, rows: float, fewest: int, most: int) -> int:
     return max(one_per_core, math.ceil(rows / most), 1)
 
 
+def tasks_for_bytes(frame: DataFrame, per_task: int) -> int:
+    """Enough tasks to keep the cluster busy and to give each about ``per_task`` bytes of files."""
+    size = largest_scan_bytes(frame)
+    by_size = math.ceil(size / per_task) if size < UNKNOWN_BYTES else 1
+    return max(by_size, task_count(frame.sparkSession))
+
+
 def in_fixed_order(frame: DataFrame, tasks: int, row_key: str = "row_id") -> DataFrame:
     """Deal rows to tasks, and order them there, by a hash of their unique key.
 
