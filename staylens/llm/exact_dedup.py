@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staylens.functions.core import constant
-from staylens.session import task_count
+from staylens.operators.sizing import tasks_for_bytes
 from staylens.sources.store import stage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SAMPLES_PER_RANGE = 32
+# Ranges multiply with the input. Their limit bounds the sample and the table of splitters; beyond
+# it they grow instead, which only makes their sorts spill more.
+BYTES_PER_RANGE = 64 * 2**20
+MAX_RANGES = 2**14
 # A sort key is hex text: the content's first bytes, its hash to tell apart texts that begin alike,
 # and the id's hash to tell apart copies.
 LEADING_BYTES = 12
@@ -96,7 +100,7 @@ def _sorted_runs(docs: DataFrame, normalise: Normaliser, payload: Column) -> Dat
 
     ``payload`` says what to retain of a row; it can use the ``row`` and its ``content``.
     """
-    ranges = task_count(docs.sparkSession)
+    ranges = min(tasks_for_bytes(docs, BYTES_PER_RANGE), MAX_RANGES)
     rows = docs.select(F.struct("*").alias("row"))
     text = F.coalesce("row.text", F.lit(""))
     content = normalise(text).cast("binary")
@@ -137,7 +141,7 @@ def _splitters(rows: DataFrame, content: Column, ranges: int) -> list[str]:
     one_in = max(rows.count() // wanted, 1)
     drawn = rows.where(F.pmod(F.hash("row.doc_id"), F.lit(one_in)) == 0)
     keys = _with_sort_key(drawn, content).select("key").orderBy(F.hash("key")).limit(2 * wanted)
-    sample = sorted(row.key for row in keys.collect())
+    sample = sorted(keys.toArrow()["key"].to_pylist())
     return sorted({sample[len(sample) * cut // ranges] for cut in range(1, ranges) if sample})
 
 
