@@ -75,7 +75,11 @@ def find_contamination(
     Rows without an id are reported as clean. Texts of any length are searched whole, other columns
     are ignored, and an empty table gives an empty result.
     """
-    windows = _verified_windows(docs, benchmark, rule).distinct()
+    windows = (
+        _verified_windows(docs, benchmark, rule)
+        .select("doc_id", "start_word", "end_word", F.explode_outer("item_ids").alias("item_id"))
+        .distinct()
+    )
     in_order = Window.partitionBy("doc_id").orderBy("start_word", "end_word", "item_id")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     found = (
@@ -113,21 +117,27 @@ def drop_contaminated(
 
 
 def _verified_windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """For each hit that holds: ``doc_id``, ``item_id``, ``start_word`` and ``end_word``."""
-    tests = stage(
-        _seeds(benchmark.select("item_id", "text").distinct(), "item_id", rule).select(
-            "seed",
-            "item_id",
-            F.xxhash64("item_id", "place").alias("seed_id"),
-            F.least(F.size("words"), F.lit(rule.window)).alias("width"),
-            _surroundings(rule).alias("expected"),
-        )
-    )
+    """For each hit that holds: ``doc_id``, ``item_ids``, ``start_word`` and ``end_word``."""
+    tests = stage(_test_seeds(benchmark, rule))
     seeds = _seeds(spread(docs.select("doc_id", "text"), "doc_id"), "doc_id", rule)
     found = _surroundings(rule).alias("found")
     hits = stage(_likely_among(seeds, tests).select("seed", "doc_id", "place", found))
     pairs = balanced_join(hits, tests, ["seed"], "inner", "doc_id", "seed_id")
-    return pairs.select("doc_id", "item_id", F.inline(_agreeing_stretch(rule)))
+    return pairs.select("doc_id", "item_ids", F.inline(_agreeing_stretch(rule)))
+
+
+def _test_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``seed`` with the words ``expected`` around it and the ``item_ids`` that have both.
+
+    A passage that many items share, such as an instruction, is thus verified once for a hit.
+    """
+    seeds = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", rule)
+    width = F.least(F.size("words"), F.lit(rule.window)).alias("width")
+    return (
+        seeds.groupBy("seed", width, _surroundings(rule).alias("expected"))
+        .agg(F.collect_set("item_id").alias("item_ids"))
+        .withColumn("seed_id", F.xxhash64("expected"))
+    )
 
 
 def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:

@@ -75,6 +75,25 @@ def test_case_punctuation_short_items_and_odd_rows(spark):
     assert values(drop_contaminated(docs.union(docs), tests), "doc_id") == [2, 2, 3, 3, 4, 4, 5, 5]
 
 
+def test_a_passage_that_many_items_share_is_verified_once_and_names_them_all(spark):
+    opening = [f"step{n}" for n in range(30)]
+    items = benchmark(spark, [" ".join([*opening, f"question{n}"]) for n in range(200)])
+    seeds = decontamination._test_seeds(items, OverlapRule())
+    shared = seeds.where("expected NOT LIKE '%question%'")
+    assert set(values(shared.groupBy("seed").count(), "count")) == {1}
+
+    docs = documents(spark, [" ".join(opening[:13]), " ".join(opening[:10])])
+    found = by_key(find_contamination(docs, items), "doc_id")
+    assert found[0].overlaps == [(0, 13, list(range(200)))] and not found[1].contaminated
+    assert values(drop_contaminated(docs, items), "doc_id") == [1]
+
+
+def test_an_item_without_an_id_still_contaminates(spark):
+    items = frame(spark, "item_id long, text string", [(None, " ".join(ITEM))])
+    (row,) = find_contamination(documents(spark, [" ".join(ITEM)]), items).collect()
+    assert row.contaminated and row.overlaps == [(0, len(ITEM), [])]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, [" ".join(ITEM)]), benchmark(spark, [])).count() == 1
 
