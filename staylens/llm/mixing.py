@@ -29,18 +29,34 @@ Shares = Mapping[str | None, int]
 
 
 def tempered_shares(
-    docs: DataFrame, exponent: float = 0.5, named_sources: int = 1_000, period: int = 100_000
+    docs: DataFrame,
+    exponent: float = 0.5,
+    max_boost: float = 4.0,
+    named_sources: int = 1_000,
+    period: int = 100_000,
 ) -> dict[str | None, int]:
     """Shares in proportion to a power of each source's size, which evens the sources out.
 
-    The largest ``named_sources`` get a share each, and all other documents one together.
+    No source is used up more than ``max_boost`` times as fast as the largest, so a few stray
+    documents cannot end the mixture before about one in ``max_boost`` of every source is in it.
+
+    The largest ``named_sources`` get a share each, unless too small to be sure of one slot in a
+    ``period``. All other documents get one together, which is zero if even they cannot fill a slot.
     """
+    documents = docs.count()
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count().dropna()
+    sizes = sizes.where(F.col("count") >= max_boost * documents / period)
     counts = dict(sizes.orderBy(F.desc("count"), "source").limit(named_sources).collect())
-    counts[None] = docs.count() - sum(counts.values())
-    weights = {source: count**exponent for source, count in counts.items() if count}
+    counts[None] = documents - sum(counts.values())
+    largest = max(counts.values())
+    weights = {
+        source: count * min((largest / count) ** (1 - exponent), max_boost)
+        for source, count in counts.items()
+        if count
+    }
     total = sum(weights.values())
-    return {source: max(round(period * weight / total), 1) for source, weight in weights.items()}
+    # Rounding up would ask more of a small source than it has.
+    return {source: int(period * weight / total) for source, weight in weights.items()}
 
 
 def schedule_mixture(

@@ -75,6 +75,23 @@ def test_small_and_missing_sources_share_one_weight_and_repeats_get_own_position
     assert len(set(values(found, "position"))) == 80
 
 
+def test_a_stray_source_does_not_end_the_mixture_early(spark):
+    docs = with_sources(spark, {"web": 2_000, "books": 500, "stray": 1})
+    mixed = mix_sources(docs, tempered_shares(docs), block_documents=1)
+    counts = dict(values(mixed.groupBy("source").count()))
+    assert counts["stray"] == 1 and counts["web"] >= 500
+    assert abs(counts["web"] - 2 * counts["books"]) <= 3
+
+
+def test_sources_too_small_for_a_slot_are_pooled_and_never_rounded_up(spark):
+    pooled = with_sources(spark, {"web": 400, **dict.fromkeys("abcde", 5)})
+    assert tempered_shares(pooled, period=20) == {"web": 16, None: 4}
+    docs = with_sources(spark, {"web": 400, "stray": 1})
+    shares = tempered_shares(docs, period=20)
+    assert shares == {"web": 19, None: 0}
+    assert values(mix_sources(docs, shares), "doc_id") == list(range(400))
+
+
 @pytest.mark.parametrize("shares", [{"web": -1}, {"web": 10**7}])
 def test_unusable_shares_are_refused(spark, shares):
     with pytest.raises(ValueError):
