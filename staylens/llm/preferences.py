@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staylens.operators.joins import keep_matching, lookup
+from staylens.operators.joins import lookup
+from staylens.operators.ranking import number_rows
 from staylens.sources import files
 from staylens.sources.store import stage
 
@@ -26,7 +27,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TRAINED_ROLES = ("assistant",)
 UNKNOWN_ROLE = "unknown"
-# No row holds more turn numbers than this, so no conversation has to fit into one task.
+# No row holds more turns of one side than this, so no conversation has to fit into one task.
 TURNS_PER_PART = 1024
 
 RENDERED = (
@@ -39,32 +40,22 @@ RENDERED = (
 def split_at_fork(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per ``conv_id`` and ``part``: the turns of the ``prompt``, ``chosen`` and ``rejected`` sides.
 
-    Both tables have ``conv_id``, ``turn`` (counting from 0), ``role`` and ``text``. Turns are equal
-    if their roles and texts are. A pair is one row, part 0, unless its turn numbers reach
-    ``TURNS_PER_PART``; it then goes on in further parts, to be joined column by column.
+    Both tables have ``conv_id``, ``turn``, ``role`` and ``text``. Turn numbers only give the order:
+    turns are equal if their roles and texts are. A pair is one row, part 0, unless a side has more
+    than ``TURNS_PER_PART`` turns; it then goes on in further parts, to be joined column by column.
 
     Rows without a ``conv_id`` belong to no pair, and repeated rows count once. Turns with one
-    number are ordered by role and text, and those without a number end part 0. A null role is
+    number are ordered by role and text, and those without a number come last. A null role is
     'unknown' and a null text empty. Equal conversations are all prompt; a missing one has no turns.
+    Texts of any length are kept whole, other columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False))
-    long_pairs = stage(turns.where("part > 0").select("conv_id").distinct())
-    forks = (
-        _compared(keep_matching(turns, long_pairs, ["conv_id"], "part"))
-        .where("shared < greatest(size(chosen), size(rejected))")
-        .groupBy("conv_id")
-        .agg(F.min("part").alias("fork"))
-    )
-    return (
-        lookup(_compared(turns), stage(forks), "conv_id", "part")
-        .withColumn("shared", F.expr("if(part > fork, 0, shared)"))
-        .selectExpr(
-            "conv_id",
-            "part",
-            "slice(chosen, 1, shared) AS prompt",
-            "slice(chosen, shared + 1, size(chosen)) AS chosen",
-            "slice(rejected, shared + 1, size(rejected)) AS rejected",
-        )
+    return _in_parts(turns).selectExpr(
+        "conv_id",
+        "part",
+        "slice(chosen, 1, shared) AS prompt",
+        "slice(chosen, shared + 1, size(chosen)) AS chosen",
+        "slice(rejected, shared + 1, size(rejected)) AS rejected",
     )
 
 
@@ -141,7 +132,6 @@ class ChatTemplate:
 def _turns(conversations: DataFrame, is_chosen: bool) -> DataFrame:
     return conversations.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.expr(f"greatest(turn DIV {TURNS_PER_PART}, 0) AS part"),
         F.lit(is_chosen).alias("is_chosen"),
         F.struct(
             F.isnull("turn").alias("unnumbered"),
@@ -154,6 +144,31 @@ def _turns(conversations: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """All pairs, ``_compared``. A count of the ids finds the few that need more than one part."""
+    long_sides = turns.groupBy("conv_id", "is_chosen").count().where(f"count > {TURNS_PER_PART}")
+    long_pairs = stage(long_sides.selectExpr("conv_id", "true AS is_long").distinct())
+    turns = turns.withColumn("part", F.lit(0).cast("long"))
+    if long_pairs.isEmpty():
+        return _compared(turns)
+    marked = lookup(turns, long_pairs, "conv_id", "numbered")
+    long = _long_parts(marked.where("is_long").select("conv_id", "is_chosen", "numbered"))
+    return _compared(marked.where("is_long IS NULL")).unionByName(long)
+
+
+def _long_parts(turns: DataFrame) -> DataFrame:
+    """Rank the turns across the cluster and compare part by part; none after the fork is shared."""
+    ranked = number_rows(stage(turns.distinct()), ["numbered"], "place", ["conv_id", "is_chosen"])
+    parts = stage(_compared(ranked.selectExpr("*", f"(place - 1) DIV {TURNS_PER_PART} AS part")))
+    differing = parts.where("shared < greatest(size(chosen), size(rejected))")
+    forks = stage(differing.groupBy("conv_id").agg(F.min("part").alias("fork")))
+    return (
+        lookup(parts, forks, "conv_id", "part")
+        .withColumn("shared", F.expr("if(part > fork, 0, shared)"))
+        .drop("fork")
+    )
+
+
 def _compared(turns: DataFrame) -> DataFrame:
     """Both sides of each part in order, and how many turns they begin with that are ``shared``."""
     differing = "array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false)"

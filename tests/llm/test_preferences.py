@@ -31,6 +31,12 @@ def conversations(spark, texts: dict[int, list]):
     return frame(spark, TURNS, rows[::-1])
 
 
+def joined_texts(parts: list) -> list[list[str]]:
+    """The texts of the prompt, the chosen and the rejected side, over all parts of one pair."""
+    sides = ("prompt", "chosen", "rejected")
+    return [[turn.text for row in sorted(parts) for turn in row[side]] for side in sides]
+
+
 def decoded(ids) -> str:
     return b"".join(TOKENS[token] for token in ids).decode()
 
@@ -89,6 +95,24 @@ def test_a_long_conversation_goes_on_in_parts_and_does_not_rejoin(spark, as_if_l
     assert len(parts) == 4 and joined == ["abcde", "fghijklm", "Fghijklm"]
 
 
+def test_turns_with_one_number_or_none_are_cut_into_parts_too(spark, monkeypatch):
+    monkeypatch.setattr(preferences, "TURNS_PER_PART", 4)
+    rows = [(1, 7, "user", text) for text in "nopqrst"] + [(1, None, "user", t) for t in "abcdefg"]
+    short = [(2, 0, "user", "short")]
+    chosen, rejected = frame(spark, TURNS, rows * 2 + short), frame(spark, TURNS, rows[:9] + short)
+    *parts, other = sorted(split_at_fork(chosen, rejected).collect())
+    assert [len(row.prompt) + len(row.chosen) for row in parts] == [4, 4, 4, 2]
+    assert joined_texts(parts) == [[*"nopqrstab"], [*"cdefg"], []]
+    assert joined_texts([other]) == [["short"], [], []]
+
+
+def test_the_two_sides_need_not_number_their_turns_alike(spark):
+    chosen = conversations(spark, {1: [*"abcd"]})
+    rejected = conversations(spark, {1: [*"abcX"]}).withColumn("turn", F.expr("5000 * turn - 1"))
+    parts = split_at_fork(chosen, rejected).collect()
+    assert len(parts) == 1 and joined_texts(parts) == [[*"abc"], ["d"], ["X"]]
+
+
 def test_empty_tables(spark, vocabulary):
     nothing = frame(spark, TURNS, [])
     assert format_preferences(nothing, nothing, vocabulary).collect() == []
