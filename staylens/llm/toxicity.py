@@ -4,6 +4,8 @@ A logistic model scores each sentence by its words and their stems, and noisy-or
 scores: P(document) = 1 - product(1 - P(sentence)). Only documents are labelled, so training has to
 work out which sentences are to blame, and the fitted model can then point them out. Weights cannot
 be negative, so harmless words never hide an insult, and an L1 penalty keeps all but a few at zero.
+That penalty is adaptive (Zou, "The Adaptive Lasso"): the less evidence there is against a word, the
+more its weight costs, so a wrong label is not blamed on the rare words that its text has.
 """
 
 from collections.abc import Iterator
@@ -37,6 +39,8 @@ NOTICED = 0.5
 BIAS_MEAN, BIAS_VARIANCE = -16.0, 1.0
 # Where training starts from: that a plain sentence is toxic, and that a label has no cause.
 FIRST_LOG_ODDS = (-8.0, -5.0)
+# Penalties stop growing below this evidence, which keeps the fit well conditioned.
+FAINTEST_EVIDENCE = 0.05
 
 VERDICT = "struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>"
 
@@ -62,11 +66,12 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 5_000,
     max_characters: int = 16_000_000,
-    penalty: float = 0.15,
+    penalty: float = 0.0005,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0).
 
     The fit uses a sample of at most ``max_rows`` whole texts with ``max_characters`` in all.
+    ``penalty`` is what a unit of weight costs for each of them, before dividing by the evidence.
     Without a toxic example the model scores everything zero.
     """
     sample = fetch_texts(labelled_sample(docs, labels, max_rows), max_characters)
@@ -101,7 +106,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def noisy_or_loss(
-    point: np.ndarray, bags: Bags, toxic: np.ndarray, importance: np.ndarray, penalty: float
+    point: np.ndarray, bags: Bags, toxic: np.ndarray, importance: np.ndarray, penalty: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The penalised negative log-likelihood of the documents' labels, and its gradient.
 
@@ -116,7 +121,7 @@ def noisy_or_loss(
     chance = np.maximum(-np.expm1(-hazard), 1e-300)
     pull = (bias - BIAS_MEAN) / BIAS_VARIANCE
     loss = importance @ np.where(toxic, -np.log(chance), hazard)
-    loss += penalty * (roots @ roots) + pull * (bias - BIAS_MEAN) / 2
+    loss += (penalty * roots) @ roots + pull * (bias - BIAS_MEAN) / 2
     by_hazard = importance * np.where(toxic, 1 - 1 / chance, 1)
     by_logit = by_hazard[bags.text] * NOTICED * chances * (1 - chances) / (1 - NOTICED * chances)
     by_weight = np.bincount(bags.feature, by_logit[bags.sentence], len(roots)) + penalty
@@ -206,6 +211,7 @@ def _train(
     suspects = evidence[evidence > 0]
     features = suspects.index.to_numpy(np.uint64)
     bags = _bags(texts, features)
-    loss = partial(noisy_or_loss, bags=bags, toxic=toxic, importance=importance, penalty=penalty)
+    costs = penalty * len(toxic) / np.maximum(suspects.to_numpy(), FAINTEST_EVIDENCE)
+    loss = partial(noisy_or_loss, bags=bags, toxic=toxic, importance=importance, penalty=costs)
     point = minimise(loss, np.append(np.sqrt(suspects), FIRST_LOG_ODDS), tolerance=1e-6)
     return ToxicityModel(features, point[:-2] ** 2, point[-2])
