@@ -2,61 +2,51 @@
 
 A source with weight w is cut into blocks. Its block j (from 0) is released at slot floor(j / w) and
 due before slot ceil((j + 1) / w), and every slot takes the released block that is due first. After
-any t slots, each source has then supplied w * t blocks, give or take less than one (Baruah et al.,
-"Proportionate Progress").
+any t slots, each source that has not run out has then supplied w * t blocks, give or take less than
+one (Baruah et al., "Proportionate Progress").
 
-Weights are whole-number shares, so the order repeats after as many slots as there are shares. Only
-that one period is worked out in advance; every document finds its slot from it by arithmetic.
+The slots are cut into spans that are scheduled side by side. Only blocks that may cross the end of
+a span, at most one per source and span, have to be compared between spans.
 """
 
-import heapq
-from collections.abc import Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Iterable, Mapping
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.session import task_count
 from staylens.sources.store import stage
 
 BLOCK_DOCUMENTS = 4
-# Bounds the sum of the shares, and with it the broadcast table of one period.
+# Shares are whole numbers, which keeps release times and deadlines exact.
+SHARES_PER_DOCUMENT = 1_000_000
+# Bounds the sum of the shares in a mapping; a table of shares has no such bound.
 MAX_PERIOD = 1_000_000
+# A source's blocks are listed in runs of this length, so that many tasks share a large source.
+BLOCKS_PER_RUN = 1_000
+SLOTS = "lane string, share long, block long, release long, deadline long, span long, slot long"
+DUE_FIRST = [("deadline", "ascending"), ("lane", "ascending")]
+NULL_LANE = "-"
 
-# The key None stands for all documents whose source is null or not named.
-Shares = Mapping[str | None, int]
+# Either a table with one row per ``source``, null included, and its whole ``share``, or a mapping,
+# in which the key None stands for all documents whose source is null or not named.
+Shares = DataFrame | Mapping[str | None, int]
 
 
-def tempered_shares(
-    docs: DataFrame,
-    exponent: float = 0.5,
-    max_boost: float = 4.0,
-    named_sources: int = 1_000,
-    period: int = 100_000,
-) -> dict[str | None, int]:
-    """Shares in proportion to a power of each source's size, which evens the sources out.
+def tempered_shares(docs: DataFrame, exponent: float = 0.5, max_boost: float = 4.0) -> DataFrame:
+    """Every ``source``, its number of ``documents`` and a ``share`` that follows a power of it.
 
-    No source is used up more than ``max_boost`` times as fast as the largest, so a few stray
-    documents cannot end the mixture before about one in ``max_boost`` of every source is in it.
-
-    The largest ``named_sources`` get a share each, unless too small to be sure of one slot in a
-    ``period``. All other documents get one together, which is zero if even they cannot fill a slot.
+    This evens the sources out, but none is used up more than ``max_boost`` times as fast as the
+    largest. Documents without a source count as one source.
     """
-    documents = docs.count()
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count().dropna()
-    sizes = sizes.where(F.col("count") >= max_boost * documents / period)
-    counts = dict(sizes.orderBy(F.desc("count"), "source").limit(named_sources).collect())
-    counts[None] = documents - sum(counts.values())
-    largest = max(counts.values())
-    weights = {
-        source: count * min((largest / count) ** (1 - exponent), max_boost)
-        for source, count in counts.items()
-        if count
-    }
-    total = sum(weights.values())
-    # Rounding up would ask more of a small source than it has.
-    return {source: int(period * weight / total) for source, weight in weights.items()}
+    by_source = docs.groupBy(F.col("source").cast("string").alias("source"))
+    sizes = stage(by_source.agg(F.count("*").alias("documents")))
+    largest = sizes.agg(F.max("documents")).first()[0]
+    boost = F.least((F.lit(largest) / F.col("documents")) ** (1 - exponent), F.lit(max_boost))
+    return sizes.withColumn("share", F.ceil(F.col("documents") * boost * SHARES_PER_DOCUMENT))
 
 
 def schedule_mixture(
@@ -90,61 +80,60 @@ def mix_sources(
     return mixed.orderBy("mix_position")
 
 
-def period_slots(shares: Sequence[int]) -> list[list[int]]:
-    """For each share, the slots of its blocks in one period; ties go to the earlier share."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    unreleased, released = [(0, lane) for lane in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, lane = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[lane]) + 1) * period // shares[lane])
-            heapq.heappush(released, (deadline, lane))
-        _, lane = heapq.heappop(released)
-        slots[lane].append(slot)
-        heapq.heappush(unreleased, (len(slots[lane]) * period // shares[lane], lane))
-    return slots
+def first_fit(
+    starts: Iterable[int], room: int = 1, taken: Mapping[int, int] | None = None
+) -> list[int]:
+    """For each start in turn, the first place from there on whose ``room`` is not all ``taken``.
+
+    Given release times in the order of their deadlines, these are the slots that result when every
+    slot takes the released block that is due first.
+    """
+    used, places = Counter(taken), []
+    onward = {place: place + 1 for place, count in used.items() if count == room}
+    for place in starts:
+        full = []
+        while place in onward:
+            full.append(place)
+            place = onward[place]
+        onward.update(dict.fromkeys(full, place))
+        places.append(place)
+        used[place] += 1
+        if used[place] == room:
+            onward[place] = place + 1
+    return places
 
 
 def _scheduled(docs: DataFrame, shares: Shares, block_documents: int, seed: int) -> DataFrame:
-    """Each ``row`` with its place. A lane is the number of a share, in the order of their names."""
-    if block_documents < 1 or min(shares.values(), default=0) < 0:
-        raise ValueError("A block needs at least one document, and no share can be negative")
-    if sum(shares.values()) > MAX_PERIOD:
-        raise ValueError(f"Scale the shares down to a sum of at most {MAX_PERIOD}")
-    sources = [*sorted(source for source in shares if source is not None), None]
-    rows = _in_lanes(docs, sources, seed)
+    """Each ``row`` with its place. A lane holds the rows of one share."""
+    if block_documents < 1:
+        raise ValueError("A block needs at least one document")
+    rows, lanes = _in_lanes(docs, shares, seed)
     piles = stage(rows.groupBy("lane", "pile").count())
-    sizes = dict(piles.groupBy("lane").sum("count").collect())
-    active = {lane: shares[sources[lane]] for lane in sorted(sizes) if shares.get(sources[lane])}
-    period = sum(active.values())
-    slots = dict(zip(active, period_slots(list(active.values())), strict=True))
-
-    def first_empty_slot(lane: int) -> int:
-        periods, turn = divmod(-(-sizes[lane] // block_documents), active[lane])
-        return periods * period + slots[lane][turn]
-
-    end = min(map(first_empty_slot, active), default=0)
-    lanes = _small_table(docs, lane=list(active), share=list(active.values()))
-    turns = _small_table(
-        docs,
-        lane=[lane for lane in active for _ in slots[lane]],
-        turn=[turn for share in active.values() for turn in range(share)],
-        first_slot=[slot for lane in active for slot in slots[lane]],
+    sizes = piles.groupBy("lane").agg(F.sum("count").alias("documents"))
+    lanes = stage(
+        sizes.join(lanes.where("share != 0"), "lane").withColumn(
+            "blocks", F.expr(f"(documents - 1) DIV {block_documents} + 1")
+        )
     )
+    totals = lanes.agg(F.count("*"), F.sum("blocks"), F.sum("share"), F.min("share")).first()
+    sources, blocks, period, least = (total or 0 for total in totals)
+    if least < 0:
+        raise ValueError("No share can be negative")
+
+    # At this length, no more blocks cross between all spans than fit into one.
+    slots = _slots(_blocks(lanes, period), math.isqrt(blocks * sources) + 1)
+    missing = lanes.selectExpr("lane", "blocks AS block")
+    end = slots.join(missing, ["lane", "block"]).agg(F.min("slot")).first()[0] or 0
     return (
         _ranked(rows, piles)
-        .join(lanes, "lane", "left")
-        .withColumn("block", F.expr(f"if(share > 0, rank DIV {block_documents}, NULL)"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(turns, ["lane", "turn"], "left")
-        .withColumn("slot", F.expr(f"block DIV share * {period} + first_slot"))
+        .withColumn("block", F.expr(f"rank DIV {block_documents}"))
+        .join(slots, ["lane", "block"], "left")
         .selectExpr(
             "row",
             f"share / {max(period, 1)} AS target_weight",
-            "block",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+            "if(share > 0, block, NULL) AS block",
+            "release",
+            "deadline",
             "slot",
             f"slot * {block_documents} + rank % {block_documents} AS position",
             f"coalesce(slot < {end}, false) AS selected",
@@ -152,29 +141,79 @@ def _scheduled(docs: DataFrame, shares: Shares, block_documents: int, seed: int)
     )
 
 
-def _small_table(like: DataFrame, **columns: list[int]) -> DataFrame:
-    table = pa.table({name: np.array(values, np.int64) for name, values in columns.items()})
-    return F.broadcast(like.sparkSession.createDataFrame(table))
+def _in_lanes(docs: DataFrame, shares: Shares, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``lane``, random ``ticket`` and ``pile``, and each lane's ``share``."""
+    source = name = F.col("source").cast("string")
+    if isinstance(shares, Mapping):
+        if min(shares.values(), default=0) < 0 or sum(shares.values()) > MAX_PERIOD:
+            raise ValueError(f"Shares cannot be negative or add up to more than {MAX_PERIOD}")
+        names, amounts = pa.array(shares, pa.string()), pa.array(shares.values(), pa.int64())
+        shares = docs.sparkSession.createDataFrame(pa.table({"source": names, "share": amounts}))
+        named = F.broadcast(shares.selectExpr("source AS named"))
+        rows = docs.select(F.struct("*").alias("row"), "source")
+        rows, source = rows.join(named, name == F.col("named"), "left"), F.col("named")
+    else:
+        rows = docs.select(F.struct("*").alias("row"), "source")
+    ticket = F.xxhash64("row.doc_id", F.lit(seed))
+    pile = F.shiftright(ticket, 64 - (4 * task_count(docs.sparkSession)).bit_length())
+    return (
+        rows.select("row", _lane(source), ticket.alias("ticket"), pile.alias("pile")),
+        shares.select(_lane(name), F.col("share").cast("long")),
+    )
 
 
-def _in_lanes(docs: DataFrame, sources: list[str | None], seed: int) -> DataFrame:
-    """Each ``row`` with its ``lane``, a random ``ticket`` and, from its first bits, a ``pile``."""
-    spark = docs.sparkSession
-    names = pa.table({"source": pa.array(sources, pa.string()), "lane": np.arange(len(sources))})
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col("source").cast("string").alias("source"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("ticket"),
-    )
-    pile_bits = (4 * task_count(spark)).bit_length()
-    return rows.join(F.broadcast(spark.createDataFrame(names)), "source", "left").select(
-        "row",
-        "ticket",
-        F.coalesce("lane", F.lit(sources.index(None))).alias("lane"),
-        F.shiftright("ticket", 64 - pile_bits).alias("pile"),
+def _lane(source: Column) -> Column:
+    """A key that is never null and sorts like the names, with the null source last."""
+    return F.coalesce(F.concat(F.lit("+"), source), F.lit(NULL_LANE)).alias("lane")
+
+
+def _blocks(lanes: DataFrame, period: int) -> DataFrame:
+    """The ``release`` and ``deadline`` of each lane's blocks, and of the first that it lacks."""
+    runs = lanes.withColumn("first", F.expr(f"explode(sequence(0, blocks, {BLOCKS_PER_RUN}))"))
+    in_run = F.expr(f"explode(sequence(first, least(first + {BLOCKS_PER_RUN - 1}, blocks)))")
+    return (
+        runs.repartition(task_count(lanes.sparkSession), "lane", "first")
+        .withColumn("block", in_run)
+        .selectExpr(
+            "lane",
+            "share",
+            "block",
+            # These products can outgrow a long, so they are decimals.
+            f"block * {period}BD DIV share AS release",
+            f"((block + 1) * {period}BD + share - 1) DIV share AS deadline",
+        )
     )
 
 
+def _slots(blocks: DataFrame, length: int) -> DataFrame:
+    """Add each block's ``slot``, which is the same for any ``length`` of the spans.
+
+    Each span first tries the blocks released in it. One that misses the span even then has to wait
+    for the next. Blocks due within their span stay there, and the others share the room that is
+    left, by deadline. Each span then knows its blocks and orders them.
+    """
+
+    def order(span: pa.Table) -> pa.Table:
+        span, start = span.sort_by(DUE_FIRST), span["span"][0].as_py() * length
+        slots = first_fit(max(release, start) for release in span["release"].to_pylist())
+        return span.append_column("slot", pa.array(slots, pa.int64()))
+
+    def share_room(crossing: pa.Table, staying: pa.Table) -> pa.Table:
+        crossing = crossing.sort_by(DUE_FIRST)
+        taken = dict(zip(staying["span"].to_pylist(), staying["count"].to_pylist(), strict=True))
+        spans = first_fit(crossing["span"].to_pylist(), length, taken)
+        return crossing.drop_columns("span").append_column("span", pa.array(spans, pa.int64()))
+
+    released = blocks.withColumn("span", F.expr(f"release DIV {length}"))
+    tried = stage(released.groupBy("span").applyInArrow(order, SLOTS))
+    stays = F.expr(f"deadline <= (span + 1) * {length}")
+    staying = tried.where(stays).drop("slot")
+    crossing = tried.where(~stays).withColumn("span", F.expr(f"least(slot DIV {length}, span + 1)"))
+    together = crossing.drop("slot").groupBy().cogroup(staying.groupBy("span").count().groupBy())
+    placed = staying.unionByName(together.applyInArrow(share_room, staying.schema))
+    return stage(placed.groupBy("span").applyInArrow(order, SLOTS))
+
+
 def _ranked(rows: DataFrame, piles: DataFrame) -> DataFrame:
     """Add each row's ``rank`` in its lane, from 0, without bringing a lane into one task."""
     so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("pile"))

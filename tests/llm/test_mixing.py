@@ -1,5 +1,6 @@
 """Mixing sources by Pfair scheduling."""
 
+import heapq
 import math
 import random
 from collections import Counter
@@ -7,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from staylens.llm.mixing import mix_sources, period_slots, schedule_mixture, tempered_shares
+from staylens.llm.mixing import first_fit, mix_sources, schedule_mixture, tempered_shares
 from tests.llm.corpus import DOCUMENTS
 from tests.support import frame, values
 
@@ -33,6 +34,19 @@ def slot_by_slot(blocks: dict[str, int]) -> list[tuple]:
         used[source] += 1
 
 
+def period_slots(shares: list[int]) -> list[list[int]]:
+    """For each share, the slots of its blocks until the order repeats."""
+    period, slots = sum(shares), [[] for _ in shares]
+    blocks = sorted(
+        (-(-(block + 1) * period // share), lane, block * period // share)
+        for lane, share in enumerate(shares)
+        for block in range(share)
+    )
+    for (_, lane, _), slot in zip(blocks, first_fit(block[2] for block in blocks), strict=True):
+        slots[lane].append(slot)
+    return slots
+
+
 def test_every_prefix_is_within_one_block_of_its_target():
     draw = random.Random(6)
     for _ in range(100):
@@ -66,10 +80,9 @@ def test_the_mixture_is_in_order_whatever_the_partitioning(spark):
     assert [(row.mix_position, row.doc_id) for row in mixed] == expected
 
 
-def test_small_and_missing_sources_share_one_weight_and_repeats_get_own_positions(spark):
+def test_unnamed_and_missing_sources_share_one_weight_and_repeats_get_own_positions(spark):
     docs = with_sources(spark, {"web": 36, "a": 2, "b": 1, None: 1})
-    shares = tempered_shares(docs, named_sources=1, period=100)
-    assert shares == {"web": 75, None: 25}
+    shares = {"web": 75, None: 25}
     found = schedule_mixture(docs.union(docs), shares, block_documents=1)
     assert Counter(values(found, "target_weight")) == {0.75: 72, 0.25: 8}
     assert len(set(values(found, "position"))) == 80
@@ -83,13 +96,45 @@ def test_a_stray_source_does_not_end_the_mixture_early(spark):
     assert abs(counts["web"] - 2 * counts["books"]) <= 3
 
 
-def test_sources_too_small_for_a_slot_are_pooled_and_never_rounded_up(spark):
-    pooled = with_sources(spark, {"web": 400, **dict.fromkeys("abcde", 5)})
-    assert tempered_shares(pooled, period=20) == {"web": 16, None: 4}
-    docs = with_sources(spark, {"web": 400, "stray": 1})
-    shares = tempered_shares(docs, period=20)
-    assert shares == {"web": 19, None: 0}
-    assert values(mix_sources(docs, shares), "doc_id") == list(range(400))
+def test_any_number_of_equal_sources_is_mixed_in_whole(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "concat('s', id % 5000) AS source")
+    found = schedule_mixture(docs, tempered_shares(docs))
+    assert values(found.groupBy("target_weight", "selected").count()) == [(1 / 5000, True, 200_000)]
+
+
+def test_the_rarest_source_has_its_own_weight_and_place(spark):
+    docs = spark.range(500_001).selectExpr("id AS doc_id", "if(id = 0, 'rare', 'web') AS source")
+    (row,) = schedule_mixture(docs, tempered_shares(docs)).where("source = 'rare'").collect()
+    assert (row.target_weight, row.release, row.deadline) == (4 / 500_004, 0, 125_001)
+    assert row.selected
+
+
+def test_many_unequal_sources_get_the_slots_of_a_single_queue(spark):
+    draw = random.Random(7)
+    sizes = {f"s{n}": draw.choice([1, 2, draw.randint(1, 60)]) for n in range(1_200)}
+    sizes |= {"web": 9_000, "books": 2_500, "code": 700}
+    docs = with_sources(spark, sizes)
+    table = tempered_shares(docs)
+    shares = dict(values(table, "source", "share"))
+    period = sum(shares.values())
+    waiting = sorted(
+        (block * period // share, -(-(block + 1) * period // share), source, block)
+        for source, share in shares.items()
+        for block in range(sizes[source] + 1)
+    )
+    queue, expected, slot = [], [], 0
+    while waiting or queue:
+        while waiting and waiting[0][0] <= slot:
+            release, deadline, source, block = heapq.heappop(waiting)
+            heapq.heappush(queue, (deadline, source, block, release))
+        if queue:
+            deadline, source, block, release = heapq.heappop(queue)
+            assert release <= slot < deadline
+            if block < sizes[source]:
+                expected.append((slot, source, block, release, deadline))
+        slot += 1
+    found = schedule_mixture(docs, table, block_documents=1)
+    assert values(found, "slot", "source", "block", "release", "deadline") == expected
 
 
 @pytest.mark.parametrize("shares", [{"web": -1}, {"web": 10**7}])
