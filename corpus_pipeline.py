@@ -40,7 +40,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, weighted by the roots of their sizes, until one of them runs out.
 
-    Documents without a source count as one source. The order is kept in ``mix_position``.
+    Documents without a source count as one source. Neither that one nor any with under 1% of the
+    documents ends the mixture by running out. The order is kept in ``mix_position``.
     """
     return mix_sources(docs, tempered_shares(docs))
 

@@ -21,6 +21,8 @@ from staylens.session import task_count
 from staylens.sources.store import stage
 
 BLOCK_DOCUMENTS = 4
+# A source with less than this part of the documents can run out without ending the mixture.
+SMALL_SOURCE = 0.01
 # Shares are whole numbers, which keeps release times and deadlines exact.
 SHARES_PER_DOCUMENT = 1_000_000
 # Bounds the sum of the shares in a mapping; a table of shares has no such bound.
@@ -50,7 +52,11 @@ def tempered_shares(docs: DataFrame, exponent: float = 0.5, max_boost: float = 4
 
 
 def schedule_mixture(
-    docs: DataFrame, shares: Shares, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    docs: DataFrame,
+    shares: Shares,
+    block_documents: int = BLOCK_DOCUMENTS,
+    seed: int = 0,
+    small_source: float = SMALL_SOURCE,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``source``, its place in the schedule and whether it is mixed in.
 
@@ -59,23 +65,32 @@ def schedule_mixture(
     ``position`` orders all documents. The mixture ends where the first source runs out; later
     documents are not ``selected``, since the ``target_weight`` could no longer be held.
 
+    The null source, and any with less than ``small_source`` of the scheduled documents, finishes
+    without ending the mixture. Its further slots stay empty, so the others go on in their
+    proportions to each other. If there are only such sources, all of them are mixed in whole.
+
     A source's last block may be short. A share without any documents is left out, and the others
     grow in proportion. Documents without a share have no place and are not selected. Equal
     deadlines go by the sources' names, and repeated rows get a position each. Texts and other
     columns are ignored, and an empty table gives an empty result.
     """
-    scheduled = _scheduled(docs.select("doc_id", "source"), shares, block_documents, seed)
+    ids = docs.select("doc_id", "source")
+    scheduled = _scheduled(ids, shares, block_documents, seed, small_source)
     return scheduled.select("row.*", *scheduled.drop("row").columns)
 
 
 def mix_sources(
-    docs: DataFrame, shares: Shares, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    docs: DataFrame,
+    shares: Shares,
+    block_documents: int = BLOCK_DOCUMENTS,
+    seed: int = 0,
+    small_source: float = SMALL_SOURCE,
 ) -> DataFrame:
     """The rows that ``schedule_mixture`` selects, in order, with all their columns.
 
     The order is also kept in ``mix_position``, which replaces any column of that name.
     """
-    scheduled = _scheduled(docs.drop("mix_position"), shares, block_documents, seed)
+    scheduled = _scheduled(docs.drop("mix_position"), shares, block_documents, seed, small_source)
     mixed = scheduled.where("selected").selectExpr("row.*", "position AS mix_position")
     return mixed.orderBy("mix_position")
 
@@ -103,7 +118,9 @@ def first_fit(
     return places
 
 
-def _scheduled(docs: DataFrame, shares: Shares, block_documents: int, seed: int) -> DataFrame:
+def _scheduled(
+    docs: DataFrame, shares: Shares, block_documents: int, seed: int, small_source: float
+) -> DataFrame:
     """Each ``row`` with its place. A lane holds the rows of one share."""
     if block_documents < 1:
         raise ValueError("A block needs at least one document")
@@ -115,15 +132,17 @@ def _scheduled(docs: DataFrame, shares: Shares, block_documents: int, seed: int)
             "blocks", F.expr(f"(documents - 1) DIV {block_documents} + 1")
         )
     )
-    totals = lanes.agg(F.count("*"), F.sum("blocks"), F.sum("share"), F.min("share")).first()
-    sources, blocks, period, least = (total or 0 for total in totals)
+    totals = lanes.agg(F.count("*"), *map(F.sum, ["documents", "blocks", "share"]), F.min("share"))
+    sources, documents, blocks, period, least = (total or 0 for total in totals.first())
     if least < 0:
         raise ValueError("No share can be negative")
 
     # At this length, no more blocks cross between all spans than fit into one.
     slots = _slots(_blocks(lanes, period), math.isqrt(blocks * sources) + 1)
-    missing = lanes.selectExpr("lane", "blocks AS block")
-    end = slots.join(missing, ["lane", "block"]).agg(F.min("slot")).first()[0] or 0
+    decisive = (F.col("lane") != NULL_LANE) & (F.col("documents") >= small_source * documents)
+    missing = lanes.where(decisive).selectExpr("lane", "blocks AS block")
+    end = slots.join(missing, ["lane", "block"]).agg(F.min("slot")).first()[0]
+    selected = "slot IS NOT NULL" if end is None else f"coalesce(slot < {end}, false)"
     return (
         _ranked(rows, piles)
         .withColumn("block", F.expr(f"rank DIV {block_documents}"))
@@ -136,13 +155,14 @@ def _scheduled(docs: DataFrame, shares: Shares, block_documents: int, seed: int)
             "deadline",
             "slot",
             f"slot * {block_documents} + rank % {block_documents} AS position",
-            f"coalesce(slot < {end}, false) AS selected",
+            f"{selected} AS selected",
         )
     )
 
 
 def _in_lanes(docs: DataFrame, shares: Shares, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each ``row`` with its ``lane``, random ``ticket`` and ``pile``, and each lane's ``share``."""
+    rows = docs.select(F.struct("*").alias("row"), "source")
     source = name = F.col("source").cast("string")
     if isinstance(shares, Mapping):
         if min(shares.values(), default=0) < 0 or sum(shares.values()) > MAX_PERIOD:
@@ -150,10 +170,7 @@ def _in_lanes(docs: DataFrame, shares: Shares, seed: int) -> tuple[DataFrame, Da
         names, amounts = pa.array(shares, pa.string()), pa.array(shares.values(), pa.int64())
         shares = docs.sparkSession.createDataFrame(pa.table({"source": names, "share": amounts}))
         named = F.broadcast(shares.selectExpr("source AS named"))
-        rows = docs.select(F.struct("*").alias("row"), "source")
         rows, source = rows.join(named, name == F.col("named"), "left"), F.col("named")
-    else:
-        rows = docs.select(F.struct("*").alias("row"), "source")
     ticket = F.xxhash64("row.doc_id", F.lit(seed))
     pile = F.shiftright(ticket, 64 - (4 * task_count(docs.sparkSession)).bit_length())
     return (

@@ -96,6 +96,18 @@ def test_a_stray_source_does_not_end_the_mixture_early(spark):
     assert abs(counts["web"] - 2 * counts["books"]) <= 3
 
 
+@pytest.mark.parametrize("strays", [{None: 40}, {None: 200, "a": 40, "b": 9}])
+def test_the_other_sources_go_on_evenly_when_small_or_null_ones_run_out(spark, strays):
+    sizes = {f"s{n}": 500 for n in range(20)}
+    docs = with_sources(spark, sizes | strays)
+    order = [row.source for row in mix_sources(docs, tempered_shares(docs)).collect()]
+    assert Counter(order) == sizes | strays
+    so_far = dict.fromkeys(sizes, 0)
+    for source in (source for source in order if source in sizes):
+        so_far[source] += 1
+        assert max(so_far.values()) - min(so_far.values()) <= 4
+
+
 def test_any_number_of_equal_sources_is_mixed_in_whole(spark):
     docs = spark.range(200_000).selectExpr("id AS doc_id", "concat('s', id % 5000) AS source")
     found = schedule_mixture(docs, tempered_shares(docs))
