@@ -6,6 +6,7 @@ comparing the words around it. A Bloom filter of the benchmark's seeds, bounded
 large the benchmark, lets only likely hits leave the task that reads the text.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,6 +19,8 @@ from staylens.operators.joins import balanced_join
 from staylens.operators.sizing import spread
 from staylens.sources.store import stage
 
+log = logging.getLogger(__name__)
+
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The filter has at most this many rows of two longs. With 20 million benchmark seeds it passes
 # about one in a hundred others, which the join then discards.
@@ -34,21 +37,31 @@ class OverlapRule:
 
     Words are runs of letters and digits, compared without case. The masks must be lossless:
     wherever the substitutions fall, one of them has to fit the window and avoid them all.
+
+    An item shorter than the window is compared whole. From ``tolerant_from`` words on, one of them
+    may be substituted, and the masks must be lossless at that width too.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1110111", "110100111")
+    tolerant_from: int = 10
 
     def __post_init__(self):
+        self._require_lossless(self.window, self.substitutions)
+        # Masks that are lossless at one width are so at every greater one.
+        if self.substitutions and self.tolerant_from < self.window:
+            self._require_lossless(self.tolerant_from, 1)
+
+    def _require_lossless(self, width: int, substitutions: int) -> None:
         placements = [
             {start + offset for offset in _compared(mask)}
             for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
+            for start in range(width - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
+        for changed in combinations(range(width), substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks would miss substitutions at words {changed}")
+                raise ValueError(f"The masks would miss substitutions at words {changed} of {width}")
 
     @property
     def shortest(self) -> int:
@@ -69,9 +82,12 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Each overlap is a stretch of the document's words
     (``start_word`` from 0, ``end_word`` exclusive) with the sorted ``item_ids`` found in it.
 
-    An item shorter than the window must occur whole and unchanged; one shorter than every mask is
-    no evidence of a leak. Null and empty texts overlap nothing, and neither does anything if the
-    benchmark is empty. Repeated items count once, and rows that share an id share their result.
+    An item shorter than the window must occur whole, but for one word if it has ``tolerant_from``
+    words or more. Items shorter than every mask are not searched: a warning counts them, and
+    ``unsearchable_items`` lists them.
+
+    Null and empty texts overlap nothing, and neither does anything if the benchmark is empty.
+    Repeated items count once, and rows that share an id share their result.
     Rows without an id are reported as clean. Texts of any length are searched whole, other columns
     are ignored, and an empty table gives an empty result.
     """
@@ -116,8 +132,20 @@ def drop_contaminated(
     return without_ids(docs, _verified_windows(docs, benchmark, rule).select("doc_id").distinct())
 
 
+def unsearchable_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The ``item_id`` and ``text`` of each distinct item that has too few words to give a seed."""
+    too_short = F.col("text").isNull() | (F.size(_words()) < rule.shortest)
+    return benchmark.where(too_short).select("item_id", "text").distinct()
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+
+
 def _verified_windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """For each hit that holds: ``doc_id``, ``item_ids``, ``start_word`` and ``end_word``."""
+    if skipped := unsearchable_items(benchmark, rule).count():
+        log.warning("%d benchmark items of under %d words are not searched", skipped, rule.shortest)
     tests = stage(_test_seeds(benchmark, rule))
     seeds = _seeds(spread(docs.select("doc_id", "text"), "doc_id"), "doc_id", rule)
     found = _surroundings(rule).alias("found")
@@ -150,7 +178,7 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
 
     seeds = [seed(number, mask) for number, mask in enumerate(rule.masks)]
     return (
-        texts.select(key, F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
+        texts.select(key, _words().alias("words"))
         # An inner explode would make Spark split every text once more, to test for emptiness.
         .select("*", F.posexplode_outer(words).alias("place", "word"))
         .select(key, words, place, F.stack(F.lit(len(seeds)), *seeds).alias("seed"))
@@ -178,7 +206,11 @@ def _surroundings(rule: OverlapRule) -> Column:
 def _agreeing_stretch(rule: OverlapRule) -> Column:
     """A list of the one stretch that the agreeing windows around a hit cover, or of none."""
     width, first = F.col("width"), F.col("place") - rule.reach
-    allowed = F.when(width == rule.window, rule.substitutions).otherwise(0)
+    allowed = (
+        F.when(width == rule.window, rule.substitutions)
+        .when(width >= rule.tolerant_from, min(rule.substitutions, 1))
+        .otherwise(0)
+    )
 
     def mark(found: Column, expected: Column) -> Column:
         inside_both = (found != "") & (expected != "")

@@ -38,6 +38,29 @@ def test_any_two_substitutions_are_tolerated_but_not_three(spark):
     assert values(found, "doc_id", "contaminated") == expected
 
 
+def test_items_of_ten_to_twelve_words_tolerate_any_one_substitution_but_not_two(spark):
+    items, texts, expected = [], [], []
+    for item_id, width in enumerate((10, 11, 12)):
+        words = [f"{word}{width}" for word in ITEM[:width]]
+        items.append(" ".join(words))
+        for at in [*combinations(range(width), 1), *combinations(range(width), 2)]:
+            quote = ["x" if n in at else word for n, word in enumerate(words)]
+            for margin in (0, 9):
+                texts.append(" ".join(["so"] * margin + quote + ["so"] * margin))
+                expected.append([(margin, margin + width, [item_id])] if len(at) == 1 else [])
+    found = by_key(find_contamination(documents(spark, texts), benchmark(spark, items)), "doc_id")
+    assert [found[doc_id].overlaps for doc_id in range(len(texts))] == expected
+    with pytest.raises(ValueError, match="would miss"):
+        OverlapRule(tolerant_from=9)
+
+
+def test_items_too_short_to_search_are_reported(spark, caplog):
+    items = benchmark(spark, [" ".join(ITEM[:7]), " ".join(ITEM[:6]), "", None])
+    drop_contaminated(documents(spark, ["any text"]), items.union(items))
+    assert "3 benchmark items of under 7 words are not searched" in caplog.text
+    assert values(decontamination.unsearchable_items(items), "item_id") == [1, 2, 3]
+
+
 def test_overlaps_equal_brute_force_with_hot_seeds_and_a_full_filter(
     spark, as_if_large, monkeypatch
 ):
