@@ -5,8 +5,8 @@ tree. Here one scan serves a whole round for all classes. Tasks sum the loss's d
 node and bin, and every split and leaf value follows from those sums over all training rows.
 
 The trees of four successive rounds are under way together, each one level ahead of the next. A
-tree's last level and its leaf values are settled once all earlier trees are complete. Each scan
-offers a quarter of the inputs in turn, so every tree weighs every input at one of its levels.
+tree's last level and its leaf values are settled once all earlier trees are complete. Every split
+is chosen among all inputs.
 """
 
 from collections.abc import Iterator
@@ -70,8 +70,7 @@ class BoostedTrees:
                     written = complete
                 growing = [n for n in range(complete, scan + 1) if 0 <= n < ROUNDS]
                 levels = {number - written: scan - number for number in growing}
-                offered = (edges >> SIZE_BITS + 1) % DEPTH == scan % DEPTH
-                _grow(model[written : scan + 1], levels, table, edges, offered)
+                _grow(model[written : scan + 1], levels, table, edges)
         return model
 
     def __getitem__(self, rounds: slice) -> "BoostedTrees":
@@ -172,43 +171,39 @@ def _rescored(table: DataFrame, edges: np.ndarray, complete: BoostedTrees) -> Da
     return table.mapInArrow(advance, table.schema)
 
 
-def _grow(
-    trees: BoostedTrees,
-    levels: dict[int, int],
-    table: DataFrame,
-    edges: np.ndarray,
-    offered: np.ndarray,
-) -> None:
+def _grow(trees: BoostedTrees, levels: dict[int, int], table: DataFrame, edges: np.ndarray) -> None:
     """Scan the table once, and settle the given level of each of some rounds' trees."""
-    shape = (trees.splits.shape[1], LEAVES - 1, 1 + offered.sum(), 2)
-    of_batch = partial(_histograms, levels=levels, offered=offered, edges=edges, **vars(trees))
+    shape = (trees.splits.shape[1], LEAVES - 1, 1 + len(edges), 2)
+    of_batch = partial(_histograms, levels=levels, edges=edges, **vars(trees))
     sums = sum_matrices(table, of_batch, shape).view(complex)[..., 0]
-    best, sides = _best_splits(sums, edges[offered] >> SIZE_BITS)
+    # The search copies its histograms several times, so it takes one class at a time.
+    by_class = [_best_splits(of_class, edges >> SIZE_BITS) for of_class in sums]
+    best, sides = map(np.stack, zip(*by_class, strict=True))
     for number, level in levels.items():
         nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-        trees.splits[number, :, nodes] = np.append(NO_SPLIT, edges[offered])[best[:, nodes]]
+        trees.splits[number, :, nodes] = np.append(NO_SPLIT, edges)[best[:, nodes]]
         if level == DEPTH - 1:
             leaves = sides[:, nodes].reshape(-1, LEAVES)
             trees.values[number] = -LEARNING_RATE * leaves.real / (leaves.imag + L2)
 
 
 def _histograms(
-    batch: pa.RecordBatch, levels: dict[int, int], offered: np.ndarray, **trees: np.ndarray
+    batch: pa.RecordBatch, levels: dict[int, int], edges: np.ndarray, **trees: np.ndarray
 ) -> np.ndarray:
-    """By class and node: the loss's slope and curvature summed in all, then per offered bin.
+    """By class and node: the loss's slope and curvature summed in all, then per bin.
 
     Slope and curvature are the two parts of a complex number, so that one pass adds up both.
     """
-    rows, bins, leaves, scores = _replay(batch, **trees)
+    rows, bins, leaves, scores = _replay(batch, edges, **trees)
     powers = np.exp(scores - scores.max(axis=0))
     chances = powers / powers.sum(axis=0)
     truth = np.arange(len(scores))[:, None] == batch["label"].to_numpy()
     derivatives = (chances - truth + 1j * chances * (1 - chances)) * batch["weight"].to_numpy()
     derivatives = np.rint(derivatives / QUANTUM) * QUANTUM
 
-    wanted, width = np.flatnonzero(offered.take(bins)), 1 + offered.sum()
-    rows = np.append(np.arange(len(batch)), rows[wanted])
-    columns = np.append(np.zeros(len(batch), int), np.cumsum(offered)[bins[wanted]])
+    width = 1 + len(edges)
+    rows = np.append(np.arange(len(batch)), rows)
+    columns = np.append(np.zeros(len(batch), int), 1 + bins)
     sums = np.zeros((len(scores), (LEAVES - 1) * width), complex)
     for k, of_class in enumerate(derivatives):
         amounts = of_class.take(rows)

@@ -82,6 +82,17 @@ def test_boosting_learns_what_no_line_separates_and_alike_in_any_number_of_tasks
     assert (scores.argmax(axis=1) == labels)[6000:].mean() > 0.9
 
 
+@pytest.mark.parametrize("other", [0, 4])
+def test_one_tree_can_split_twice_on_an_input_or_combine_any_two(spark, monkeypatch, other):
+    points = np.random.default_rng(5).integers(0, 4, size=(1000, 5)).astype(float)
+    labels = ((points[:, 0] >= 1) & (points[:, other] <= 1)).astype(int)
+    rows = examples(spark, points, labels)
+    monkeypatch.setattr(boosting, "ROUNDS", 1)
+    model = boosting.BoostedTrees.fit(rows, classes=2, rows=1000)
+    scores = column(model.with_scores(rows, "features", "scores"), "scores")
+    assert (scores.argmax(axis=1) == labels).sum() == 1000
+
+
 def test_every_split_is_the_best_on_offer_and_every_leaf_a_newton_step(spark, monkeypatch):
     draw = np.random.default_rng(6)
     points = draw.integers(-2, 3, size=(3000, 8)).astype(float)
@@ -104,7 +115,7 @@ def test_every_split_is_the_best_on_offer_and_every_leaf_a_newton_step(spark, mo
 
     for number, level in product(range(6), range(trees.DEPTH)):
         path, scan = leaves[number, 1] >> (trees.DEPTH - level - 1), number + level
-        done, offered = max(scan - trees.DEPTH + 1, 0), points.T[scan % trees.DEPTH :: trees.DEPTH]
+        done, offered = max(scan - trees.DEPTH + 1, 0), points.T
         for rows in (path // 2 == node for node in range(2**level)):
             gains = [gain(done, rows, x >= edge) for x in offered for edge in range(-2, 3)]
             assert gain(done, rows, path % 2 == 1) == pytest.approx(max(gains), rel=1e-3)
