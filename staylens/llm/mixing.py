@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.core import quoted
 from staylens.session import task_count
 from staylens.sources.store import stage
 
@@ -88,11 +89,22 @@ def mix_sources(
 ) -> DataFrame:
     """The rows that ``schedule_mixture`` selects, in order, with all their columns.
 
-    The order is also kept in ``mix_position``, which replaces any column of that name.
+    The order is also kept in ``mix_position``, which replaces any column of that name. The schedule
+    is made on ids, so whole rows move only to meet their position and then to take it.
     """
-    scheduled = _scheduled(docs.drop("mix_position"), shares, block_documents, seed, small_source)
-    mixed = scheduled.where("selected").selectExpr("row.*", "position AS mix_position")
-    return mixed.orderBy("mix_position")
+    keyed = docs.select(
+        F.struct("doc_id", "source").alias("key"),
+        F.struct(*map(quoted, docs.drop("mix_position").columns)).alias("row"),
+    )
+    scheduled = schedule_mixture(docs, shares, block_documents, seed, small_source)
+    places = scheduled.where("selected").selectExpr("struct(doc_id, source) AS key", "position")
+    on = ["key"]
+    if not keyed.groupBy("key").count().where("count > 1").isEmpty():
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        keyed, places = keyed.withColumn("copy", copy), places.withColumn("copy", copy)
+        on.append("copy")
+    mixed = keyed.join(stage(places).hint("shuffle_hash"), on)
+    return mixed.selectExpr("row.*", "position AS mix_position").orderBy("mix_position")
 
 
 def first_fit(

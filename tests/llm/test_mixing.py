@@ -10,7 +10,7 @@ import pytest
 
 from staylens.llm.mixing import first_fit, mix_sources, schedule_mixture, tempered_shares
 from tests.llm.corpus import DOCUMENTS
-from tests.support import frame, values
+from tests.support import frame, shuffled_bytes, values
 
 SHARES = {"books": 2, "code": 1, "web": 4}
 
@@ -153,3 +153,21 @@ def test_many_unequal_sources_get_the_slots_of_a_single_queue(spark):
 def test_unusable_shares_are_refused(spark, shares):
     with pytest.raises(ValueError):
         schedule_mixture(with_sources(spark, {"web": 1}), shares)
+
+
+def test_texts_are_shuffled_only_twice(spark, as_if_large):
+    # Made-up texts of random digits, which hardly compress.
+    draw = random.Random(9)
+    rows = [(n, f"s{n % 2}", draw.randbytes(5_000).hex()) for n in range(400)]
+    docs = frame(spark, "doc_id long, source string, text string", rows)
+    before = shuffled_bytes(spark)
+    assert values(mix_sources(docs, tempered_shares(docs)).drop("mix_position")) == rows
+    assert 1.5 < (shuffled_bytes(spark) - before) / (400 * 10_000) < 2.5
+
+
+def test_rows_with_repeated_or_null_ids_are_each_mixed_in_once(spark):
+    rows = [(n % 3 or None, "web" if n % 2 else None, f"text {n:02d}") for n in range(24)]
+    docs = frame(spark, "doc_id long, source string, text string", rows)
+    mixed = mix_sources(docs, tempered_shares(docs)).collect()
+    assert Counter(row[:3] for row in mixed) == Counter(rows)
+    assert [row.mix_position for row in mixed] == list(range(24))

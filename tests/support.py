@@ -76,6 +76,13 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def by_key(result: DataFrame, key: str = "row_id") -> dict:
     """A result's rows under their key, which must be unique."""
     rows = result.collect()
