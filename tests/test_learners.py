@@ -8,12 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from staylens.models import boosting, trees
+from staylens.models import boosting, linear, trees
 from staylens.models.classifier import LEARNERS, Classifier
 from staylens.models.linear import Logistic, OneAgainstRestSvm
 from staylens.models.sparse import SparseRows
 from staylens.sources.store import stage
-from tests.support import frame, values
+from tests.support import frame, shuffled_bytes, values
 
 
 def examples(spark, points: np.ndarray, labels: np.ndarray):
@@ -122,3 +122,14 @@ def test_every_split_is_the_best_on_offer_and_every_leaf_a_newton_step(spark, mo
     for number, leaf in product(range(6), range(trees.LEAVES)):
         step, _ = newton(number, leaves[number, 1] == leaf)
         assert model.values[number, 1, leaf] == pytest.approx(0.05 * step, abs=1e-4)
+
+
+def test_many_rows_reach_a_linear_fit_without_a_shuffle_and_give_the_same_model(spark, monkeypatch):
+    points = np.random.default_rng(7).normal(size=(4000, 40))
+    rows = examples(spark, points[:, 1:], points[:, :2].argmax(axis=1))
+    ordered = Logistic.fit(rows, classes=2, rows=4000).model.coefficientMatrix.toArray()
+    monkeypatch.setattr(linear, "ORDERED_ROWS", 100)
+    before = shuffled_bytes(spark)
+    as_stored = Logistic.fit(rows, classes=2, rows=4000).model.coefficientMatrix.toArray()
+    assert shuffled_bytes(spark) - before < points.nbytes / 10
+    assert np.allclose(as_stored, ordered, atol=1e-6)
