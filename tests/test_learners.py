@@ -1,5 +1,6 @@
 """The three learners on small made-up problems, and the tree grower against exhaustive search."""
 
+import threading
 from itertools import product
 
 import numpy as np
@@ -133,3 +134,20 @@ def test_many_rows_reach_a_linear_fit_without_a_shuffle_and_give_the_same_model(
     as_stored = Logistic.fit(rows, classes=2, rows=4000).model.coefficientMatrix.toArray()
     assert shuffled_bytes(spark) - before < points.nbytes / 10
     assert np.allclose(as_stored, ordered, atol=1e-6)
+
+
+def test_support_vector_fits_take_turns_if_their_caches_would_not_fit_together(spark, monkeypatch):
+    fit, alone = linear._fit, threading.Lock()
+
+    def fit_alone(*arguments):
+        assert alone.acquire(blocking=False)
+        model = fit(*arguments)
+        alone.release()
+        return model
+
+    monkeypatch.setattr(linear, "_fit", fit_alone)
+    monkeypatch.setattr(linear, "CACHED_ROWS_PER_CORE", 0)
+    rows = examples(spark, np.eye(3), np.arange(3))
+    model = OneAgainstRestSvm.fit(rows, classes=3, rows=3, max_iterations=5)
+    scores = column(model.with_scores(rows, "features", "scores"), "scores")
+    assert scores.argmax(axis=1).tolist() == [0, 1, 2]
