@@ -13,6 +13,7 @@ from staylens.models import boosting, linear, trees
 from staylens.models.classifier import LEARNERS, Classifier
 from staylens.models.linear import Logistic, OneAgainstRestSvm
 from staylens.models.sparse import SparseRows
+from staylens.sources import files
 from staylens.sources.store import stage
 from tests.support import frame, shuffled_bytes, values
 
@@ -151,3 +152,23 @@ def test_support_vector_fits_take_turns_if_their_caches_would_not_fit_together(s
     model = OneAgainstRestSvm.fit(rows, classes=3, rows=3, max_iterations=5)
     scores = column(model.with_scores(rows, "features", "scores"), "scores")
     assert scores.argmax(axis=1).tolist() == [0, 1, 2]
+
+
+def test_sharing_bins_changes_no_tree_and_only_the_last_snapshot_is_kept(spark, monkeypatch):
+    points = np.random.default_rng(8).normal(size=(1000, 4))
+    rows, grow = examples(spark, points, points[:, :3].argmax(axis=1)), boosting._grow
+    scratch = f"{files.shared_folder(spark)}/staylens"
+    before = files.child_names(spark, scratch)
+
+    def grow_from_the_only_snapshot(*arguments):
+        assert len(files.child_names(spark, scratch)) == len(before) + 1
+        grow(*arguments)
+
+    monkeypatch.setattr(boosting, "_grow", grow_from_the_only_snapshot)
+    monkeypatch.setattr(boosting, "ROUNDS", 5)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SNAPSHOT", 3)
+    model = boosting.BoostedTrees.fit(rows, classes=3, rows=1000)
+    monkeypatch.setattr(boosting, "SHARED_BINS", 5)
+    other = boosting.BoostedTrees.fit(rows, classes=3, rows=1000)
+    assert np.array_equal(model.splits, other.splits) and np.array_equal(model.values, other.values)
+    assert files.child_names(spark, scratch) == before
