@@ -204,3 +204,14 @@ def test_drifted_columns_are_renamed_added_and_read_as_numbers(spark):
     rows = frame(spark, "comment string, adr string, adults string", [("hi", " -9.5", "two")])
     types = {"comments": "string", "adr": "double", "adults": "bigint", "babies": "bigint"}
     assert values(conform(rows, types), *types) == [("hi", -9.5, None, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_lookup_too_large_to_broadcast_does_not_sort_the_rows(spark, copies):
+    rows = spark.range(10 * copies).selectExpr("id AS row_id", "id % 10 AS key")
+    found = joins.lookup(rows, spark.range(5).selectExpr("id AS key", "-id AS value"), "key")
+    assert "Sort" not in plan_of(found)
+    assert values(found) == [
+        (n, n % 10, -(n % 10) if n % 10 < 5 else None) for n in range(10 * copies)
+    ]
