@@ -8,14 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.models.clusters import DIMENSIONS
-from staylens.models.sparse import to_arrays, unit_rows
+from staylens.models.clusters import DIMENSIONS, VECTORS_AT_ONCE
+from staylens.models.sparse import pieces, to_arrays, unit_rows
 from staylens.sources import files
 
 MODEL_FILES = ("model.onnx", "tokenizer.json")
 # Every task holds the whole model.
 MAX_MODEL_BYTES = 2**30
 TOKENS_PER_CALL = 8_192
+# Attention needs memory for every pair of tokens in a window, padding included.
+TOKEN_PAIRS_PER_CALL = 2**17
 
 
 @dataclass
@@ -57,8 +59,9 @@ class SentenceEncoder:
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             session, tokenizer = _open_model(*exported.value)
             for batch in batches:
-                sums = _token_sums(session, tokenizer, batch.to_pylist())
-                yield to_arrays(unit_rows(sums).astype(np.float32))
+                for piece in pieces(batch, VECTORS_AT_ONCE):
+                    sums = _token_sums(session, tokenizer, piece.to_pylist())
+                    yield to_arrays(unit_rows(sums).astype(np.float32))
 
         return texts.withColumn("embedding", encoded("comment_clean"))
 
@@ -70,6 +73,8 @@ def _open_model(model: bytes, tokenizer_json: bytes):
     options = onnxruntime.SessionOptions()
     # Spark already runs one task per core.
     options.intra_op_num_threads = 1
+    # This would plan a block of memory for every new shape of input.
+    options.enable_mem_pattern = False
     tokenizer = Tokenizer.from_buffer(tokenizer_json)
     tokenizer.no_padding()
     return onnxruntime.InferenceSession(model, options), tokenizer
@@ -86,7 +91,7 @@ def _token_sums(session, tokenizer, texts: list[str]) -> np.ndarray:
     sums = np.zeros((len(texts), DIMENSIONS))
     while windows:
         longest = windows[-1][0]
-        count = max(TOKENS_PER_CALL // longest, 1)
+        count = max(min(TOKENS_PER_CALL // longest, TOKEN_PAIRS_PER_CALL // longest**2), 1)
         lengths, rows, ids = zip(*windows[-count:], strict=True)
         del windows[-count:]
         mask = (np.arange(longest) < np.array(lengths)[:, None]).astype(np.int64)
