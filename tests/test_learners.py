@@ -2,8 +2,10 @@
 
 import threading
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
@@ -175,3 +177,27 @@ def test_sharing_bins_changes_no_tree_and_only_the_last_snapshot_is_kept(
     other = boosting.BoostedTrees.fit(rows, classes=3, rows=1000)
     assert np.array_equal(model.splits, other.splits) and np.array_equal(model.values, other.values)
     assert files.child_names(spark, scratch) == before
+
+
+def test_a_scan_adds_a_full_bin_once_and_a_rare_one_twice_for_all_four_levels(monkeypatch):
+    added = []
+
+    def counting(sums, places, amounts):
+        added.append(len(places))
+        np.add.at(sums, places, amounts)
+
+    watched = SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=counting)})
+    monkeypatch.setattr(boosting, "np", watched)
+    row = {"bins": np.arange(3, dtype="<i4").tobytes(), "label": 0, "weight": 1.0}
+    sums = boosting._histograms(
+        [pa.RecordBatch.from_pylist([row | {"scores": [0.0, 0.0]}] * 10)],
+        levels={0: 3, 1: 2, 2: 1, 3: 0},
+        edges=np.arange(3) << trees.SIZE_BITS | 1,
+        fullest=np.array([1]),
+        splits=np.full((4, 2, trees.LEAVES - 1), trees.NO_SPLIT),
+        values=np.zeros((4, 2, trees.LEAVES)),
+    )
+    expected = np.zeros((2, trees.LEAVES - 1, 4, 2))
+    expected[0, [0, 1, 3, 7]], expected[1, [0, 1, 3, 7]] = (-5, 2.5), (5, 2.5)
+    assert np.array_equal(sums, expected)
+    assert sum(added) == 10 * 2 * (2 + 2 * 2)
