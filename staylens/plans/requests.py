@@ -9,7 +9,7 @@ from staylens.functions.numbers import all_finite, softmax
 from staylens.functions.ratings import rating_level
 from staylens.functions.statuses import status_chances
 from staylens.models.clients import ClientHistory
-from staylens.models.feedback import FeedbackIndex
+from staylens.models.feedback import SIMILAR_COMMENTS, FeedbackIndex
 from staylens.operators import scoring
 from staylens.operators.categories import form_options
 from staylens.operators.dedup import delivered_once
@@ -107,7 +107,8 @@ def request_phrase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each request's narrative: a verdict, the phrase summary and up to five examples."""
     narrative = narratives.request_narrative("example_rating", "phrases", "similar_comments")
-    return _with_feedback(Tables(spark, data_dir), with_phrases=True).select(
+    tables = Tables(spark, data_dir)
+    return _with_feedback(tables, with_phrases=True, listed=narratives.MAX_EXAMPLES).select(
         "request_id",
         F.size(narratives.shown_examples("similar_comments")).alias("example_count"),
         narrative.alias("narrative"),
@@ -127,10 +128,11 @@ def _scores_of(tables: Tables, requests: DataFrame) -> DataFrame:
     return balanced_join(scores, requests, ["request_id"], "inner", "score_id")
 
 
-def _with_feedback(tables: Tables, with_phrases: bool) -> DataFrame:
+def _with_feedback(tables: Tables, with_phrases: bool, listed: int = SIMILAR_COMMENTS) -> DataFrame:
     index, requests = concurrently(
         tables.spark,
         lambda: FeedbackIndex.fit(spread(tables.bookings), tables.rules),
         lambda: stage(_prepared(tables).select("request_id", "example_rating", *CATEGORIES)),
     )
-    return index.similar(requests, "example_rating", tables.stop_words if with_phrases else None)
+    stop_words = tables.stop_words if with_phrases else None
+    return index.similar(requests, "example_rating", stop_words, listed)
