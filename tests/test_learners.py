@@ -12,6 +12,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from staylens.models import boosting, linear, trees
+from staylens.models.bundles import Bundles
 from staylens.models.classifier import LEARNERS, Classifier
 from staylens.models.linear import Logistic, OneAgainstRestSvm
 from staylens.models.sparse import SparseRows
@@ -201,3 +202,51 @@ def test_a_scan_adds_a_full_bin_once_and_a_rare_one_twice_for_all_four_levels(mo
     expected[0, [0, 1, 3, 7]], expected[1, [0, 1, 3, 7]] = (-5, 2.5), (5, 2.5)
     assert np.array_equal(sums, expected)
     assert sum(added) == 10 * 2 * (2 + 2 * 2)
+
+
+def test_bundling_changes_no_tree_and_leaves_few_entries_to_sum_one_by_one(spark, monkeypatch):
+    draw = np.random.default_rng(9)
+    indicators = draw.random((2000, 30)) < np.geomspace(0.9, 0.001, 30)
+    points = np.hstack([draw.normal(size=(2000, 4)), indicators])
+    rows = examples(spark, points, (points[:, :3] + 2 * points[:, [5, 9, 22]]).argmax(axis=1))
+    grow, entries = boosting._grow, []
+
+    def counting(grown, levels, table, *others):
+        held = pa.Table.from_batches(boosting._from_blocks(table.toArrow().to_batches()))
+        assert len(held) == 2000 and table.count() == 1
+        entries.append(sum(map(len, held["bins"].to_pylist())))
+        grow(grown, levels, table, *others)
+
+    monkeypatch.setattr(boosting, "_grow", counting)
+    monkeypatch.setattr(boosting, "ROUNDS", 5)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SNAPSHOT", 3)
+    model = boosting.BoostedTrees.fit(rows, classes=3, rows=2000)
+    monkeypatch.setattr(boosting, "BUNDLED_ROWS_PER_TASK", 0)
+    monkeypatch.setattr(boosting, "ROWS_PER_PASS", 70)
+    other = boosting.BoostedTrees.fit(rows, classes=3, rows=2000)
+    assert np.array_equal(model.splits, other.splits) and np.array_equal(model.values, other.values)
+    assert 0 < entries[-1] < entries[0] / 10
+
+
+def test_a_bundle_gives_back_exactly_the_bins_that_went_in():
+    features = np.repeat([0, 1, 2, 4, 6], [9, 8, 16, 1, 1])
+    edges = features << trees.SIZE_BITS | np.arange(1, len(features) + 1)
+    bundles = Bundles.choose(edges, np.append(np.full(33, 0.05), [0.9, 0.5]))
+    cases = list(product([None, *range(17)], [None, *range(17, 33)], [None, 33], [None, 34]))
+    wanted = [(row, own) for row, case in enumerate(cases) for own in case if own is not None]
+    packed, remain = bundles.pack(len(cases), *np.array(wanted).T)
+    places, rows = np.nonzero(np.take_along_axis(bundles.hold, packed.T[bundles.bundle], axis=1))
+    assert sorted(zip(rows, bundles.bins[places], strict=True)) == wanted
+    assert len(bundles) == 2 and not remain.any()
+
+
+def test_only_a_feature_that_cannot_fill_a_leaf_gets_no_bins(spark, monkeypatch):
+    points = (np.arange(20)[:, None] < [3, 4]).astype(float)
+    rows = examples(spark, points, points[:, 1].astype(int))
+    heavier, lighter = (rows.withColumn("weight", F.lit(weight)) for weight in (1.5, 0.5))
+    for weighed, inputs in ((rows, [1]), (heavier, [0, 1]), (lighter, [])):
+        edges, _ = boosting._bin_edges(weighed, 20)
+        assert (edges >> trees.SIZE_BITS + 1).tolist() == inputs
+    monkeypatch.setattr(boosting, "ROUNDS", 1)
+    assert boosting.BoostedTrees.fit(rows, 2, 20).splits[0, 0, 0] == 2 << trees.SIZE_BITS | 1
+    assert (boosting.BoostedTrees.fit(lighter, 2, 20).splits == trees.NO_SPLIT).all()
