@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from staylens.models import imputer as imputing
 from staylens.models.comment_rating import CommentRatingModel
 from staylens.models.features import FeatureBuilder
 from staylens.models.imputer import ChainedImputer
@@ -139,3 +141,9 @@ def test_steps_refuse_to_transform_before_fitting(spark, small_dir):
     for step in (Preprocessor(tables.rules), features):
         with pytest.raises(NotFittedError):
             step.transform(tables.bookings)
+
+
+def test_a_batch_shrinks_to_one_row_of_products_for_each_pattern_of_gaps():
+    batch = pa.record_batch({"z0": [1.0, 0.0, 3.0], "z1": [2.0, 5.0, 4.0], "pattern": [0, 1, 0]})
+    (found,) = imputing._batch_moments([batch, batch.slice(0, 0)])
+    assert found.to_pydict() == {"pattern": [0, 1], "products": [[10, 14, 20], [0, 0, 25]]}
